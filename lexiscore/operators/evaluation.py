@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from lexiscore.operators.ids import with_running_totals
 
-HIT = F.col("residual") == F.lit(0)
-MISS = F.col("residual") != F.lit(0)
+
+
+def _hit() -> F.Column:
+    return F.col("residual") == F.lit(0)
+
+
+def _miss() -> F.Column:
+    return F.col("residual") != F.lit(0)
 
 
 def accuracy(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -24,8 +30,8 @@ def accuracy(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Rows with a NULL residual count in the total but are neither hits nor misses.
     """
     aggs = [
-        F.count_if(HIT).alias("hits"),
-        F.count_if(MISS).alias("misses"),
+        F.count_if(_hit()).alias("hits"),
+        F.count_if(_miss()).alias("misses"),
         F.count(F.lit(1)).alias("total"),
     ]
     grouped = rows.groupBy(*by).agg(*aggs)
@@ -37,7 +43,7 @@ def accuracy(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def misclassified(rows: DataFrame) -> DataFrame:
     """Off-diagonal cells: misclassified rows counted by rating, label and prediction."""
-    return rows.where(MISS).groupBy("rating", "label", "prediction").agg(F.count(F.lit(1)).alias("n_reviews"))
+    return rows.where(_miss()).groupBy("rating", "label", "prediction").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
 def confusion(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,8 +74,8 @@ def profile_comparison(stacked: DataFrame) -> DataFrame:
     """Per profile: scored rows, hits, misses, accuracy and mean absolute residual."""
     return stacked.groupBy("profile").agg(
         F.count(F.lit(1)).alias("scored"),
-        F.count_if(HIT).alias("hits"),
-        F.count_if(MISS).alias("misses"),
+        F.count_if(_hit()).alias("hits"),
+        F.count_if(_miss()).alias("misses"),
         F.avg(F.abs(F.col("residual"))).alias("mean_abs_error"),
     ).select(
         "profile", "scored", "hits", "misses",

@@ -46,15 +46,17 @@ def histogram(df: DataFrame, value_col: str, groups: Sequence[str] = (), bins: i
     if groups:
         bounds = broadcast_if_small(bounds)
         binned = values.join(bounds, list(groups))
-        counts = binned.groupBy(*groups, _bin_of(F.col("_lx_x")).alias("bin")).agg(
-            F.count(F.lit(1)).alias("_lx_n")
+        counts = (
+            binned.select(*groups, _bin_of(F.col("_lx_x")).alias("bin"))
+            .groupBy(*groups, "bin")
+            .agg(F.count(F.lit(1)).alias("_lx_n"))
         )
     else:
         # One group: the bounds are scalar subqueries, no join at all.
         w = bounds.select("_lx_w").scalar()
         klo = bounds.select("_lx_klo").scalar()
         k = F.greatest(F.ceil(F.col("_lx_x") / w - 0.5 - EDGE_TOLERANCE), klo).cast("int")
-        counts = values.groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("_lx_n"))
+        counts = values.select(k.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("_lx_n"))
     grid = bounds.select(
         *groups, "_lx_w", F.explode(F.sequence(F.col("_lx_klo").cast("int"), F.col("_lx_khi").cast("int"))).alias("bin")
     )
