@@ -35,6 +35,15 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
 
 
+def _moment(k: int):
+    """Lambda giving the weighted k-th power of the offset, for ``zip_with``."""
+
+    def term(w: Column, u: Column) -> Column:
+        return w * F.pow(u, k)
+
+    return term
+
+
 def _with_local_fit(df: DataFrame, span: float) -> DataFrame:
     """Add ``fit``, ``lvec`` (linear weights) and ``npos`` for the grid point ``x0`` of each row."""
     q = F.floor(F.lit(span) * F.col("n")).cast("int")
@@ -52,7 +61,7 @@ def _with_local_fit(df: DataFrame, span: float) -> DataFrame:
         ),
     )
     for k in range(5):
-        out = out.withColumn(f"_s{k}", _total(F.zip_with("_w", "_u", lambda w, u, k=k: w * F.pow(u, k))))
+        out = out.withColumn(f"_s{k}", _total(F.zip_with("_w", "_u", _moment(k))))
     s0, s1, s2, s3, s4 = (F.col(f"_s{k}") for k in range(5))
     c00 = s2 * s4 - s3 * s3
     c01 = -(s1 * s4 - s2 * s3)

@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,16 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, taken from the session."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for intermediate tables, taken from the session.
+
+    A local-mode session without one gets a fresh temporary folder (there is
+    only one machine); on a cluster the setting is required.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lexiscore-"))
+        folder = context.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "lexiscore needs a shared scratch folder: set spark.checkpoint.dir "
