@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscore.operators.ids import with_running_totals
+from lexiscore.session import materialize
 
 
 
@@ -93,22 +94,26 @@ def cutoff_tuning(stacked: DataFrame) -> DataFrame:
     every candidate's hits without pairing candidates with rows.
     """
     labeled = stacked.where(F.col("label").isNotNull())
-    per_score = labeled.groupBy("profile", "score").agg(
-        F.count_if(F.col("label") == 1).alias("n_pos"),
-        F.count_if(F.col("label") == 0).alias("n_neg"),
+    # One row per (profile, distinct score): the only pass over the scored rows.
+    per_score = materialize(
+        labeled.groupBy("profile", "score").agg(
+            F.count_if(F.col("label") == 1).alias("n_pos"),
+            F.count_if(F.col("label") == 0).alias("n_neg"),
+        ),
+        "cutoff-scores",
     )
-    totals = labeled.groupBy("profile").agg(
-        F.count(F.lit(1)).alias("n_labeled"),
-        F.count_if(F.col("label") == 1).alias("total_pos"),
-        F.count_if(F.when(F.col("score") > 0.5, 1).otherwise(0) == F.col("label")).alias("fixed_rule_hits"),
+    totals = per_score.groupBy("profile").agg(
+        (F.sum("n_pos") + F.sum("n_neg")).alias("n_labeled"),
+        F.sum("n_pos").alias("total_pos"),
+        F.sum(F.when(F.col("score") > 0.5, F.col("n_pos")).otherwise(F.col("n_neg"))).alias("fixed_rule_hits"),
     )
     # Running sums over (profile, score) restart per profile: subtract what
     # earlier profiles contributed (one row per profile, a tiny window).
     earlier = Window.orderBy("profile").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_score.groupBy("profile").agg(F.sum("n_pos").alias("p"), F.sum("n_neg").alias("n")).select(
+    starts = totals.select(
         "profile",
-        F.coalesce(F.sum("p").over(earlier), F.lit(0)).alias("pos_before"),
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("neg_before"),
+        F.coalesce(F.sum("total_pos").over(earlier), F.lit(0)).alias("pos_before"),
+        F.coalesce(F.sum(F.col("n_labeled") - F.col("total_pos")).over(earlier), F.lit(0)).alias("neg_before"),
     )
     running = with_running_totals(per_score, ["profile", "score"], ["n_pos", "n_neg"])
     candidates = (

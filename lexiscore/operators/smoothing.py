@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiscore.session import materialize
+
 # Largest number of distinct x values the smoother accepts in one fit.
 MAX_POINTS = 10_000
 
@@ -96,6 +98,7 @@ def smooth(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int = 80
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
+    pts = materialize(pts, "smoothing-points")
     n_points = pts.count()
     if n_points > MAX_POINTS:
         raise ValueError(
