@@ -116,6 +116,7 @@ def cutoff_tuning(stacked: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("n_labeled") - F.col("total_pos")).over(earlier), F.lit(0)).alias("neg_before"),
     )
     running = with_running_totals(per_score, ["profile", "score"], ["n_pos", "n_neg"])
+    # starts and totals hold one row per profile, so broadcasting them is bounded.
     candidates = (
         running.join(F.broadcast(starts), "profile")
         .join(F.broadcast(totals), "profile")

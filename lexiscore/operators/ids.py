@@ -58,6 +58,7 @@ def with_dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id")
     stored = _write_ranked(df, order_cols, "dense-ids")
     offsets = _partition_offsets(stored)
     out_cols = [c for c in stored.columns if c not in (_PART, _POS)]
+    # One offset row per partition: a broadcast bounded by the partition count.
     return stored.join(F.broadcast(offsets), _PART).select(
         (F.col("_lx_offset") + F.col(_POS) + F.lit(1)).alias(id_col), *out_cols
     )

@@ -13,6 +13,7 @@ from lexiscore.functions.recode import emotion_binary, graded_scale, graded_sign
 from lexiscore.operators.quantiles import exact_quantiles
 from lexiscore.operators.scoring import content_count, profile_score
 from lexiscore.operators.vocabulary import value_columns
+from lexiscore.session import broadcast_if_small
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -182,7 +183,7 @@ def value_by_rating(tokens: DataFrame, lexicon: DataFrame, profile: Profile, rat
     word instead of one per word-list row.
     """
     per_value = lexicon.groupBy("word", profile.value().alias("_lx_v")).agg(F.count(F.lit(1)).alias("_lx_k"))
-    joined = tokens.join(F.broadcast(per_value), "word", "left")
+    joined = tokens.join(broadcast_if_small(per_value), "word", "left")
     klass = F.coalesce(F.col("_lx_v").cast("string"), F.lit("none"))
     weight = F.coalesce(F.col("_lx_k"), F.lit(1))
     cells = [F.sum(F.when(F.col("rating") == r, weight)).alias(f"rating_{r}") for r in ratings]

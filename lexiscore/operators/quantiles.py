@@ -34,6 +34,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     per_column = counts.groupBy("column").agg(F.sum("c").alias("m"))
     earlier = Window.orderBy("column").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_column.select("column", "m", F.coalesce(F.sum("m").over(earlier), F.lit(0)).alias("before"))
+    # starts has one row per column and targets two per column and probability.
     ranked = running.join(F.broadcast(starts), "column").select(
         "column",
         "v",

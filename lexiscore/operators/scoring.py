@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lexiscore.functions.profiles import Profile
 from lexiscore.functions.text import is_digits, word_tokens
 from lexiscore.operators.vocabulary import value_columns
+from lexiscore.session import broadcast_if_small
 
 
 def token_stats(
@@ -148,14 +149,9 @@ def valued_tokens(
     small; when ``content`` is already partitioned by ``key`` no extra shuffle
     is planned.
     """
-    values = lexicon.select("word", profile.value().cast("double").alias("value"))
-    joined = content.join(F.broadcast(values) if _small(lexicon) else values, "word", "left")
+    values = broadcast_if_small(lexicon.select("word", profile.value().cast("double").alias("value")))
+    joined = content.join(values, "word", "left")
     per_record = Window.partitionBy(key)
     filled = F.coalesce(F.col("value"), F.avg("value").over(per_record), F.lit(float(profile.fallback)))
     return joined.withColumn("value", filled)
 
-
-def _small(df: DataFrame) -> bool:
-    from lexiscore.session import BROADCAST_MAX_ROWS
-
-    return df.count() <= BROADCAST_MAX_ROWS

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lexiscore.plans import equivalent_sql as q
 from lexiscore.plans import jobs
+from tests.conftest import data_root
 from tests.frames import duckdb_frame, rows_of, spark_rows
 
 CASES = {
@@ -56,11 +59,19 @@ CASES = {
 }
 
 
+# sf0.01 is a regular scale folder; "odd" is a small copy with NULLs, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, sf001, name):
+def test_job_matches_sql(spark, folder, name):
+    path = os.path.join(data_root(), folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
-    result = job(spark, sf001)
-    expected = duckdb_frame(sf001, sql)
+    result = job(spark, path)
+    expected = duckdb_frame(path, sql)
     columns = result.columns
     assert sorted(columns) == sorted(expected.columns), (columns, list(expected.columns))
     got = spark_rows(result, columns)
