@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscore.session import scratch_path
+from lexiscore.session import scratch_path, spread
 
 _PART = "_lx_part"
 _POS = "_lx_pos"
@@ -48,18 +48,23 @@ def _write_ranked(df: DataFrame, order_cols: Sequence[str], name: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def with_dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id") -> DataFrame:
+def with_dense_ids(
+    df: DataFrame, order_cols: Sequence[str], id_col: str = "id", rebalance: bool = True
+) -> DataFrame:
     """Number rows 1..n with no gaps, ascending by ``order_cols``.
 
     Rows equal in ``order_cols`` take consecutive numbers in an arbitrary order;
     when such rows are identical copies the numbering is fully determined.  The
     result does not depend on how the input is split into files or partitions.
+    With ``rebalance`` a small stored copy is spread over all cores before
+    later stages work on it.
     """
     stored = _write_ranked(df, order_cols, "dense-ids")
     offsets = _partition_offsets(stored)
     out_cols = [c for c in stored.columns if c not in (_PART, _POS)]
+    rows = spread(stored) if rebalance else stored
     # One offset row per partition: a broadcast bounded by the partition count.
-    return stored.join(F.broadcast(offsets), _PART).select(
+    return rows.join(F.broadcast(offsets), _PART).select(
         (F.col("_lx_offset") + F.col(_POS) + F.lit(1)).alias(id_col), *out_cols
     )
 

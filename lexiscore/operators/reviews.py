@@ -12,7 +12,7 @@ CRAWL_COLUMNS = ("review_id", "hotel_id", "review", "rating", "crawled_at", "cra
 VERSION_ORDER = ("crawled_at", "crawl_file", "line_no")
 
 
-def prepare_reviews(crawl: DataFrame) -> DataFrame:
+def prepare_reviews(crawl: DataFrame, rebalance: bool = True) -> DataFrame:
     """Number landed records 1..n in file order and add the binary label.
 
     The order is ``crawl_file`` (binary string order) then ``line_no``; a record
@@ -20,7 +20,7 @@ def prepare_reviews(crawl: DataFrame) -> DataFrame:
     are written once to the shared checkpoint folder, so later stages and
     retried tasks see the same ids.
     """
-    numbered = with_dense_ids(crawl.select(*CRAWL_COLUMNS), ["crawl_file", "line_no"])
+    numbered = with_dense_ids(crawl.select(*CRAWL_COLUMNS), ["crawl_file", "line_no"], rebalance=rebalance)
     return numbered.withColumn("label", binary_label(F.col("rating")))
 
 

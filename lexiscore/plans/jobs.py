@@ -22,7 +22,7 @@ from lexiscore.operators import evaluation, profiling, reviews, scoring, tokens
 from lexiscore.operators.histogram import histogram
 from lexiscore.operators.smoothing import smooth
 from lexiscore.operators.vocabulary import scoring_vocabulary
-from lexiscore.session import broadcast_if_small, spread
+from lexiscore.session import spread
 from lexiscore.sources.tables import ReviewTables
 
 SCORED_COLUMNS = ("id", "rating", "label", "word_count", "score", "prediction", "residual")
@@ -54,9 +54,9 @@ def keyed_records(tables: ReviewTables) -> DataFrame:
     return spread(crawl)
 
 
-def numbered_records(tables: ReviewTables) -> DataFrame:
+def numbered_records(tables: ReviewTables, rebalance: bool = True) -> DataFrame:
     """Every landed record numbered 1..n in file order, with its label."""
-    return reviews.prepare_reviews(tables.crawl)
+    return reviews.prepare_reviews(tables.crawl, rebalance=rebalance)
 
 
 def record_stats(
@@ -64,7 +64,7 @@ def record_stats(
 ) -> DataFrame:
     """Per-record token statistics (see ``scoring.token_stats``), keyed by id or row key."""
     if numbered:
-        records, keys = spread(numbered_records(tables)), ["id", "rating", "label"]
+        records, keys = numbered_records(tables), ["id", "rating", "label"]
     else:
         records, keys = keyed_records(tables), ["record", "rating", "label"]
     vocab = vocabulary(tables, profiles)
@@ -106,13 +106,13 @@ def prepare_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token occurrence of every numbered record: id, pos, word."""
-    return tokens.tokenize(spread(numbered_records(_load(spark, folder))))
+    return tokens.tokenize(numbered_records(_load(spark, folder)))
 
 
 def content_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens minus stop words, with the record's rating and label."""
     tables = _load(spark, folder)
-    toks = tokens.tokenize(spread(numbered_records(tables)), carry=("rating", "label"))
+    toks = tokens.tokenize(numbered_records(tables), carry=("rating", "label"))
     return tokens.remove_stop_words(toks, tables.stop_words).select("id", "pos", "word", "rating", "label")
 
 
@@ -131,7 +131,7 @@ WHITESPACE = r"\s+"
 
 def tokenize_regex(spark: SparkSession, folder: str, separator: str = WHITESPACE) -> DataFrame:
     """The separator-pattern tokenizer (white space by default) over every numbered record."""
-    return tokens.tokenize_regex(spread(numbered_records(_load(spark, folder))), separator)
+    return tokens.tokenize_regex(numbered_records(_load(spark, folder)), separator)
 
 
 # ---------------------------------------------------------------------------
@@ -169,7 +169,7 @@ def valued_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tables = _load(spark, folder)
     # Hash-partition the records by id before tokenizing: the token rows then
     # already sit with their record and the per-record window needs no shuffle.
-    records = numbered_records(tables).repartition("id")
+    records = numbered_records(tables, rebalance=False).repartition("id")
     toks = tokens.tokenize(records, carry=("rating", "label"))
     content = tokens.remove_stop_words(toks, tables.stop_words)
     valued = scoring.valued_tokens(content, tables.polarity, BING)
@@ -365,9 +365,7 @@ def crawl_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_current(tables: ReviewTables, current: DataFrame) -> DataFrame:
     """Score current review versions under all four profiles, one row per review_id."""
-    records = spread(
-        current.select("review_id", "hotel_id", "review", "rating", binary_label(F.col("rating")).alias("label"))
-    )
+    records = current.select("review_id", "hotel_id", "review", "rating", binary_label(F.col("rating")).alias("label"))
     keys = ["review_id", "hotel_id", "rating", "label"]
     vocab = vocabulary(tables, ALL_PROFILES)
     stats = scoring.token_stats(records, keys, vocab, ALL_PROFILES, keep_all_records=True)
@@ -387,7 +385,7 @@ def hotel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Per hotel: current reviews, scored ones, mean stars, mean polarity score, positive share, agreement."""
     tables = _load(spark, folder)
     current = reviews.latest_versions(tables.crawl)
-    records = spread(current.select("review_id", "hotel_id", "review", "rating", binary_label(F.col("rating")).alias("label")))
+    records = current.select("review_id", "hotel_id", "review", "rating", binary_label(F.col("rating")).alias("label"))
     keys = ["review_id", "hotel_id", "rating", "label"]
     stats = scoring.token_stats(records, keys, vocabulary(tables, [BING]), [BING], keep_all_records=True)
     cols = scoring.profile_result(BING)

@@ -20,7 +20,7 @@ from lexiscore.functions.profiles import BING
 from lexiscore.operators import evaluation, profiling, reviews, scoring
 from lexiscore.operators.histogram import histogram
 from lexiscore.plans.jobs import vocabulary
-from lexiscore.session import scratch_path, spread
+from lexiscore.session import scratch_path
 from lexiscore.sources.tables import ReviewTables
 
 
@@ -57,7 +57,7 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = ReviewTables.from_folder(spark, folder)
     prepared = reviews.prepare_reviews(tables.crawl)
     stats = scoring.token_stats(
-        spread(prepared), ["id", "rating", "label"], vocabulary(tables, [BING]), [BING], keep_all_records=True
+        prepared, ["id", "rating", "label"], vocabulary(tables, [BING]), [BING], keep_all_records=True
     )
     # Persist one row per record once; every section below is a small aggregate of it.
     path = scratch_path(spark, "report-scores")

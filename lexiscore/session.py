@@ -55,11 +55,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame with fewer partitions than the cluster has cores.
+    """Round-robin a file scan that has fewer splits than the cluster has cores.
 
     Small inputs (one file, one row group) otherwise tokenize on a single
     core.  Inputs that already have enough splits are returned unchanged, so
-    no shuffle is added at scale.
+    no shuffle is added at scale.  Apply it to plain scans only: counting the
+    partitions of a plan with a shuffle would run that shuffle an extra time.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
