@@ -405,3 +405,50 @@ DAILY_ACCURACY_SQL = f"""SELECT CAST(crawled_at AT TIME ZONE 'UTC' AS DATE) AS d
        count(*) FILTER (WHERE prediction <> label) AS misses,
        CAST(count(*) FILTER (WHERE prediction = label) AS DOUBLE) / count(*) AS accuracy
 FROM ({STREAM_SCORE_ROWS_SQL}) s GROUP BY 1"""
+
+HOTEL_SENTIMENT_TREND_SQL = f"""WITH {NUMBERED_RECORDS_CTE}, {TOKENS_CTE}, {CONTENT_CTE},
+valued AS (
+  SELECT c.id, CASE WHEN l.word IS NULL THEN NULL WHEN l.sentiment = 'negative' THEN 0 ELSE 1 END AS value
+  FROM content c LEFT JOIN polarity_lexicon l ON c.word = l.word),
+scores AS (SELECT id, coalesce(avg(value), 0.5) AS score FROM valued GROUP BY id),
+scored AS (
+  SELECT r.hotel_id, CAST(date_trunc('month', r.crawled_at AT TIME ZONE 'UTC') AS DATE) AS month, r.rating, r.label, s.score,
+         CASE WHEN s.score > 0.5 THEN 1 WHEN s.score IS NOT NULL THEN 0 END AS prediction
+  FROM numbered r LEFT JOIN scores s ON r.id = s.id)
+SELECT hotel_id, month, count(*) AS n_records, count(score) AS n_scored, avg(rating) AS mean_rating,
+       avg(score) AS mean_score,
+       CAST(count(*) FILTER (WHERE prediction = 1) AS DOUBLE) / nullif(count(score), 0) AS positive_share,
+       CAST(count(*) FILTER (WHERE prediction = label) AS DOUBLE) / nullif(count(score), 0) AS accuracy
+FROM scored GROUP BY hotel_id, month"""
+
+RATING_DRIFT_SQL = f"""WITH {NUMBERED_RECORDS_CTE}, {TOKENS_CTE}, {CONTENT_CTE},
+valued AS (
+  SELECT c.id, CASE WHEN l.word IS NULL THEN NULL WHEN l.sentiment = 'negative' THEN 0 ELSE 1 END AS value
+  FROM content c LEFT JOIN polarity_lexicon l ON c.word = l.word),
+scores AS (SELECT id, coalesce(avg(value), 0.5) AS score FROM valued GROUP BY id),
+versions AS (
+  SELECT DISTINCT r.review_id, r.crawled_at, r.crawl_file, r.line_no, r.rating, s.score
+  FROM numbered r LEFT JOIN scores s ON r.id = s.id),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY review_id) AS n_versions,
+         row_number() OVER (PARTITION BY review_id ORDER BY crawled_at, crawl_file, line_no) AS up,
+         row_number() OVER (PARTITION BY review_id ORDER BY crawled_at DESC, crawl_file DESC, line_no DESC) AS down
+  FROM versions)
+SELECT f.review_id, f.n_versions, f.crawled_at AS first_crawled_at, l.crawled_at AS latest_crawled_at,
+       f.rating AS first_rating, l.rating AS latest_rating, l.rating - f.rating AS rating_change,
+       f.score AS first_score, l.score AS latest_score, l.score - f.score AS score_change
+FROM ranked f JOIN ranked l ON f.review_id = l.review_id AND f.up = 1 AND l.down = 1
+WHERE f.n_versions > 1"""
+
+WORD_CONTRIBUTIONS_SQL = f"""WITH {NUMBERED_RECORDS_CTE}, {TOKENS_CTE}, {CONTENT_CTE},
+lex AS (
+  SELECT word, count(*) FILTER (WHERE sentiment <> 'negative') AS positive_rows,
+         count(*) FILTER (WHERE sentiment = 'negative') AS negative_rows
+  FROM polarity_lexicon GROUP BY word),
+hits AS (SELECT c.id, c.label, c.word FROM content c JOIN lex USING (word)),
+per_record AS (SELECT word, id, any_value(label) AS label, count(*) AS n FROM hits GROUP BY word, id)
+SELECT p.word, any_value(lex.positive_rows) AS positive_rows, any_value(lex.negative_rows) AS negative_rows,
+       sum(n) AS n_occurrences, count(*) AS n_records,
+       count(*) FILTER (WHERE label = 1) AS n_positive_label_records,
+       count(*) FILTER (WHERE label = 0) AS n_negative_label_records
+FROM per_record p JOIN lex USING (word) GROUP BY p.word"""

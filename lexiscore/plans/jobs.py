@@ -402,3 +402,100 @@ def hotel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(is_scored).cast("double"),
         ).alias("accuracy"),
     )
+
+
+# ---------------------------------------------------------------------------
+# further analyses of the crawl
+
+
+def _keyed_with(tables: ReviewTables, *extra: str) -> DataFrame:
+    """Landed records with a row key, the label and extra crawl columns."""
+    crawl = tables.crawl.select(
+        F.monotonically_increasing_id().alias("record"),
+        *extra,
+        "review",
+        "rating",
+        binary_label(F.col("rating")).alias("label"),
+    )
+    return spread(crawl)
+
+
+def hotel_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hotel and capture month (UTC): landed records, polarity scores and their agreement with labels.
+
+    Every landed record counts in the month it was captured, repeated
+    deliveries included, so the table follows what the crawler saw.
+    """
+    tables = _load(spark, folder)
+    records = _keyed_with(tables, "hotel_id", F.trunc(F.to_date("crawled_at"), "month").alias("month"))
+    keys = ["record", "hotel_id", "month", "rating", "label"]
+    stats = scoring.token_stats(records, keys, vocabulary(tables, [BING]), [BING], keep_all_records=True)
+    cols = scoring.profile_result(BING)
+    scored = stats.select("hotel_id", "month", "rating", "label", cols["score"].alias("score"), cols["prediction"].alias("prediction"))
+    n_scored = F.count("score")
+    return scored.groupBy("hotel_id", "month").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        n_scored.alias("n_scored"),
+        F.avg("rating").alias("mean_rating"),
+        F.avg("score").alias("mean_score"),
+        F.try_divide(F.count_if(F.col("prediction") == 1).cast("double"), n_scored.cast("double")).alias("positive_share"),
+        F.try_divide(F.count_if(F.col("prediction") == F.col("label")).cast("double"), n_scored.cast("double")).alias("accuracy"),
+    )
+
+
+def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per re-crawled review: its first and latest version's rating and polarity score.
+
+    Versions are distinct (crawled_at, crawl_file, line_no); repeated
+    deliveries of one version count once.  Reviews seen in one version only
+    are left out.  First and latest are combinable min/max aggregates, so a
+    review crawled very often never sits in one task whole.
+    """
+    tables = _load(spark, folder)
+    records = _keyed_with(tables, "review_id", "crawled_at", "crawl_file", "line_no")
+    keys = ["record", "review_id", "crawled_at", "crawl_file", "line_no", "rating", "label"]
+    stats = scoring.token_stats(records, keys, vocabulary(tables, [BING]), [BING], keep_all_records=True)
+    versions = stats.select(
+        "review_id", "crawled_at", "crawl_file", "line_no", "rating", scoring.profile_score(BING).alias("score")
+    ).dropDuplicates(["review_id", "crawled_at", "crawl_file", "line_no"])
+    version = F.struct("crawled_at", "crawl_file", "line_no", "rating", "score")
+    per_review = versions.groupBy("review_id").agg(
+        F.count(F.lit(1)).alias("n_versions"), F.min(version).alias("first"), F.max(version).alias("latest")
+    )
+    return per_review.where(F.col("n_versions") > 1).select(
+        "review_id",
+        "n_versions",
+        F.col("first.crawled_at").alias("first_crawled_at"),
+        F.col("latest.crawled_at").alias("latest_crawled_at"),
+        F.col("first.rating").alias("first_rating"),
+        F.col("latest.rating").alias("latest_rating"),
+        (F.col("latest.rating") - F.col("first.rating")).alias("rating_change"),
+        F.col("first.score").alias("first_score"),
+        F.col("latest.score").alias("latest_score"),
+        (F.col("latest.score") - F.col("first.score")).alias("score_change"),
+    )
+
+
+def word_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per polarity-list word found in reviews: its list rows, occurrences and the labels of the records using it.
+
+    Counts distinct records per word with a two-level aggregate (word, record)
+    then word, both combinable, so a very common word is spread over tasks.
+    """
+    tables = _load(spark, folder)
+    records = _keyed_with(tables)
+    vocab = vocabulary(tables, [BING])
+    total, rows = "bing_sum", "bing_rows"
+    tokens_ = records.select("record", "label", F.explode(word_tokens(F.col("review"))).alias("word"))
+    matched = tokens_.join(vocab, "word").where(F.col("is_stop").isNull() & F.col(rows).isNotNull())
+    per_record = matched.groupBy("word", "record", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.max(total).alias("pos_rows"), F.max(rows).alias("all_rows")
+    )
+    return per_record.groupBy("word").agg(
+        F.max("pos_rows").alias("positive_rows"),
+        (F.max("all_rows") - F.max("pos_rows")).alias("negative_rows"),
+        F.sum("n").alias("n_occurrences"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("label") == 1).alias("n_positive_label_records"),
+        F.count_if(F.col("label") == 0).alias("n_negative_label_records"),
+    )

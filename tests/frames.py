@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,12 +32,14 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.isoformat()
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return value.isoformat() + "T00:00:00"
     if hasattr(value, "item"):
         return _norm(value.item())
     if hasattr(value, "isoformat"):
-        return value.isoformat() if not hasattr(value, "tzinfo") or value.tzinfo is None else value.astimezone(
-            __import__("datetime").timezone.utc
-        ).replace(tzinfo=None).isoformat()
+        if value.tzinfo is None:
+            return value.isoformat()
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(value, int) and not isinstance(value, bool):
         return float(value)
     if isinstance(value, bool):

@@ -56,6 +56,9 @@ CASES = {
     "score_histogram": (jobs.score_histogram, q.SCORE_HISTOGRAM_SQL),
     "residual_histogram": (jobs.residual_histogram, q.RESIDUAL_HISTOGRAM_SQL),
     "abs_error_histogram": (jobs.abs_error_histogram, q.ABS_ERROR_HISTOGRAM_SQL),
+    "hotel_sentiment_trend": (jobs.hotel_sentiment_trend, q.HOTEL_SENTIMENT_TREND_SQL),
+    "rating_drift": (jobs.rating_drift, q.RATING_DRIFT_SQL),
+    "word_contributions": (jobs.word_contributions, q.WORD_CONTRIBUTIONS_SQL),
 }
 
 
