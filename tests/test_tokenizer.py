@@ -56,3 +56,39 @@ def test_scrub_removes_short_links_and_amp(spark):
 def test_split_words_drops_empty_pieces(spark):
     row = spark.createDataFrame([("  A  b\tC ",)], "t string").select(split_words(F.col("t"), r"\s+").alias("w")).first()
     assert row.w == ["a", "b", "c"]
+
+
+def _icu_words(spark, text: str) -> list[str]:
+    """Word segments of ``text`` from the ICU4J word iterator that ships with Spark."""
+    jvm = spark.sparkContext._jvm
+    iterator = jvm.com.ibm.icu.text.BreakIterator.getWordInstance(jvm.com.ibm.icu.util.ULocale.ROOT)
+    iterator.setText(text)
+    units = text.encode("utf-16-le")
+    words, start, end = [], iterator.first(), iterator.next()
+    while end != -1:
+        if iterator.getRuleStatus() != 0:
+            words.append(units[2 * start : 2 * end].decode("utf-16-le"))
+        start, end = end, iterator.next()
+    return words
+
+
+def test_tokens_agree_with_icu_word_iterator(spark, sf0001):
+    """Same tokens as ICU's word boundaries, except two deliberate differences:
+    runs of Han/kana stay one token (ICU splits them by dictionary) and a lone
+    underscore is a token."""
+    import re as _re
+
+    texts = (
+        spark.read.parquet(f"{sf0001}/review_crawl.parquet")
+        .where(F.col("review").isNotNull() & (F.length("review") < 4000))
+        .select(F.lower("review").alias("low"), word_tokens(F.col("review")).alias("w"))
+        .collect()
+    )
+    gaps = _re.compile(r"[぀-ヿ㐀-鿿]|(?<![\w])_(?![\w])")
+    checked = 0
+    for row in texts:
+        if gaps.search(row.low):
+            continue
+        assert list(row.w) == _icu_words(spark, row.low)
+        checked += 1
+    assert checked > 50
