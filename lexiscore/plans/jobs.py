@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lexiscore.functions.profiles import ALL_PROFILES, BINARY_PROFILES, AFINN, BING, NRC, ORDINAL, Profile
 from lexiscore.functions.recode import binary_label
 from lexiscore.functions.text import is_digits, word_tokens
+from lexiscore.functions.time import utc_month
 from lexiscore.operators import evaluation, profiling, reviews, scoring, tokens
 from lexiscore.operators.histogram import histogram
 from lexiscore.operators.smoothing import smooth
@@ -427,7 +428,7 @@ def hotel_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     deliveries included, so the table follows what the crawler saw.
     """
     tables = _load(spark, folder)
-    records = _keyed_with(tables, "hotel_id", F.trunc(F.to_date("crawled_at"), "month").alias("month"))
+    records = _keyed_with(tables, "hotel_id", utc_month(F.col("crawled_at")).alias("month"))
     keys = ["record", "hotel_id", "month", "rating", "label"]
     stats = scoring.token_stats(records, keys, vocabulary(tables, [BING]), [BING], keep_all_records=True)
     cols = scoring.profile_result(BING)

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexiscore.functions.profiles import ALL_PROFILES, BING, Profile
 from lexiscore.functions.recode import binary_label
+from lexiscore.functions.time import utc_date
 from lexiscore.operators import reviews, scoring
 from lexiscore.operators.vocabulary import scoring_vocabulary
 from lexiscore.sources.tables import ReviewTables
@@ -101,7 +102,7 @@ def read_scored_rows(spark: SparkSession, sink: str) -> DataFrame:
 
 def daily_partials(scored: DataFrame) -> DataFrame:
     """Per UTC capture day: scored records, hits and misses of one batch."""
-    return scored.groupBy(F.to_date(F.col("crawled_at")).alias("day")).agg(
+    return scored.groupBy(utc_date(F.col("crawled_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.count_if(F.col("residual") == 0).alias("hits"),
         F.count_if(F.col("residual") != 0).alias("misses"),
