@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiscore.session import scratch_path, spread
+from lexiscore.session import scratch_path, spread, target_partitions
 
 _PART = "_lx_part"
 _POS = "_lx_pos"
@@ -35,9 +35,11 @@ def _write_ranked(df: DataFrame, order_cols: Sequence[str], name: str) -> DataFr
     """Range-partition and sort ``df``, store it with partition index and position, read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    # Sized from the input estimate: range partitions are never split later.
+    partitions = target_partitions(df)
     (
         df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(*[F.col(c) for c in order_cols], F.col(_TIE))
+        .repartitionByRange(partitions, *[F.col(c) for c in order_cols], F.col(_TIE))
         .sortWithinPartitions(*order_cols, _TIE)
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id = (partition index << 33) + position inside the partition

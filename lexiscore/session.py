@@ -77,3 +77,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def target_partitions(df: DataFrame) -> int:
+    """Partitions for an explicit repartition of ``df``: enough to keep each near the advisory size.
+
+    Uses Catalyst's size estimate of the plan (file sizes for scans) divided
+    by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, and never fewer
+    than ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target = _parse_bytes(advisory)
+    try:
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(estimate // max(target, 1) + 1, 1_000_000))
+
+
+def _parse_bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    value = text.strip().lower()
+    for suffix in sorted(units, key=len, reverse=True):
+        if value.endswith(suffix) and value[: -len(suffix)].strip().isdigit():
+            return int(value[: -len(suffix)]) * units[suffix]
+    return int(value)
