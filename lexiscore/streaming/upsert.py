@@ -63,12 +63,25 @@ class CurrentReviewStore:
 
     def apply(self, landed: DataFrame) -> None:
         """Merge landed rows, given as whole crawl files, into the store."""
+        pending = self.pending(landed)
+        if pending is None:
+            return
+        rows, files, name = pending
+        self.write_changes(rows, name)
+        self.record_applied(files, name)
+
+    def pending(self, landed: DataFrame) -> tuple[DataFrame, DataFrame, str] | None:
+        """Rows of files not applied yet, their file names and the batch name; None if nothing is new."""
         fresh = landed.select(*CRAWL_COLUMNS).join(self.applied_files(), "crawl_file", "left_anti")
         files = fresh.select("crawl_file").distinct()
         # The batch name is a hash of the file set: applying the same files again reuses it.
         batch = files.agg(F.bit_xor(F.xxhash64("crawl_file")).alias("h"), F.count(F.lit(1)).alias("n")).first()
         if batch is None or not batch["n"]:
-            return
-        name = f"{batch['h'] & 0xFFFFFFFFFFFFFFFF:016x}-{batch['n']}"
-        fresh.write.mode("overwrite").parquet(f"{self.root}/changes/batch={name}")
+            return None
+        return fresh, files, f"{batch['h'] & 0xFFFFFFFFFFFFFFFF:016x}-{batch['n']}"
+
+    def write_changes(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/changes/batch={name}")
+
+    def record_applied(self, files: DataFrame, name: str) -> None:
         files.write.mode("overwrite").parquet(f"{self.root}/applied/batch={name}")

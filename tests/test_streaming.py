@@ -94,3 +94,17 @@ def test_upsert_store_is_order_and_repeat_independent(spark, sf001):
             store.apply(crawl.where(batch == b))
         assert spark_rows(store.current(), crawl.columns) == want
         assert store.applied_files().count() == crawl.select("crawl_file").distinct().count()
+
+
+def test_upsert_store_resumes_after_a_stop_between_writes(spark, sf001):
+    crawl = ReviewTables.from_folder(spark, sf001).crawl
+    batch = F.pmod(F.xxhash64("crawl_file"), F.lit(2))
+    store = CurrentReviewStore(spark, tempfile.mkdtemp(prefix="lexiscore-store-"))
+    store.apply(crawl.where(batch == 0))
+    rows, files, name = store.pending(crawl.where(batch == 1))
+    store.write_changes(rows, name)  # stopped before the files were recorded
+    store.apply(crawl.where(batch == 1))
+    store.apply(crawl)  # everything again: nothing is new
+    assert spark_rows(store.current(), crawl.columns) == spark_rows(reviews.latest_versions(crawl), crawl.columns)
+    changes = spark.read.parquet(f"{store.root}/changes")
+    assert changes.count() == crawl.count()
