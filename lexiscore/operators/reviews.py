@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,21 @@ def prepare_reviews(crawl: DataFrame, rebalance: bool = True) -> DataFrame:
     return numbered.withColumn("label", binary_label(F.col("rating")))
 
 
-def latest_versions(crawl: DataFrame, key: str = "review_id") -> DataFrame:
-    """The current version of every review: the row with the greatest (crawled_at, crawl_file, line_no).
+def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """Per ``key``, the row with the greatest ``version`` tuple, all columns kept.
 
-    A ``max`` over a struct led by the version key is a map-side combinable
-    aggregate, so a review crawled very often never lands in one task whole.
+    A ``max`` over a struct led by the version columns is a map-side
+    combinable aggregate, so a key with very many rows never lands in one
+    task whole.  Rows equal in key and version must be equal (copies).
     """
-    rest = [c for c in crawl.columns if c not in VERSION_ORDER and c != key]
-    newest = F.max(F.struct(*VERSION_ORDER, *rest)).alias("_lx_v")
-    picked = crawl.groupBy(key).agg(newest)
-    return picked.select(key, *[F.col(f"_lx_v.{c}").alias(c) for c in crawl.columns if c != key])
+    rest = [c for c in rows.columns if c != key and c not in version]
+    picked = rows.groupBy(key).agg(F.max(F.struct(*version, *rest)).alias("_lx_v"))
+    return picked.select(key, *[F.col(f"_lx_v.{c}").alias(c) for c in rows.columns if c != key])
+
+
+def latest_versions(crawl: DataFrame, key: str = "review_id") -> DataFrame:
+    """The current version of every review: the row with the greatest (crawled_at, crawl_file, line_no)."""
+    return newest_per_key(crawl, key, VERSION_ORDER)
 
 
 def crawl_file_audit(crawl: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lexiscore.functions.profiles import ALL_PROFILES, BING, Profile
@@ -30,6 +31,7 @@ from lexiscore.functions.time import utc_date
 from lexiscore.operators import reviews, scoring
 from lexiscore.operators.vocabulary import scoring_vocabulary
 from lexiscore.sources.tables import ReviewTables
+from lexiscore.streaming.versioned import VersionedTable
 
 ROW_COLUMNS = ("review_id", "crawl_file", "line_no", "crawled_at", "label", "score", "prediction")
 CURRENT_COLUMNS = (
@@ -134,14 +136,41 @@ def start_current_scoring(
     """Score the newest version of each review in every batch under all four profiles."""
     vocabulary = profile_vocabulary(tables, ALL_PROFILES)
 
-    def transform(batch: DataFrame) -> DataFrame:
-        return score_versions(reviews.latest_versions(batch), vocabulary)
+    table = current_scores_table(stream.sparkSession, sink)
 
-    return _start(stream, _batch_writer(sink, transform), checkpoint, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(score_versions(reviews.latest_versions(batch), vocabulary), str(batch_id))
+
+    return _start(stream, write, checkpoint, available_now)
+
+
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("hotel_id", T.LongType()),
+        T.StructField("rating", T.IntegerType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("crawled_at", T.TimestampType()),
+        T.StructField("crawl_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("word_count", T.LongType()),
+        *[
+            field
+            for p in ALL_PROFILES
+            for field in (
+                T.StructField(f"score_{p.name}", T.DoubleType()),
+                T.StructField(f"prediction_{p.name}", T.IntegerType()),
+            )
+        ],
+    ]
+)
+
+
+def current_scores_table(spark: SparkSession, sink: str) -> VersionedTable:
+    """The scored versions written by ``start_current_scoring`` as a versioned table."""
+    return VersionedTable(spark, sink, "review_id", VERSION, VERSION_SCHEMA)
 
 
 def read_current_scores(spark: SparkSession, sink: str) -> DataFrame:
     """One row per review: the scores of its newest version over all batches."""
-    versions = spark.read.parquet(sink).drop("batch_id")
-    newest = reviews.latest_versions(versions)
-    return newest.select(*CURRENT_COLUMNS)
+    return current_scores_table(spark, sink).current().select(*CURRENT_COLUMNS)

@@ -11,7 +11,9 @@ once and in batches of any size.  The store is merge-on-read:
   files are applied again, which changes nothing;
 * the current table takes, per review, the row that is newest by
   (crawled_at, crawl_file, line_no) over all changes - a combinable
-  aggregate, so no review is ever gathered into one task whole.
+  aggregate, so no review is ever gathered into one task whole;
+* ``compact`` writes a snapshot so reads stop growing with the number of
+  applied batches (see ``streaming.versioned``).
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.operators.reviews import CRAWL_COLUMNS, latest_versions
+from lexiscore.operators.reviews import CRAWL_COLUMNS, VERSION_ORDER
 from lexiscore.sources.tables import REVIEW_CRAWL_SCHEMA
+from lexiscore.streaming.versioned import VersionedTable
 
 
 class CurrentReviewStore:
@@ -30,6 +33,7 @@ class CurrentReviewStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.table = VersionedTable(spark, self.root, "review_id", VERSION_ORDER, REVIEW_CRAWL_SCHEMA)
 
     # -- reading -----------------------------------------------------------
 
@@ -54,10 +58,11 @@ class CurrentReviewStore:
 
     def current(self) -> DataFrame:
         """The current review table: one row per review_id, newest version."""
-        changes = self._read("changes")
-        if changes is None:
-            return self.spark.createDataFrame([], REVIEW_CRAWL_SCHEMA)
-        return latest_versions(changes.select(*CRAWL_COLUMNS))
+        return self.table.current().select(*CRAWL_COLUMNS)
+
+    def compact(self) -> None:
+        """Snapshot the current table so later reads skip the batches it covers."""
+        self.table.compact()
 
     # -- writing -----------------------------------------------------------
 
@@ -81,7 +86,7 @@ class CurrentReviewStore:
         return fresh, files, f"{batch['h'] & 0xFFFFFFFFFFFFFFFF:016x}-{batch['n']}"
 
     def write_changes(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/changes/batch={name}")
+        self.table.write_batch(rows, name)
 
     def record_applied(self, files: DataFrame, name: str) -> None:
         files.write.mode("overwrite").parquet(f"{self.root}/applied/batch={name}")

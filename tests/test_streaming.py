@@ -108,3 +108,23 @@ def test_upsert_store_resumes_after_a_stop_between_writes(spark, sf001):
     assert spark_rows(store.current(), crawl.columns) == spark_rows(reviews.latest_versions(crawl), crawl.columns)
     changes = spark.read.parquet(f"{store.root}/changes")
     assert changes.count() == crawl.count()
+
+
+def test_compaction_keeps_the_current_table(spark, sf001):
+    crawl = ReviewTables.from_folder(spark, sf001).crawl
+    batch = F.pmod(F.xxhash64("crawl_file"), F.lit(3))
+    store = CurrentReviewStore(spark, tempfile.mkdtemp(prefix="lexiscore-store-"))
+    store.apply(crawl.where(batch == 0))
+    store.apply(crawl.where(batch == 1))
+    store.compact()
+    store.apply(crawl.where(batch == 2))
+    store.apply(crawl.where(batch == 1))
+    want = spark_rows(reviews.latest_versions(crawl), crawl.columns)
+    assert spark_rows(store.current(), crawl.columns) == want
+    # Reads after the snapshot touch only the batches written after it.
+    after = [f for f in store.current().inputFiles() if "/changes/" in f]
+    assert after and all("/snapshots/" not in f for f in after)
+    assert len({f.split("/changes/")[1].split("/")[0] for f in after}) == 1
+    store.compact()
+    assert spark_rows(store.current(), crawl.columns) == want
+    assert not any("/changes/" in f for f in store.current().inputFiles())
