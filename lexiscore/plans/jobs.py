@@ -194,71 +194,87 @@ def preview_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accuracy_bing(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits, misses, total and accuracy of the polarity-list job."""
     return evaluation.accuracy(job_rows(_load(spark, folder), BING))
 
 
 def accuracy_afinn(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits, misses, total and accuracy of the graded-list sign job."""
     return evaluation.accuracy(job_rows(_load(spark, folder), AFINN))
 
 
 def accuracy_nrc(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits, misses, total and accuracy of the emotion-list job."""
     return evaluation.accuracy(job_rows(_load(spark, folder), NRC))
 
 
 def misclassified_afinn(spark: SparkSession, folder: str) -> DataFrame:
+    """Misclassified records of the graded-list sign job by rating, label and prediction."""
     return evaluation.misclassified(job_rows(_load(spark, folder), AFINN))
 
 
 def misclassified_nrc(spark: SparkSession, folder: str) -> DataFrame:
+    """Misclassified records of the emotion-list job by rating, label and prediction."""
     return evaluation.misclassified(job_rows(_load(spark, folder), NRC))
 
 
 def mae_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute star error of the star-rating job per true rating."""
     return evaluation.mae_by_rating(job_rows(_load(spark, folder), ORDINAL))
 
 
 def error_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of star-rating records per signed error, errors above one percent only."""
     return evaluation.error_share(job_rows(_load(spark, folder), ORDINAL))
 
 
 def ordinal_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Star-rating records per true rating and predicted stars."""
     return evaluation.confusion(job_rows(_load(spark, folder), ORDINAL), ["rating", "prediction"])
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Label-by-prediction counts of the three binary jobs."""
     rows = stacked_job_rows(_load(spark, folder), BINARY_PROFILES)
     return evaluation.confusion(rows, ["profile", "label", "prediction"])
 
 
 def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored records per predicted class for each of the four jobs."""
     rows = stacked_job_rows(_load(spark, folder), ALL_PROFILES)
     return evaluation.confusion(rows, ["profile", "prediction"])
 
 
 def profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored records, hits, misses, accuracy and mean absolute error of the four jobs side by side."""
     return evaluation.profile_comparison(stacked_job_rows(_load(spark, folder), ALL_PROFILES))
 
 
 def score_cutoff_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Per binary job, the score cutoff with the most hits against the fixed one-half rule."""
     return evaluation.cutoff_tuning(stacked_job_rows(_load(spark, folder), BINARY_PROFILES))
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty-bin histogram of the unrounded score of each of the four jobs."""
     rows = stacked_job_rows(_load(spark, folder), ALL_PROFILES)
     return histogram(rows, "score", ["profile"])
 
 
 def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty-bin histogram of the signed residual of each binary job."""
     rows = stacked_job_rows(_load(spark, folder), BINARY_PROFILES)
     return histogram(rows, "residual", ["profile"])
 
 
 def abs_error_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty-bin histogram of the absolute star error of the star-rating job."""
     rows = job_rows(_load(spark, folder), ORDINAL)
     return histogram(rows.select(F.abs("residual").alias("abs_error")), "abs_error")
 
 
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job: records, scored records, content tokens, matches, lookup rows, fallbacks and ties."""
     stats = record_stats(_load(spark, folder), ALL_PROFILES, keep_all_records=True)
     return profiling.lexicon_coverage(stats, ALL_PROFILES)
 
@@ -268,15 +284,18 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed records per star rating."""
     return profiling.distribution(_load(spark, folder).crawl, "rating")
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed records per positive/negative label."""
     crawl = _load(spark, folder).crawl
     return profiling.distribution(crawl.select(binary_label(F.col("rating")).alias("label")), "label")
 
 
 def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Content tokens per numbered record, with and without digit-only tokens."""
     stats = record_stats(_load(spark, folder), [], numbered=True, keep_all_records=True)
     return profiling.word_counts(stats, ["id", "rating"])
 
@@ -287,14 +306,17 @@ def _record_word_counts(tables: ReviewTables) -> DataFrame:
 
 
 def mean_word_count_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean content-token count per rating, strict and over known counts, for both digit rules."""
     return profiling.mean_word_count(_record_word_counts(_load(spark, folder)), "rating")
 
 
 def mean_word_count_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean content-token count per label, strict and over known counts, for both digit rules."""
     return profiling.mean_word_count(_record_word_counts(_load(spark, folder)), "label")
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based median and 90th percentile of review length per rating."""
     counts = _record_word_counts(_load(spark, folder))
     return profiling.approx_quantiles_by(counts, "rating", "word_count", (0.5, 0.9), ("p50", "p90"))
 
@@ -312,11 +334,13 @@ def count_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of the numbered review table: rows, NULLs, min, exact quartiles, mean, max."""
     prepared = prepare_reviews(spark, folder)
     return profiling.column_summary(prepared, ["id", "review", "rating", "label"])
 
 
 def approx_column_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The column summary with sketch-based quartiles, for very large tables."""
     prepared = prepare_reviews(spark, folder)
     return profiling.column_summary(prepared, ["id", "review", "rating", "label"], approximate=True)
 
@@ -336,16 +360,19 @@ def value_by_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-list rows per class before and after each recode."""
     t = _load(spark, folder)
     return profiling.lexicon_profile(t.polarity, t.graded, t.emotion)
 
 
 def lexicon_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words listed more than once in a word list and whether their rows disagree."""
     t = _load(spark, folder)
     return profiling.lexicon_conflicts(t.polarity, t.graded, t.emotion)
 
 
 def stop_word_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop words that are also sentiment words, per word list."""
     t = _load(spark, folder)
     return profiling.stop_word_overlap(
         t.stop_words, {"polarity": t.polarity, "graded": t.graded, "emotion": t.emotion}
@@ -357,10 +384,12 @@ def stop_word_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every review: newest by capture time, file and line."""
     return reviews.latest_versions(_load(spark, folder).crawl)
 
 
 def crawl_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: rows, distinct records, repeated deliveries, reviews and capture range."""
     return reviews.crawl_file_audit(_load(spark, folder).crawl)
 
 
@@ -378,6 +407,7 @@ def score_current(tables: ReviewTables, current: DataFrame) -> DataFrame:
 
 
 def score_current_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Current review versions scored under all four jobs, one row per review."""
     tables = _load(spark, folder)
     return score_current(tables, reviews.latest_versions(tables.crawl)).select(*CURRENT_SCORE_COLUMNS)
 

@@ -49,7 +49,9 @@ def _section(index: int, title: str, table: DataFrame, columns: Sequence[str], o
         (F.row_number().over(ordered) + 3).cast("int").alias("line"),
         F.concat(F.lit("| "), F.concat_ws(" | ", *[_cell(c) for c in columns]), F.lit(" |")).alias("text"),
     )
-    return head.unionByName(body)
+    # A blank line closes the table.
+    tail = spark.createDataFrame([(index, 1_000_000, "")], "section int, line int, text string")
+    return head.unionByName(body).unionByName(tail)
 
 
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
