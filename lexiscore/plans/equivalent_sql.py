@@ -1,9 +1,9 @@
 """DuckDB SQL that states, step by step, what several jobs return.
 
-The SQL is written the long way the analysis was first described - tokens
-joined to the word list row by row, unmatched tokens filled with their
-record's mean through a window, then averaged - so that it checks the fused
-Spark plans independently.  It runs over the input tables registered as views
+The SQL is written the long way the score is defined - tokens joined to the
+word list row by row, unmatched tokens filled with their record's mean
+through a window, then averaged - so that it checks the fused Spark plans
+independently.  It runs over the input tables registered as views
 under their own names (``review_crawl``, ``polarity_lexicon``,
 ``graded_lexicon``, ``emotion_lexicon``, ``stop_words``).
 

@@ -91,7 +91,9 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
         _section(9, "Residual histogram", histogram(scored, "residual"), ["bin", "center", "n_reviews"], ["bin"]),
         _section(10, "Accuracy", evaluation.accuracy(scored), ["hits", "misses", "total", "accuracy"], ["total"]),
     ]
-    title = spark.createDataFrame([(0, 0, "# Review sentiment report: polarity list")], "section int, line int, text string")
+    title = spark.createDataFrame(
+        [(0, 0, "# Review sentiment report: polarity list"), (0, 1, "")], "section int, line int, text string"
+    )
     return reduce(DataFrame.unionByName, [title, *sections])
 
 
