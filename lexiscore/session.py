@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Largest dimension table (in rows) that is shipped to every executor.  Word
 # lists and stop lists are a few thousand rows; anything past this bound is
 # joined with a shuffle instead, and AQE's skew handling splits hot words.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,15 +43,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lexiscore/{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Cache a small dimension table and hint a broadcast when its size is proven small.
 
     The row count is measured, not estimated; above ``max_rows`` the table is
     returned without a hint so Spark plans a shuffle join.
     """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     cached = df.cache()
     n = cached.count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    return F.broadcast(cached) if n <= limit else cached
 
 
 def spread(df: DataFrame) -> DataFrame:
