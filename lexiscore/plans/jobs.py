@@ -96,6 +96,16 @@ def _load(spark: SparkSession, folder: str) -> ReviewTables:
     return ReviewTables.from_folder(spark, folder)
 
 
+def _in_key_order(df: DataFrame, *keys: str) -> DataFrame:
+    """Sort a small result by its keys, NULL last, as grouped tables are read.
+
+    Only for outputs bounded by their number of groups (profiles, ratings,
+    labels, bins): the rows are gathered into one partition and sorted
+    there, which costs no extra sampling job.
+    """
+    return df.coalesce(1).sortWithinPartitions(*[F.asc_nulls_last(k) for k in keys])
+
+
 # ---------------------------------------------------------------------------
 # preparing and tokenizing
 
@@ -210,88 +220,131 @@ def accuracy_nrc(spark: SparkSession, folder: str) -> DataFrame:
 
 def misclassified_afinn(spark: SparkSession, folder: str) -> DataFrame:
     """Misclassified records of the graded-list sign job by rating, label and prediction."""
-    return evaluation.misclassified(job_rows(_load(spark, folder), AFINN))
+    return _in_key_order(
+        evaluation.misclassified(job_rows(_load(spark, folder), AFINN)),
+        "rating", "label", "prediction",
+    )
 
 
 def misclassified_nrc(spark: SparkSession, folder: str) -> DataFrame:
     """Misclassified records of the emotion-list job by rating, label and prediction."""
-    return evaluation.misclassified(job_rows(_load(spark, folder), NRC))
+    return _in_key_order(
+        evaluation.misclassified(job_rows(_load(spark, folder), NRC)),
+        "rating", "label", "prediction",
+    )
 
 
 def mae_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean absolute star error of the star-rating job per true rating."""
-    return evaluation.mae_by_rating(job_rows(_load(spark, folder), ORDINAL))
+    return _in_key_order(
+        evaluation.mae_by_rating(job_rows(_load(spark, folder), ORDINAL)),
+        "rating",
+    )
 
 
 def error_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of star-rating records per signed error, errors above one percent only."""
-    return evaluation.error_share(job_rows(_load(spark, folder), ORDINAL))
+    return _in_key_order(
+        evaluation.error_share(job_rows(_load(spark, folder), ORDINAL)),
+        "residual",
+    )
 
 
 def ordinal_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Star-rating records per true rating and predicted stars."""
-    return evaluation.confusion(job_rows(_load(spark, folder), ORDINAL), ["rating", "prediction"])
+    return _in_key_order(
+        evaluation.confusion(job_rows(_load(spark, folder), ORDINAL), ["rating", "prediction"]),
+        "rating", "prediction",
+    )
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Label-by-prediction counts of the three binary jobs."""
     rows = stacked_job_rows(_load(spark, folder), BINARY_PROFILES)
-    return evaluation.confusion(rows, ["profile", "label", "prediction"])
+    return _in_key_order(
+        evaluation.confusion(rows, ["profile", "label", "prediction"]),
+        "profile", "label", "prediction",
+    )
 
 
 def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Scored records per predicted class for each of the four jobs."""
     rows = stacked_job_rows(_load(spark, folder), ALL_PROFILES)
-    return evaluation.confusion(rows, ["profile", "prediction"])
+    return _in_key_order(
+        evaluation.confusion(rows, ["profile", "prediction"]),
+        "profile", "prediction",
+    )
 
 
 def profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Scored records, hits, misses, accuracy and mean absolute error of the four jobs side by side."""
-    return evaluation.profile_comparison(stacked_job_rows(_load(spark, folder), ALL_PROFILES))
+    return _in_key_order(
+        evaluation.profile_comparison(stacked_job_rows(_load(spark, folder), ALL_PROFILES)),
+        "profile",
+    )
 
 
 def score_cutoff_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Per binary job, the score cutoff with the most hits against the fixed one-half rule."""
-    return evaluation.cutoff_tuning(stacked_job_rows(_load(spark, folder), BINARY_PROFILES))
+    return _in_key_order(
+        evaluation.cutoff_tuning(stacked_job_rows(_load(spark, folder), BINARY_PROFILES)),
+        "profile",
+    )
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Thirty-bin histogram of the unrounded score of each of the four jobs."""
     rows = stacked_job_rows(_load(spark, folder), ALL_PROFILES)
-    return histogram(rows, "score", ["profile"])
+    return _in_key_order(
+        histogram(rows, "score", ["profile"]),
+        "profile", "bin",
+    )
 
 
 def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Thirty-bin histogram of the signed residual of each binary job."""
     rows = stacked_job_rows(_load(spark, folder), BINARY_PROFILES)
-    return histogram(rows, "residual", ["profile"])
+    return _in_key_order(
+        histogram(rows, "residual", ["profile"]),
+        "profile", "bin",
+    )
 
 
 def abs_error_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Thirty-bin histogram of the absolute star error of the star-rating job."""
     rows = job_rows(_load(spark, folder), ORDINAL)
-    return histogram(rows.select(F.abs("residual").alias("abs_error")), "abs_error")
+    return _in_key_order(
+        histogram(rows.select(F.abs("residual").alias("abs_error")), "abs_error"),
+        "bin",
+    )
 
 
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per job: records, scored records, content tokens, matches, lookup rows, fallbacks and ties."""
     stats = record_stats(_load(spark, folder), ALL_PROFILES, keep_all_records=True)
-    return profiling.lexicon_coverage(stats, ALL_PROFILES)
+    result = profiling.lexicon_coverage(stats, ALL_PROFILES)
 
 
 # ---------------------------------------------------------------------------
 # exploring the input
+    return _in_key_order(result, "profile")
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records per star rating."""
-    return profiling.distribution(_load(spark, folder).crawl, "rating")
+    return _in_key_order(
+        profiling.distribution(_load(spark, folder).crawl, "rating"),
+        "rating",
+    )
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records per positive/negative label."""
     crawl = _load(spark, folder).crawl
-    return profiling.distribution(crawl.select(binary_label(F.col("rating")).alias("label")), "label")
+    return _in_key_order(
+        profiling.distribution(crawl.select(binary_label(F.col("rating")).alias("label")), "label"),
+        "label",
+    )
 
 
 def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,18 +360,27 @@ def _record_word_counts(tables: ReviewTables) -> DataFrame:
 
 def mean_word_count_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean content-token count per rating, strict and over known counts, for both digit rules."""
-    return profiling.mean_word_count(_record_word_counts(_load(spark, folder)), "rating")
+    return _in_key_order(
+        profiling.mean_word_count(_record_word_counts(_load(spark, folder)), "rating"),
+        "digits_kept", "rating",
+    )
 
 
 def mean_word_count_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Mean content-token count per label, strict and over known counts, for both digit rules."""
-    return profiling.mean_word_count(_record_word_counts(_load(spark, folder)), "label")
+    return _in_key_order(
+        profiling.mean_word_count(_record_word_counts(_load(spark, folder)), "label"),
+        "digits_kept", "label",
+    )
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based median and 90th percentile of review length per rating."""
     counts = _record_word_counts(_load(spark, folder))
-    return profiling.approx_quantiles_by(counts, "rating", "word_count", (0.5, 0.9), ("p50", "p90"))
+    return _in_key_order(
+        profiling.approx_quantiles_by(counts, "rating", "word_count", (0.5, 0.9), ("p50", "p90")),
+        "rating",
+    )
 
 
 def length_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,13 +398,19 @@ def count_trend(spark: SparkSession, folder: str) -> DataFrame:
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per column of the numbered review table: rows, NULLs, min, exact quartiles, mean, max."""
     prepared = prepare_reviews(spark, folder)
-    return profiling.column_summary(prepared, ["id", "review", "rating", "label"])
+    return _in_key_order(
+        profiling.column_summary(prepared, ["id", "review", "rating", "label"]),
+        "column",
+    )
 
 
 def approx_column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The column summary with sketch-based quartiles, for very large tables."""
     prepared = prepare_reviews(spark, folder)
-    return profiling.column_summary(prepared, ["id", "review", "rating", "label"], approximate=True)
+    return _in_key_order(
+        profiling.column_summary(prepared, ["id", "review", "rating", "label"], approximate=True),
+        "column",
+    )
 
 
 def value_by_rating(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,17 +420,21 @@ def value_by_rating(spark: SparkSession, folder: str) -> DataFrame:
         "rating", F.explode(word_tokens(F.col("review"))).alias("word")
     )
     content = tokens.remove_stop_words(toks, tables.stop_words).where(~is_digits(F.col("word")))
-    return profiling.value_by_rating(content, tables.graded, ORDINAL, STAR_RATINGS)
+    result = profiling.value_by_rating(content, tables.graded, ORDINAL, STAR_RATINGS)
 
 
 # ---------------------------------------------------------------------------
 # word lists
+    return _in_key_order(result, "value")
 
 
 def lexicon_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Word-list rows per class before and after each recode."""
     t = _load(spark, folder)
-    return profiling.lexicon_profile(t.polarity, t.graded, t.emotion)
+    return _in_key_order(
+        profiling.lexicon_profile(t.polarity, t.graded, t.emotion),
+        "lexicon", "stage", "class",
+    )
 
 
 def lexicon_conflicts(spark: SparkSession, folder: str) -> DataFrame:

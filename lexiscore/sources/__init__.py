@@ -9,6 +9,7 @@ from lexiscore.sources.tables import (
     REVIEW_CRAWL_SCHEMA,
     STOP_WORDS_SCHEMA,
     ReviewTables,
+    default_stop_words,
     read_review_crawl,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "REVIEW_CRAWL_SCHEMA",
     "STOP_WORDS_SCHEMA",
     "ReviewTables",
+    "default_stop_words",
     "read_review_crawl",
 ]

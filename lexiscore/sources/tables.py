@@ -75,3 +75,15 @@ class ReviewTables:
     @property
     def spark(self) -> SparkSession:
         return self.crawl.sparkSession
+
+
+def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
+    """Spark ML's built-in stop list for ``language`` as a stop-word table (lexicon 'spark_<language>').
+
+    A fixed list of a few hundred words; shorter than most review-mining stop
+    lists, so scores differ from runs that pass their own list.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    return spark.createDataFrame([(w, f"spark_{language}") for w in words], STOP_WORDS_SCHEMA)

@@ -95,3 +95,12 @@ def test_load_lexicon_file_keeps_words_and_repeats(spark):
 def test_missing_lexicon_path_raises(spark):
     with pytest.raises(AnalysisException):
         load_lexicon_file(spark, os.path.join(tempfile.mkdtemp(), "none"), "polarity")
+
+
+def test_default_stop_words(spark):
+    from lexiscore.sources.tables import default_stop_words
+
+    words = default_stop_words(spark)
+    rows = words.collect()
+    assert len(rows) > 100 and {"the", "and", "was"} <= {r.word for r in rows}
+    assert {r.lexicon for r in rows} == {"spark_english"}
