@@ -112,7 +112,7 @@ def _in_key_order(df: DataFrame, *keys: str) -> DataFrame:
 
 def prepare_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records numbered densely in file order, with the binary label."""
-    return numbered_records(_load(spark, folder)).select("id", "review_id", "review", "rating", "label")
+    return numbered_records(_load(spark, folder), rebalance=False).select("id", "review_id", "review", "rating", "label")
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +195,7 @@ def preview_valued_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The six numbered records with the smallest ids."""
-    prepared = numbered_records(_load(spark, folder))
+    prepared = numbered_records(_load(spark, folder), rebalance=False)
     return prepared.orderBy("id").limit(6).select("rating", "id", "label")
 
 
