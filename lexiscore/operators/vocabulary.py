@@ -38,16 +38,19 @@ def build_vocabulary(
     if stop_words is not None:
         parts.append(stop_words.select("word", F.lit(True).alias("is_stop")))
     sums = []
+    by_list: dict[str, list[Profile]] = {}
     for profile in profiles:
-        total, rows = value_columns(profile)
-        sums += [total, rows]
-        table = lexicons[profile.lexicon]
-        parts.append(
-            table.groupBy("word").agg(
-                F.sum(profile.value()).cast("long").alias(total),
-                F.count(F.lit(1)).alias(rows),
-            )
-        )
+        by_list.setdefault(profile.lexicon, []).append(profile)
+    # One aggregation per word list, covering every profile that reads it.
+    for kind, readers in by_list.items():
+        aggs = []
+        for profile in readers:
+            total, rows = value_columns(profile)
+            sums += [total, rows]
+            aggs += [F.sum(profile.value()).cast("long").alias(total), F.count(F.lit(1)).alias(rows)]
+        parts.append(lexicons[kind].groupBy("word").agg(*aggs))
+    if not parts:
+        raise ValueError("a vocabulary needs stop words or at least one profile")
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     aggs = [F.max("is_stop").alias("is_stop")] if stop_words is not None else [F.lit(None).cast("boolean").alias("is_stop")]
     return merged.where(F.col("word").isNotNull()).groupBy("word").agg(*aggs, *[F.sum(c).alias(c) for c in sums])
