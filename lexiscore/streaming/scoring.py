@@ -7,6 +7,7 @@ without bound.  Each micro-batch is therefore scored with the batch operators
 inside ``foreachBatch`` and written to a folder named by the batch id with
 overwrite semantics: a batch that is replayed after a failure replaces its own
 output, so the sinks are exactly-once together with the query checkpoint.
+Readers take only batch folders whose write completed.
 
 * ``start_row_scoring``      appends one scored row per landed record.
 * ``start_daily_accuracy``   writes per-batch, per-day partial counts; the
@@ -31,7 +32,7 @@ from lexiscore.functions.time import utc_date
 from lexiscore.operators import reviews, scoring
 from lexiscore.operators.vocabulary import scoring_vocabulary
 from lexiscore.sources.tables import ReviewTables
-from lexiscore.streaming.versioned import VersionedTable
+from lexiscore.streaming.versioned import VersionedTable, read_complete_batches
 
 ROW_COLUMNS = ("review_id", "crawl_file", "line_no", "crawled_at", "label", "score", "prediction")
 CURRENT_COLUMNS = (
@@ -75,7 +76,7 @@ def score_versions(current: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _batch_writer(sink: str, transform):
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        transform(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     return write
 
@@ -98,8 +99,32 @@ def start_row_scoring(
     return _start(stream, _batch_writer(sink, transform), checkpoint, available_now)
 
 
+ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("crawl_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("crawled_at", T.TimestampType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("prediction", T.IntegerType()),
+        T.StructField("rating", T.IntegerType()),
+        T.StructField("residual", T.IntegerType()),
+    ]
+)
+PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("n_scored", T.LongType()),
+        T.StructField("hits", T.LongType()),
+        T.StructField("misses", T.LongType()),
+    ]
+)
+
+
 def read_scored_rows(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*ROW_COLUMNS)
+    """Every scored row of the completed batches."""
+    return read_complete_batches(spark, sink, ROW_SCHEMA).select(*ROW_COLUMNS)
 
 
 def daily_partials(scored: DataFrame) -> DataFrame:
@@ -124,7 +149,8 @@ def start_daily_accuracy(
 
 
 def read_daily_accuracy(spark: SparkSession, sink: str) -> DataFrame:
-    partials = spark.read.parquet(sink)
+    """Per day, the sums of the partial counts of every completed batch."""
+    partials = read_complete_batches(spark, sink, PARTIAL_SCHEMA)
     return partials.groupBy("day").agg(
         F.sum("n_scored").alias("n_scored"), F.sum("hits").alias("hits"), F.sum("misses").alias("misses")
     ).select("day", "n_scored", "hits", "misses", (F.col("hits") / F.col("n_scored")).alias("accuracy"))

@@ -28,6 +28,33 @@ from pyspark.sql import types as T
 from lexiscore.operators.reviews import newest_per_key
 
 
+def complete_batches(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the ``batch=<name>`` folders under ``folder`` whose write completed (``_SUCCESS``).
+
+    A driver-side listing of metadata; a batch stopped mid-write is skipped.
+    """
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(Path(f"{folder.rstrip('/')}/{name}/_SUCCESS")):
+            names.append(name.removeprefix("batch="))
+    return sorted(names)
+
+
+def read_complete_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of every completed batch under ``folder`` (an empty table when there is none)."""
+    paths = [f"{folder.rstrip('/')}/batch={name}" for name in complete_batches(spark, folder)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, key: str, version: Sequence[str], schema: T.StructType):
         self.spark = spark
@@ -79,16 +106,7 @@ class VersionedTable:
 
     def _batches(self) -> list[str]:
         """Names of the complete change batches (a batch stopped mid-write has no _SUCCESS)."""
-        fs, path = self._fs()
-        folder = path(f"{self.root}/changes")
-        if not fs.exists(folder):
-            return []
-        names = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(path(f"{self.root}/changes/{name}/_SUCCESS")):
-                names.append(name.removeprefix("batch="))
-        return sorted(names)
+        return complete_batches(self.spark, f"{self.root}/changes")
 
     def _current_from(self, snapshots: list[str], batches: list[str]) -> DataFrame:
         columns = self.schema.fieldNames()
