@@ -126,3 +126,20 @@ def test_latest_versions_picks_newest(spark):
     df = df.withColumn("crawled_at", F.to_timestamp("t")).drop("t")
     got = {r.review_id: r.review for r in latest_versions(df).collect()}
     assert got == {1: "c", 2: "d"}
+
+
+@pytest.mark.parametrize("files", [1, 3, 11])
+def test_numbering_ignores_how_input_is_split(spark, sf001, files):
+    import tempfile
+
+    from lexiscore.operators.reviews import prepare_reviews
+    from lexiscore.sources.tables import ReviewTables
+
+    crawl = ReviewTables.from_folder(spark, sf001).crawl
+    folder = tempfile.mkdtemp(prefix="lexiscore-split-")
+    crawl.orderBy(F.rand(files)).repartition(files).write.mode("overwrite").parquet(folder)
+    resplit = spark.read.schema(crawl.schema).parquet(folder)
+    cols = ["id", "crawl_file", "line_no", "review_id", "review", "rating", "label"]
+    want = sorted(tuple(r) for r in prepare_reviews(crawl).select(*cols).collect())
+    got = sorted(tuple(r) for r in prepare_reviews(resplit).select(*cols).collect())
+    assert got == want
