@@ -16,7 +16,11 @@ give NULL.
 Band: ``fit -/+ t * sigma * ||l(x0)||`` with
 ``sigma^2 = RSS / (n - 2 tr L + tr L'L)`` (L the smoother matrix at the data
 points, Cleveland and Devlin 1988) and t the Student quantile for the level
-with ``n - 2 tr L + tr L'L`` degrees of freedom (Cornish-Fisher expansion).
+with ``n - 2 tr L + tr L'L`` degrees of freedom (Cornish-Fisher expansion,
+within 1% of the exact quantile from two degrees of freedom up).  When every
+local fit interpolates its points - as with six star ratings and span 0.75,
+where each fit passes through three points - no residual degrees of freedom
+remain and the band is NULL rather than invented.
 """
 
 from __future__ import annotations

@@ -49,7 +49,8 @@ def test_approx_length_quantiles_within_rank_bound(spark, sf001):
         assert row.p50 <= row.p90
 
 
-def _numpy_fit(xs, ys, x0, span=0.75):
+def _weights(xs, x0, span=0.75):
+    """Linear weights l(x0) of the local quadratic fit, or None where it is undefined."""
     n = len(xs)
     q = int(math.floor(span * n))
     if q < 1:
@@ -63,8 +64,35 @@ def _numpy_fit(xs, ys, x0, span=0.75):
         return None
     u = xs - x0
     design = np.vstack([np.ones_like(u), u, u * u]).T
-    beta = np.linalg.solve(design.T @ (w[:, None] * design), design.T @ (w * ys))
-    return beta[0]
+    return np.linalg.solve(design.T @ (w[:, None] * design), (design * w[:, None]).T)[0]
+
+
+def _numpy_fit(xs, ys, x0, span=0.75):
+    weights = _weights(xs, x0, span)
+    return None if weights is None else float(weights @ ys)
+
+
+def _t975(dof):
+    z = 1.959963984540054
+    z2 = z * z
+    g = [(z2 * z + z) / 4, (5 * z2 * z2 * z + 16 * z2 * z + 3 * z) / 96,
+         (3 * z2**3 * z + 19 * z2 * z2 * z + 17 * z2 * z - 15 * z) / 384,
+         (79 * z2**4 * z + 776 * z2**3 * z + 1482 * z2 * z2 * z - 1920 * z2 * z - 945 * z) / 92160]
+    return z + sum(gk / dof ** (k + 1) for k, gk in enumerate(g))
+
+
+def _numpy_band_half_width(xs, ys, x0):
+    rows = [_weights(xs, x) for x in xs]
+    if any(r is None for r in rows):
+        return None
+    smoother = np.vstack(rows)
+    residual = ys - smoother @ ys
+    dof = len(xs) - 2 * np.trace(smoother) + np.sum(smoother * smoother)
+    if dof <= 0:
+        return None
+    sigma = math.sqrt(float(residual @ residual) / dof)
+    weights = _weights(xs, x0)
+    return _t975(dof) * sigma * math.sqrt(float(weights @ weights))
 
 
 @pytest.mark.parametrize("job,points_sql", [
@@ -91,5 +119,26 @@ def test_trend_fit_matches_numpy(spark, sf001, job, points_sql):
             assert row.fit is None
         else:
             assert row.fit == pytest.approx(want, rel=1e-9, abs=1e-9)
-            if row.lower is not None:
-                assert row.lower <= row.fit <= row.upper
+            half = _numpy_band_half_width(xs, ys, row.x)
+            if half is None:
+                assert row.lower is None and row.upper is None
+            else:
+                assert row.upper - row.fit == pytest.approx(half, rel=1e-9, abs=1e-9)
+                assert row.fit - row.lower == pytest.approx(half, rel=1e-9, abs=1e-9)
+
+
+def test_band_matches_numpy_on_ten_points(spark):
+    from lexiscore.operators.smoothing import smooth
+
+    xs = np.arange(1.0, 11.0)
+    ys = np.array([3, 5, 4, 8, 9, 12, 11, 15, 18, 17], dtype=float)
+    points = spark.createDataFrame([(float(x), float(y)) for x, y in zip(xs, ys)], "x double, y double")
+    rows = smooth(points, "x", "y", grid=19).collect()
+    checked = 0
+    for row in rows:
+        half = _numpy_band_half_width(xs, ys, row.x)
+        assert half is not None
+        assert row.upper - row.fit == pytest.approx(half, rel=1e-9)
+        assert row.fit - row.lower == pytest.approx(half, rel=1e-9)
+        checked += 1
+    assert checked == 19
