@@ -63,10 +63,12 @@ def spread(df: DataFrame) -> DataFrame:
     no shuffle is added at scale.  Apply it to plain scans only: counting the
     partitions of a plan with a shuffle would run that shuffle an extra time.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
