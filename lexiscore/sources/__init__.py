@@ -1,6 +1,11 @@
 """Readers: the landed crawl table, the word lists, review CSV exports and word-list files."""
 
-from lexiscore.sources.csv_reviews import REVIEW_CSV_SCHEMA, read_first_available, read_reviews_csv
+from lexiscore.sources.csv_reviews import (
+    REVIEW_CSV_SCHEMA,
+    prepare_review_export,
+    read_first_available,
+    read_reviews_csv,
+)
 from lexiscore.sources.lexicon_files import load_lexicon_file
 from lexiscore.sources.tables import (
     EMOTION_SCHEMA,
@@ -15,6 +20,7 @@ from lexiscore.sources.tables import (
 
 __all__ = [
     "REVIEW_CSV_SCHEMA",
+    "prepare_review_export",
     "read_first_available",
     "read_reviews_csv",
     "load_lexicon_file",

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexiscore.functions.recode import binary_label
+from lexiscore.operators.ids import with_dense_ids
+
 REVIEW_CSV_SCHEMA = T.StructType(
     [T.StructField("Review", T.StringType()), T.StructField("Rating", T.IntegerType())]
 )
@@ -73,3 +76,22 @@ def read_first_available(
             if not _is_missing_path(error):
                 raise
     raise FileNotFoundError(f"none of the review locations exists: {list(locations)}")
+
+
+def prepare_review_export(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Review CSV exports made ready for scoring: ``id, review, rating, label``.
+
+    Reads the first existing location (``read_first_available``), numbers the
+    records 1..n in file order - by file name, then position in the file - and
+    adds the positive/negative label.  Multi-line exports are read one task
+    per file, so a record's position within its task is its position in the
+    file.
+    """
+    records = read_first_available(spark, locations).select(
+        F.input_file_name().alias("_lx_file"),
+        F.monotonically_increasing_id().alias("_lx_position"),
+        "review",
+        "rating",
+    )
+    numbered = with_dense_ids(records, ["_lx_file", "_lx_position"])
+    return numbered.select("id", "review", "rating", binary_label(F.col("rating")).alias("label"))

@@ -104,3 +104,22 @@ def test_default_stop_words(spark):
     rows = words.collect()
     assert len(rows) > 100 and {"the", "and", "was"} <= {r.word for r in rows}
     assert {r.lexicon for r in rows} == {"spark_english"}
+
+
+def test_prepare_review_export_numbers_in_file_order(spark):
+    from lexiscore.sources.csv_reviews import prepare_review_export
+
+    root = tempfile.mkdtemp(prefix="lexiscore-export-")
+    folder = os.path.join(root, "export")
+    os.makedirs(folder)
+    # Made-up reviews spread over two files; the second file sorts first by name.
+    _write(folder, "b.csv", 'Review,Rating\n"third, quoted",2\nfourth,5\n"fifth\nline",\n')
+    _write(folder, "a.csv", "Review,Rating\nfirst,1\nsecond,4\n")
+    rows = prepare_review_export(spark, [os.path.join(root, "missing"), folder]).orderBy("id").collect()
+    assert [(r.id, r.review, r.rating, r.label) for r in rows] == [
+        (1, "first", 1, 0),
+        (2, "second", 4, 1),
+        (3, "third, quoted", 2, 0),
+        (4, "fourth", 5, 1),
+        (5, "fifth\nline", None, None),
+    ]
