@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # joined with a shuffle instead, and AQE's skew handling splits hot words.
 BROADCAST_MAX_ROWS = 500_000
 
+# Upper bound for partition counts derived from size estimates.
+MAX_PARTITIONS = 1_000_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, taken from the session.
@@ -87,17 +90,24 @@ def target_partitions(df: DataFrame) -> int:
 
     Uses Catalyst's size estimate of the plan (file sizes for scans) divided
     by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, and never fewer
-    than ``spark.sql.shuffle.partitions``.
+    than ``spark.sql.shuffle.partitions``.  Plans without statistics (local
+    data, RDDs) report ``spark.sql.defaultSizeInBytes``; for those the shuffle
+    setting is used as is.
     """
     spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    target = _parse_bytes(advisory)
+    try:
+        floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    except ValueError:
+        floor = 200
+    target = _parse_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    unknown = _parse_bytes(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
     try:
         estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return floor
-    return max(floor, min(estimate // max(target, 1) + 1, 1_000_000))
+    if estimate >= unknown:
+        return floor
+    return max(floor, min(estimate // max(target, 1) + 1, MAX_PARTITIONS))
 
 
 def _parse_bytes(text: str) -> int:

@@ -143,3 +143,16 @@ def test_numbering_ignores_how_input_is_split(spark, sf001, files):
     want = sorted(tuple(r) for r in prepare_reviews(crawl).select(*cols).collect())
     got = sorted(tuple(r) for r in prepare_reviews(resplit).select(*cols).collect())
     assert got == want
+
+
+def test_numbering_splits_a_hot_group_of_copies(spark):
+    from lexiscore.operators.ids import _write_ranked, with_dense_ids
+
+    hot = [("f-hot", 7, "same text")] * 6000
+    rest = [(f"f{i:04d}", i, f"text {i}") for i in range(2000)]
+    df = spark.createDataFrame(hot + rest, "crawl_file string, line_no long, review string").repartition(8)
+    stored = _write_ranked(df, ["crawl_file", "line_no"], "skew-test")
+    parts = stored.where(F.col("crawl_file") == "f-hot").select("_lx_part").distinct().count()
+    assert parts >= 2
+    ids = sorted(r.id for r in with_dense_ids(df, ["crawl_file", "line_no"]).select("id").collect())
+    assert ids == list(range(1, 8001))
