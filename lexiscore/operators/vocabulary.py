@@ -61,5 +61,8 @@ def scoring_vocabulary(
     profiles: Iterable[Profile],
     stop_words: DataFrame | None,
 ) -> DataFrame:
-    """The vocabulary, cached and hinted for broadcast when its row count is small."""
-    return broadcast_if_small(build_vocabulary(lexicons, list(profiles), stop_words))
+    """The vocabulary, cached and hinted for broadcast when its row count is small.
+
+    Jobs over the same word lists share the cached table.
+    """
+    return broadcast_if_small(build_vocabulary(lexicons, list(profiles), stop_words), keep=True)
