@@ -58,6 +58,8 @@ def with_dense_ids(
     Rows equal in ``order_cols`` take consecutive numbers in an arbitrary order;
     when such rows are identical copies the numbering is fully determined.  The
     result does not depend on how the input is split into files or partitions.
+    Ties are broken by each row's position in its input split, so ``df`` should
+    be a file scan (or a plan that reproduces its row order when recomputed).
     With ``rebalance`` a small stored copy is spread over all cores before
     later stages work on it.
     """

@@ -8,6 +8,8 @@ defined.  Reviews and word lists are random and made up for the test.
 
 from __future__ import annotations
 
+import math
+
 import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -87,3 +89,31 @@ def test_fused_scores_equal_step_by_step_model(spark, texts, ratings, polarity,
             assert got[key][0] == count
             assert abs(got[key][1] - score) < 1e-9, (profile.name, key, got[key], score)
     stats.unpersist()
+
+
+def _brute_force_bins(values, bins=30):
+    lo, hi = min(values), max(values)
+    w = 0.1 if hi == lo else (hi - lo) / (bins - 1)
+    k_lo = math.floor(lo / w - 0.5 + 1e-8) + 1
+    counts = {}
+    for x in values:
+        # the bin k with k*w - w/2 < x <= k*w + w/2, edges within 1e-8*w count as on the edge
+        k = k_lo
+        while not (x / w - 0.5 - 1e-8 <= k):
+            k += 1
+        counts[k] = counts.get(k, 0) + 1
+    k_hi = max(counts)
+    return {k: counts.get(k, 0) for k in range(k_lo, k_hi + 1)}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(
+    st.integers(-5, 5).map(float),
+    st.fractions(min_value=0, max_value=1, max_denominator=12).map(float),
+), min_size=1, max_size=40))
+def test_histogram_matches_brute_force(spark, values):
+    from lexiscore.operators.histogram import histogram
+
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    got = {r.bin: r.n_reviews for r in histogram(df, "x").collect()}
+    assert got == _brute_force_bins(values)
