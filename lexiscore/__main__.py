@@ -4,7 +4,7 @@
     python -m lexiscore --list
 
 The input folder holds review_crawl, polarity_lexicon, graded_lexicon,
-emotion_lexicon and stop_words as Parquet.  Spark settings (master, memory,
+emotion_lexicon and stop_words as Parquet.  OUTPUT must not exist yet.  Spark settings (master, memory,
 spark.checkpoint.dir, ...) come from spark-submit or the environment as usual.
 """
 
@@ -54,9 +54,9 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("--format markdown is for sentiment_report")
         report.write_report(result, args.output)
     elif args.format == "csv":
-        result.write.mode("overwrite").option("header", True).csv(args.output)
+        result.write.option("header", True).csv(args.output)
     else:
-        getattr(result.write.mode("overwrite"), args.format)(args.output)
+        getattr(result.write, args.format)(args.output)
     return 0
 
 

@@ -101,4 +101,4 @@ def write_report(report: DataFrame, path: str) -> None:
     """Write the report lines, in order, as a single Markdown text file under ``path``."""
     lines = report.orderBy("section", "line").select("text")
     # A report is a few hundred lines at most, so one output file is fine.
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    lines.coalesce(1).write.text(path)

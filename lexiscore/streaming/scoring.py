@@ -4,10 +4,10 @@ Scoring a record needs an aggregation over its tokens, and the daily and
 per-review tables need aggregations over records; Structured Streaming allows
 one stateful aggregation per query and keeping per-record state would grow
 without bound.  Each micro-batch is therefore scored with the batch operators
-inside ``foreachBatch`` and written to a folder named by the batch id with
-overwrite semantics: a batch that is replayed after a failure replaces its own
-output, so the sinks are exactly-once together with the query checkpoint.
-Readers take only batch folders whose write completed.
+inside ``foreachBatch`` and written to a folder named by the batch id: a batch
+replayed after a failure finds its completed write and skips it, so the sinks
+are exactly-once together with the query checkpoint.  Readers take only
+batches whose write completed; nothing is ever deleted.
 
 * ``start_row_scoring``      appends one scored row per landed record.
 * ``start_daily_accuracy``   writes per-batch, per-day partial counts; the
@@ -32,7 +32,7 @@ from lexiscore.functions.time import utc_date
 from lexiscore.operators import reviews, scoring
 from lexiscore.operators.vocabulary import scoring_vocabulary
 from lexiscore.sources.tables import ReviewTables
-from lexiscore.streaming.versioned import VersionedTable, read_complete_batches
+from lexiscore.streaming.versioned import VersionedTable, read_complete_batches, write_batch_once
 
 ROW_COLUMNS = ("review_id", "crawl_file", "line_no", "crawled_at", "label", "score", "prediction")
 CURRENT_COLUMNS = (
@@ -76,7 +76,7 @@ def score_versions(current: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _batch_writer(sink: str, transform):
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        write_batch_once(transform(batch), sink, str(batch_id))
 
     return write
 

@@ -5,7 +5,7 @@ once and in batches of any size.  The store is merge-on-read:
 
 * ``changes/batch=<b>`` holds the rows of one applied batch of files, where
   ``b`` is derived from the set of file names, so re-applying the same files
-  overwrites the same folder instead of adding copies;
+  finds the completed batch and adds no copies;
 * ``applied/batch=<b>`` records which files that batch contained and is
   written after the rows, so a stop between the two steps only means the
   files are applied again, which changes nothing;
@@ -18,13 +18,16 @@ once and in batches of any size.  The store is merge-on-read:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexiscore.operators.reviews import CRAWL_COLUMNS, VERSION_ORDER
 from lexiscore.sources.tables import REVIEW_CRAWL_SCHEMA
-from lexiscore.streaming.versioned import VersionedTable
+from lexiscore.streaming.versioned import VersionedTable, read_complete_batches, write_batch_once
+
+
+APPLIED_SCHEMA = T.StructType([T.StructField("crawl_file", T.StringType())])
 
 
 class CurrentReviewStore:
@@ -37,23 +40,9 @@ class CurrentReviewStore:
 
     # -- reading -----------------------------------------------------------
 
-    def _read(self, folder: str, schema=None) -> DataFrame | None:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        try:
-            return reader.parquet(f"{self.root}/{folder}")
-        except AnalysisException as error:
-            condition = error.getCondition() if hasattr(error, "getCondition") else error.getErrorClass()
-            if condition in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
-
     def applied_files(self) -> DataFrame:
         """Names of the crawl files merged so far."""
-        applied = self._read("applied")
-        if applied is None:
-            return self.spark.createDataFrame([], "crawl_file string")
+        applied = read_complete_batches(self.spark, f"{self.root}/applied", APPLIED_SCHEMA)
         return applied.select("crawl_file").distinct()
 
     def current(self) -> DataFrame:
@@ -89,4 +78,4 @@ class CurrentReviewStore:
         self.table.write_batch(rows, name)
 
     def record_applied(self, files: DataFrame, name: str) -> None:
-        files.write.mode("overwrite").parquet(f"{self.root}/applied/batch={name}")
+        write_batch_once(files, f"{self.root}/applied", name)

@@ -1,8 +1,9 @@
 """A keyed table kept as a change log plus snapshots (merge on read).
 
-Writers add batches of rows under ``changes/batch=<name>``; a batch written
-again under the same name replaces itself, which makes replays harmless, and
-a batch stopped mid-write (no ``_SUCCESS`` marker) is never read.
+Writers add batches of rows under ``changes/batch=<name>``; a batch already
+written completely is skipped when written again, which makes replays
+harmless, and an attempt stopped mid-write (no ``_SUCCESS`` marker) is never
+read.
 Readers get, per key, the row with the greatest version over everything
 written so far - a combinable ``max`` over a struct led by the version
 columns, so a hot key never sits in one task whole.
@@ -19,6 +20,8 @@ outside the library.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,28 +31,61 @@ from pyspark.sql import types as T
 from lexiscore.operators.reviews import newest_per_key
 
 
-def complete_batches(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the ``batch=<name>`` folders under ``folder`` whose write completed (``_SUCCESS``).
+def _hadoop(spark: SparkSession):
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+
+
+def batch_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Per batch name under ``folder``, the path of one completed write attempt.
 
-    A driver-side listing of metadata; a batch stopped mid-write is skipped.
+    Batches are ``batch=<name>/attempt=<stamp>`` folders; an attempt counts
+    once its ``_SUCCESS`` marker exists, so a write stopped midway is never
+    read.  Attempts of one batch hold the same rows, so the first complete one
+    serves.  This is a driver-side listing of folder names only.
     """
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
+    Path, conf = _hadoop(spark)
     root = Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = root.getFileSystem(conf)
     if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(Path(f"{folder.rstrip('/')}/{name}/_SUCCESS")):
-            names.append(name.removeprefix("batch="))
-    return sorted(names)
+        return {}
+    found = {}
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch=")):
+            continue
+        attempts = sorted(a.getPath().getName() for a in fs.listStatus(batch.getPath()) if a.isDirectory())
+        base = f"{folder.rstrip('/')}/{name}"
+        complete = [a for a in attempts if fs.exists(Path(f"{base}/{a}/_SUCCESS"))]
+        if complete:
+            found[name.removeprefix("batch=")] = f"{base}/{complete[0]}"
+    return dict(sorted(found.items()))
+
+
+def complete_batches(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the batches under ``folder`` with a completed write."""
+    return list(batch_paths(spark, folder))
+
+
+def write_batch_once(df: DataFrame, folder: str, name: str) -> bool:
+    """Write ``df`` as batch ``name`` under ``folder`` unless that batch is already complete.
+
+    Replaying a batch (a restarted stream, a re-applied file) finds the
+    completed write and skips it; an earlier attempt that stopped midway is
+    left in place and a fresh attempt folder is written beside it, so nothing
+    is ever deleted.  Returns whether rows were written.
+    """
+    spark = df.sparkSession
+    if name in batch_paths(spark, folder):
+        return False
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{folder.rstrip('/')}/batch={name}/attempt={stamp}")
+    return True
 
 
 def read_complete_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Rows of every completed batch under ``folder`` (an empty table when there is none)."""
-    paths = [f"{folder.rstrip('/')}/batch={name}" for name in complete_batches(spark, folder)]
+    paths = list(batch_paths(spark, folder).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -75,6 +111,14 @@ class VersionedTable:
         fs, path = self._fs()
         return bool(fs.exists(path(f"{self.root}/{relative}")))
 
+    def _next_snapshot_number(self) -> int:
+        fs, path = self._fs()
+        folder = path(f"{self.root}/snapshots")
+        if not fs.exists(folder):
+            return 0
+        numbers = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
+        return max(numbers, default=-1) + 1
+
     def _snapshots(self) -> list[str]:
         fs, path = self._fs()
         folder = path(f"{self.root}/snapshots")
@@ -85,9 +129,9 @@ class VersionedTable:
 
     # -- writing -------------------------------------------------------------
 
-    def write_batch(self, rows: DataFrame, name: str) -> None:
-        """Add (or replace) the change batch ``name``."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/changes/batch={name}")
+    def write_batch(self, rows: DataFrame, name: str) -> bool:
+        """Add the change batch ``name`` unless it was already written completely."""
+        return write_batch_once(rows.select(*self.schema.fieldNames()), f"{self.root}/changes", name)
 
     def compact(self) -> None:
         """Write a snapshot of the current rows covering every complete batch written so far."""
@@ -95,12 +139,13 @@ class VersionedTable:
         snapshots = self._snapshots()
         if not batches:
             return
-        number = int(snapshots[-1]) + 1 if snapshots else 0
+        # A new number past every snapshot folder, finished or not: nothing is overwritten.
+        number = self._next_snapshot_number()
         target = f"{self.root}/snapshots/{number:012d}"
-        self._current_from(snapshots, batches).write.mode("overwrite").parquet(f"{target}/rows")
-        self.spark.createDataFrame([(b,) for b in batches], "batch string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/covered")
+        self._current_from(snapshots, batches).write.parquet(f"{target}/rows")
+        self.spark.createDataFrame([(b,) for b in batches], "batch string").coalesce(1).write.parquet(
+            f"{target}/covered"
+        )
 
     # -- reading -------------------------------------------------------------
 
@@ -116,7 +161,8 @@ class VersionedTable:
             latest = f"{self.root}/snapshots/{snapshots[-1]}"
             parts.append(self.spark.read.schema(self.schema).parquet(f"{latest}/rows").select(*columns))
             covered = {r.batch for r in self.spark.read.parquet(f"{latest}/covered").collect()}
-        fresh = [f"{self.root}/changes/batch={b}" for b in batches if b not in covered]
+        paths = batch_paths(self.spark, f"{self.root}/changes")
+        fresh = [paths[b] for b in batches if b not in covered]
         if fresh:
             parts.append(self.spark.read.schema(self.schema).parquet(*fresh).select(*columns))
         if not parts:

@@ -128,3 +128,22 @@ def test_compaction_keeps_the_current_table(spark, sf001):
     store.compact()
     assert spark_rows(store.current(), crawl.columns) == want
     assert not any("/changes/" in f for f in store.current().inputFiles())
+
+
+def test_batches_are_written_once_and_partial_attempts_ignored(spark):
+    from lexiscore.streaming.versioned import batch_paths, read_complete_batches, write_batch_once
+
+    root = tempfile.mkdtemp(prefix="lexiscore-batches-")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    # An attempt that stopped before committing: files but no _SUCCESS marker.
+    partial = os.path.join(root, "batch=3", "attempt=00000000000000000001-dead")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000.parquet"), "wb") as handle:
+        handle.write(b"not parquet")
+    assert batch_paths(spark, root) == {}
+    assert write_batch_once(df, root, "3") is True
+    assert write_batch_once(df, root, "3") is False
+    assert write_batch_once(df, root, "4") is True
+    assert sorted(batch_paths(spark, root)) == ["3", "4"]
+    rows = read_complete_batches(spark, root, df.schema).collect()
+    assert sorted((r.k, r.v) for r in rows) == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
