@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscore.functions.recode import binary_label
@@ -26,6 +26,27 @@ def prepare_reviews(crawl: DataFrame, rebalance: bool = True) -> DataFrame:
     return numbered.withColumn("label", binary_label(F.col("rating")))
 
 
+def row_key() -> Column:
+    """A key unique to each row of a file scan: its split and position.
+
+    Two scans of the same files in one session are split the same way, so the
+    key names the same landed record in both - whatever columns each reads.
+    """
+    return F.monotonically_increasing_id()
+
+
+def record_numbers(crawl: DataFrame) -> DataFrame:
+    """``(record, id)``: each landed record's row key and its number in file order.
+
+    Only the narrow key columns are range-partitioned, sorted and written;
+    the review text is never moved.  Join the result to per-record results
+    computed from the same scan (keyed by ``row_key()``) to label them with
+    ids.  ``crawl`` must be a plain scan of the landed files.
+    """
+    keys = crawl.select(row_key().alias("record"), "crawl_file", "line_no")
+    return with_dense_ids(keys, ["crawl_file", "line_no"], rebalance=False).select("record", "id")
+
+
 def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Per ``key``, the row with the greatest ``version`` tuple, all columns kept.
 

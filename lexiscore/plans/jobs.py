@@ -3,9 +3,10 @@
 Each public function takes a SparkSession and the folder holding the input
 tables (``review_crawl``, ``polarity_lexicon``, ``graded_lexicon``,
 ``emotion_lexicon``, ``stop_words`` as Parquet) and returns a DataFrame;
-nothing is collected.  Jobs whose output carries a record id number the
-records in file order first (``prepare_reviews``); jobs that only aggregate
-key records by a cheap per-row key instead and skip that pass.
+nothing is collected.  Records are keyed by their position in the scan;
+jobs that show per-record results label them with the record's number in
+file order by joining the narrow numbering table, and jobs that show the
+text or tokens with ids number the records themselves (``prepare_reviews``).
 """
 
 from __future__ import annotations
@@ -45,9 +46,9 @@ def vocabulary(tables: ReviewTables, profiles: Sequence[Profile], with_stop_word
 
 
 def keyed_records(tables: ReviewTables) -> DataFrame:
-    """Every landed record with a unique row key, for jobs that never show the key."""
+    """Every landed record with its row key (see ``reviews.row_key``)."""
     crawl = tables.crawl.select(
-        F.monotonically_increasing_id().alias("record"),
+        reviews.row_key().alias("record"),
         "review",
         "rating",
         binary_label(F.col("rating")).alias("label"),
@@ -60,22 +61,26 @@ def numbered_records(tables: ReviewTables, rebalance: bool = True) -> DataFrame:
     return reviews.prepare_reviews(tables.crawl, rebalance=rebalance)
 
 
-def record_stats(
-    tables: ReviewTables, profiles: Sequence[Profile], numbered: bool = False, keep_all_records: bool = False
-) -> DataFrame:
-    """Per-record token statistics (see ``scoring.token_stats``), keyed by id or row key."""
-    if numbered:
-        records, keys = numbered_records(tables), ["id", "rating", "label"]
-    else:
-        records, keys = keyed_records(tables), ["record", "rating", "label"]
+def record_stats(tables: ReviewTables, profiles: Sequence[Profile], keep_all_records: bool = False) -> DataFrame:
+    """Per-record token statistics (see ``scoring.token_stats``), keyed by row key."""
     vocab = vocabulary(tables, profiles)
-    return scoring.token_stats(records, keys, vocab, profiles, keep_all_records=keep_all_records)
+    return scoring.token_stats(
+        keyed_records(tables), ["record", "rating", "label"], vocab, profiles, keep_all_records=keep_all_records
+    )
+
+
+def with_record_ids(tables: ReviewTables, per_record: DataFrame) -> DataFrame:
+    """Replace the row key of per-record results by the record's number in file order.
+
+    Both sides hold about one row per record, so numbering never moves the
+    review text.
+    """
+    return per_record.join(reviews.record_numbers(tables.crawl), "record").drop("record")
 
 
 def scoring_job(tables: ReviewTables, profile: Profile) -> DataFrame:
     """The scored-review table of one profile, one row per numbered record with content tokens."""
-    stats = record_stats(tables, [profile], numbered=True)
-    rows = scoring.scored_rows(stats, profile, ["id", "rating", "label"])
+    rows = with_record_ids(tables, job_rows(tables, profile))
     columns = [c for c in SCORED_COLUMNS if not (profile.ordinal and c == "label")]
     return rows.select(*columns)
 
@@ -171,8 +176,9 @@ def rating_ordinal(spark: SparkSession, folder: str) -> DataFrame:
 
 def polarity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative polarity matches per numbered record."""
-    stats = record_stats(_load(spark, folder), [BING], numbered=True)
-    return scoring.polarity_counts(stats, BING)
+    tables = _load(spark, folder)
+    counts = scoring.polarity_counts(record_stats(tables, [BING]), BING, key="record")
+    return with_record_ids(tables, counts).select("id", "n_positive", "n_negative", "positive_share")
 
 
 def valued_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,8 +355,10 @@ def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Content tokens per numbered record, with and without digit-only tokens."""
-    stats = record_stats(_load(spark, folder), [], numbered=True, keep_all_records=True)
-    return profiling.word_counts(stats, ["id", "rating"])
+    tables = _load(spark, folder)
+    stats = record_stats(tables, [], keep_all_records=True)
+    counts = with_record_ids(tables, profiling.word_counts(stats, ["record", "rating"]))
+    return counts.select("id", "rating", "word_count", "word_count_no_digits")
 
 
 def _record_word_counts(tables: ReviewTables) -> DataFrame:
