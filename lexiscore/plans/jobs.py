@@ -61,6 +61,22 @@ def numbered_records(tables: ReviewTables, rebalance: bool = True) -> DataFrame:
     return reviews.prepare_reviews(tables.crawl, rebalance=rebalance)
 
 
+def numbered_summary_rows(tables: ReviewTables, numbers: DataFrame | None = None) -> DataFrame:
+    """``id, review, rating, label`` per landed record, with the review text reduced to ''/NULL.
+
+    Summaries of the prepared table only count missing reviews, so the text is
+    dropped before the numbering join: neither side carries more than a few
+    bytes per record.
+    """
+    narrow = tables.crawl.select(
+        reviews.row_key().alias("record"),
+        F.when(F.col("review").isNotNull(), F.lit("")).alias("review"),
+        "rating",
+        binary_label(F.col("rating")).alias("label"),
+    )
+    return with_record_ids(tables, narrow, numbers).select("id", "review", "rating", "label")
+
+
 def record_stats(tables: ReviewTables, profiles: Sequence[Profile], keep_all_records: bool = False) -> DataFrame:
     """Per-record token statistics (see ``scoring.token_stats``), keyed by row key."""
     vocab = vocabulary(tables, profiles)
@@ -69,13 +85,14 @@ def record_stats(tables: ReviewTables, profiles: Sequence[Profile], keep_all_rec
     )
 
 
-def with_record_ids(tables: ReviewTables, per_record: DataFrame) -> DataFrame:
+def with_record_ids(tables: ReviewTables, per_record: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
     """Replace the row key of per-record results by the record's number in file order.
 
     Both sides hold about one row per record, so numbering never moves the
-    review text.
+    review text.  ``numbers`` lets several results share one numbering.
     """
-    return per_record.join(reviews.record_numbers(tables.crawl), "record").drop("record")
+    numbers = reviews.record_numbers(tables.crawl) if numbers is None else numbers
+    return per_record.join(numbers, "record").drop("record")
 
 
 def scoring_job(tables: ReviewTables, profile: Profile) -> DataFrame:
@@ -201,7 +218,7 @@ def preview_valued_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The six numbered records with the smallest ids."""
-    prepared = numbered_records(_load(spark, folder), rebalance=False)
+    prepared = numbered_summary_rows(_load(spark, folder))
     return prepared.orderBy("id").limit(6).select("rating", "id", "label")
 
 
@@ -405,7 +422,7 @@ def count_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per column of the numbered review table: rows, NULLs, min, exact quartiles, mean, max."""
-    prepared = prepare_reviews(spark, folder)
+    prepared = numbered_summary_rows(_load(spark, folder))
     return _in_key_order(
         profiling.column_summary(prepared, ["id", "review", "rating", "label"]),
         "column",
@@ -414,7 +431,7 @@ def column_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The column summary with sketch-based quartiles, for very large tables."""
-    prepared = prepare_reviews(spark, folder)
+    prepared = numbered_summary_rows(_load(spark, folder))
     return _in_key_order(
         profiling.column_summary(prepared, ["id", "review", "rating", "label"], approximate=True),
         "column",

@@ -1,7 +1,7 @@
 """The polarity-list report, rendered as Markdown lines.
 
-The scored review table is computed once and written to the session's
-checkpoint folder; every report table (previews, column summary,
+The scored review table (one row per record, labelled with its number in
+file order) is computed once and written to the session's checkpoint folder; every report table (previews, column summary,
 distributions, review length, word-list counts, histograms, accuracy) is a
 small aggregate derived from it or from the prepared reviews.  The result is
 a DataFrame of ``(section, line, text)``; ``write_report`` saves it as one
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lexiscore.functions.profiles import BING
 from lexiscore.operators import evaluation, profiling, reviews, scoring
 from lexiscore.operators.histogram import histogram
-from lexiscore.plans.jobs import vocabulary
+from lexiscore.plans.jobs import numbered_summary_rows, record_stats, with_record_ids
 from lexiscore.session import scratch_path
 from lexiscore.sources.tables import ReviewTables
 
@@ -57,19 +57,19 @@ def _section(index: int, title: str, table: DataFrame, columns: Sequence[str], o
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Markdown report of the polarity-list analysis: ``section, line, text``."""
     tables = ReviewTables.from_folder(spark, folder)
-    prepared = reviews.prepare_reviews(tables.crawl)
-    stats = scoring.token_stats(
-        prepared, ["id", "rating", "label"], vocabulary(tables, [BING]), [BING], keep_all_records=True
-    )
+    numbers = reviews.record_numbers(tables.crawl)
+    prepared = numbered_summary_rows(tables, numbers)
+    stats = record_stats(tables, [BING], keep_all_records=True)
     # Persist one row per record once; every section below is a small aggregate of it.
     path = scratch_path(spark, "report-scores")
     cols = scoring.profile_result(BING)
-    stats.select(
-        "id", "rating", "label",
+    per_record = stats.select(
+        "record", "rating", "label",
         F.nullif(F.col("word_count"), F.lit(0)).alias("word_count"),
         F.nullif(F.col("word_count_no_digits"), F.lit(0)).alias("word_count_no_digits"),
         *[cols[c].alias(c) for c in ("score", "prediction", "residual")],
-    ).write.parquet(path)
+    )
+    with_record_ids(tables, per_record, numbers).write.parquet(path)
     records = spark.read.parquet(path)
     scored = records.where(F.col("score").isNotNull())
 

@@ -89,11 +89,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def target_partitions(df: DataFrame) -> int:
     """Partitions for an explicit repartition of ``df``: enough to keep each near the advisory size.
 
-    Uses Catalyst's size estimate of the plan (file sizes for scans) divided
-    by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, and never fewer
-    than ``spark.sql.shuffle.partitions``.  Plans without statistics (local
-    data, RDDs) report ``spark.sql.defaultSizeInBytes``; for those the shuffle
-    setting is used as is.
+    The size is Catalyst's estimate for the plan, capped by the summed sizes
+    of the plan's leaf relations (file sizes for scans), because without
+    cost-based statistics a join is estimated as the product of its inputs.
+    It is divided by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, and
+    the result is never below ``spark.sql.shuffle.partitions``.  Plans with a
+    leaf of unknown size (local data, RDDs) use the shuffle setting as is.
     """
     spark = df.sparkSession
     try:
@@ -103,12 +104,16 @@ def target_partitions(df: DataFrame) -> int:
     target = _parse_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
     unknown = _parse_bytes(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
     try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        plan = df._jdf.queryExecution().optimizedPlan()
+        estimate = int(str(plan.stats().sizeInBytes()))
+        leaves = plan.collectLeaves()
+        leaf_sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     except Exception:
         return floor
-    if estimate >= unknown:
+    if not leaf_sizes or max(leaf_sizes) >= unknown:
         return floor
-    return max(floor, min(estimate // max(target, 1) + 1, MAX_PARTITIONS))
+    size = min(estimate, sum(leaf_sizes))
+    return max(floor, min(size // max(target, 1) + 1, MAX_PARTITIONS))
 
 
 def _parse_bytes(text: str) -> int:
