@@ -490,44 +490,60 @@ def crawl_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.crawl_file_audit(_load(spark, folder).crawl)
 
 
-def score_current(tables: ReviewTables, current: DataFrame) -> DataFrame:
-    """Score current review versions under all four profiles, one row per review_id."""
-    records = current.select("review_id", "hotel_id", "review", "rating", binary_label(F.col("rating")).alias("label"))
-    keys = ["review_id", "hotel_id", "rating", "label"]
-    vocab = vocabulary(tables, ALL_PROFILES)
-    stats = scoring.token_stats(records, keys, vocab, ALL_PROFILES, keep_all_records=True)
-    out = [*keys, F.nullif(F.col("word_count"), F.lit(0)).alias("word_count")]
-    for p in ALL_PROFILES:
+def current_records(tables: ReviewTables) -> DataFrame:
+    """Per review_id, the row key and columns of its current version, from narrow columns only.
+
+    The newest version by (crawled_at, crawl_file, line_no) wins; copies of it
+    are identical, so the greatest row key breaks the tie.  The text is not
+    read here.
+    """
+    narrow = tables.crawl.select(
+        reviews.row_key().alias("record"), "review_id", "hotel_id", "rating", *reviews.VERSION_ORDER
+    )
+    newest = reviews.newest_per_key(narrow, "review_id", (*reviews.VERSION_ORDER, "record"))
+    return newest.select("record", "review_id", "hotel_id", "rating", binary_label(F.col("rating")).alias("label"))
+
+
+def score_current(tables: ReviewTables, profiles: Sequence[Profile] = ALL_PROFILES) -> DataFrame:
+    """Scores of every review's current version under ``profiles``, one row per review_id.
+
+    Records are scored straight from the scan and the current versions are
+    chosen from narrow columns; the two one-row-per-record tables are joined
+    on the row key, so no review text is shuffled.  Superseded versions are
+    tokenized too, which costs a few percent of extra work instead of a
+    shuffle of the whole text.
+    """
+    stats = scoring.token_stats(
+        keyed_records(tables), ["record"], vocabulary(tables, profiles), profiles, keep_all_records=True
+    )
+    out = [F.nullif(F.col("word_count"), F.lit(0)).alias("word_count")]
+    for p in profiles:
         cols = scoring.profile_result(p)
         out += [cols["score"].alias(f"score_{p.name}"), cols["prediction"].alias(f"prediction_{p.name}")]
-    return stats.select(*out)
+    scored = stats.select("record", *out)
+    return current_records(tables).join(scored, "record").drop("record")
 
 
 def score_current_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Current review versions scored under all four jobs, one row per review."""
-    tables = _load(spark, folder)
-    return score_current(tables, reviews.latest_versions(tables.crawl)).select(*CURRENT_SCORE_COLUMNS)
+    return score_current(_load(spark, folder)).select(*CURRENT_SCORE_COLUMNS)
 
 
 def hotel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Per hotel: current reviews, scored ones, mean stars, mean polarity score, positive share, agreement."""
-    tables = _load(spark, folder)
-    current = reviews.latest_versions(tables.crawl)
-    records = current.select("review_id", "hotel_id", "review", "rating", binary_label(F.col("rating")).alias("label"))
-    keys = ["review_id", "hotel_id", "rating", "label"]
-    stats = scoring.token_stats(records, keys, vocabulary(tables, [BING]), [BING], keep_all_records=True)
-    cols = scoring.profile_result(BING)
-    scored = stats.select("hotel_id", "rating", "label", cols["score"].alias("score"), cols["prediction"].alias("prediction"))
-    is_scored = F.col("score").isNotNull()
+    scored = score_current(_load(spark, folder), [BING])
+    is_scored = F.col("score_bing").isNotNull()
+    n_scored = F.count_if(is_scored).cast("double")
     return scored.groupBy("hotel_id").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count_if(is_scored).alias("n_scored"),
         F.avg("rating").alias("mean_rating"),
-        F.avg("score").alias("mean_score"),
-        F.try_divide(F.count_if(is_scored & (F.col("prediction") == 1)).cast("double"), F.count_if(is_scored).cast("double")).alias("positive_share"),
+        F.avg("score_bing").alias("mean_score"),
+        F.try_divide(F.count_if(is_scored & (F.col("prediction_bing") == 1)).cast("double"), n_scored).alias(
+            "positive_share"
+        ),
         F.try_divide(
-            F.count_if(is_scored & (F.col("prediction") == F.col("label"))).cast("double"),
-            F.count_if(is_scored).cast("double"),
+            F.count_if(is_scored & (F.col("prediction_bing") == F.col("label"))).cast("double"), n_scored
         ).alias("accuracy"),
     )
 
