@@ -12,6 +12,8 @@ Sub-packages:
 * ``operators`` - table operators (tokenizing, scoring, evaluation, profiling, ...).
 * ``plans``     - end-to-end jobs wired from the operators, one per analysis.
 * ``streaming`` - Structured Streaming jobs and the file-by-file upsert store.
+
+Every job can also be run from the command line: ``python -m lexiscore --list``.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
