@@ -12,9 +12,10 @@ batches whose write completed; nothing is ever deleted.
 * ``start_row_scoring``      appends one scored row per landed record.
 * ``start_daily_accuracy``   writes per-batch, per-day partial counts; the
   daily table sums them, so late records update their own day however late.
-* ``start_current_scoring``  writes the newest version per review seen in each
-  batch; the current table keeps, per review, the newest version over all
-  batches (merge on read), so an old version arriving late never wins.
+* ``start_current_scoring``  scores every record of a batch, keeps the newest
+  scored version per review and writes it; the current table keeps, per
+  review, the newest version over all batches (merge on read), so an old
+  version arriving late never wins.  Only scored rows (no text) are regrouped.
 """
 
 from __future__ import annotations
@@ -60,14 +61,20 @@ def score_landed_rows(batch: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return scoring.scored_rows(stats, BING, keys).select(*ROW_COLUMNS, "rating", "residual")
 
 
-def score_versions(current: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Score review versions under all four profiles, keeping the version key."""
-    records = current.select(
-        "review_id", "hotel_id", "review", "rating", *VERSION, binary_label(F.col("rating")).alias("label")
+def score_versions(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Score landed records under all four profiles, keeping review id and version key.
+
+    Each row is scored on its own (copies stay separate, keyed by their row
+    key); the result has no text, so choosing newest versions from it later
+    moves only narrow rows.
+    """
+    keyed = records.select(
+        reviews.row_key().alias("record"),
+        "review_id", "hotel_id", "review", "rating", *VERSION, binary_label(F.col("rating")).alias("label"),
     )
-    keys = ["review_id", "hotel_id", "rating", "label", *VERSION]
-    stats = scoring.token_stats(records, keys, vocabulary, ALL_PROFILES, keep_all_records=True)
-    out = [*keys, F.nullif(F.col("word_count"), F.lit(0)).alias("word_count")]
+    keys = ["record", "review_id", "hotel_id", "rating", "label", *VERSION]
+    stats = scoring.token_stats(keyed, keys, vocabulary, ALL_PROFILES, keep_all_records=True)
+    out = [*keys[1:], F.nullif(F.col("word_count"), F.lit(0)).alias("word_count")]
     for p in ALL_PROFILES:
         cols = scoring.profile_result(p)
         out += [cols["score"].alias(f"score_{p.name}"), cols["prediction"].alias(f"prediction_{p.name}")]
@@ -165,7 +172,8 @@ def start_current_scoring(
     table = current_scores_table(stream.sparkSession, sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(score_versions(reviews.latest_versions(batch), vocabulary), str(batch_id))
+        newest = reviews.newest_per_key(score_versions(batch, vocabulary), "review_id", VERSION)
+        table.write_batch(newest, str(batch_id))
 
     return _start(stream, write, checkpoint, available_now)
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from lexiscore.plans import equivalent_sql as q
-from lexiscore.plans import jobs
+from lexiscore.plans import jobs, streams
 from tests.conftest import data_root
 from tests.frames import duckdb_frame, rows_of, spark_rows
 
@@ -59,6 +59,10 @@ CASES = {
     "hotel_sentiment_trend": (jobs.hotel_sentiment_trend, q.HOTEL_SENTIMENT_TREND_SQL),
     "rating_drift": (jobs.rating_drift, q.RATING_DRIFT_SQL),
     "word_contributions": (jobs.word_contributions, q.WORD_CONTRIBUTIONS_SQL),
+    "stream_score_rows": (streams.stream_score_rows, q.STREAM_SCORE_ROWS_SQL),
+    "daily_accuracy_stream": (streams.daily_accuracy_stream, q.DAILY_ACCURACY_SQL),
+    "incremental_scoring": (streams.incremental_scoring, q.SCORE_CURRENT_REVIEWS_SQL),
+    "upsert_current_reviews": (streams.upsert_current_reviews, q.LATEST_REVIEWS_SQL),
 }
 
 
