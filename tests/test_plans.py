@@ -34,3 +34,12 @@ def test_crawl_scan_reads_only_needed_columns(spark, sf001):
 def test_latest_versions_combines_before_shuffle(spark, sf001):
     plan = _plan(jobs.latest_reviews(spark, sf001))
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.sentiment_bing, jobs.rating_ordinal, jobs.score_current_reviews])
+def test_text_is_not_moved_to_number_or_pick_versions(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    text_scans = [s for s in schemas if "review:string" in s]
+    assert text_scans and all("crawl_file" not in s for s in text_scans)
+    assert "rangepartitioning" not in plan.lower()
