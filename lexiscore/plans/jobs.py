@@ -41,6 +41,7 @@ STAR_RATINGS = (0, 1, 2, 3, 4, 5)
 
 
 def vocabulary(tables: ReviewTables, profiles: Sequence[Profile], with_stop_words: bool = True) -> DataFrame:
+    """The broadcastable per-word lookup (stop flag and per-profile values) for ``profiles``."""
     lexicons = {p.lexicon: tables.lexicon(p.lexicon) for p in profiles}
     return scoring_vocabulary(lexicons, profiles, tables.stop_words if with_stop_words else None)
 
