@@ -43,3 +43,19 @@ def test_text_is_not_moved_to_number_or_pick_versions(spark, sf001, job):
     text_scans = [s for s in schemas if "review:string" in s]
     assert text_scans and all("crawl_file" not in s for s in text_scans)
     assert "rangepartitioning" not in plan.lower()
+
+
+def test_results_ignore_shuffle_partition_count(spark, sf001):
+    from tests.frames import spark_rows
+
+    cols = ["profile", "scored", "hits", "misses", "accuracy", "mean_abs_error"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(spark_rows(jobs.profile_comparison(spark, sf001), cols))
+            results.append(spark_rows(jobs.sentiment_nrc(spark, sf001), ["id", "score", "prediction"]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[2] and results[1] == results[3]
