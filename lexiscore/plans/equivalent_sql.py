@@ -452,3 +452,11 @@ SELECT p.word, any_value(lex.positive_rows) AS positive_rows, any_value(lex.nega
        count(*) FILTER (WHERE label = 1) AS n_positive_label_records,
        count(*) FILTER (WHERE label = 0) AS n_negative_label_records
 FROM per_record p JOIN lex USING (word) GROUP BY p.word"""
+
+LEXICON_GAP_WORDS_SQL = f"""WITH {NUMBERED_RECORDS_CTE}, {TOKENS_CTE}, {CONTENT_CTE}, {NO_DIGIT_CONTENT_CTE}
+SELECT word, count(*) AS n_occurrences, count(DISTINCT id) AS n_reviews
+FROM content_no_digits
+WHERE label = 0
+  AND word NOT IN (SELECT word FROM polarity_lexicon UNION SELECT word FROM graded_lexicon
+                   UNION SELECT word FROM emotion_lexicon)
+GROUP BY word"""

@@ -644,3 +644,26 @@ def word_contributions(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("n_positive_label_records"),
         F.count_if(F.col("label") == 0).alias("n_negative_label_records"),
     )
+
+
+def lexicon_gap_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Content words of negative-label records that no word list covers, with occurrences and records.
+
+    Candidates for growing the word lists: tokens that are neither stop words
+    nor digit-only and match none of the three lists.  Counted with a
+    two-level aggregate (word, record) then word, both combinable, so a very
+    common word is spread over tasks.
+    """
+    tables = _load(spark, folder)
+    vocab = vocabulary(tables, ALL_PROFILES)
+    negative = keyed_records(tables).where(F.col("label") == 0)
+    words = negative.select("record", F.explode(word_tokens(F.col("review"))).alias("word"))
+    uncovered = (
+        words.join(vocab, "word", "left")
+        .where(F.col("is_stop").isNull() & ~is_digits(F.col("word")))
+        .where(F.coalesce(*[F.col(f"{p.name}_rows") for p in ALL_PROFILES]).isNull())
+    )
+    per_record = uncovered.groupBy("word", "record").agg(F.count(F.lit(1)).alias("n"))
+    return per_record.groupBy("word").agg(
+        F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_reviews")
+    )

@@ -59,6 +59,7 @@ CASES = {
     "hotel_sentiment_trend": (jobs.hotel_sentiment_trend, q.HOTEL_SENTIMENT_TREND_SQL),
     "rating_drift": (jobs.rating_drift, q.RATING_DRIFT_SQL),
     "word_contributions": (jobs.word_contributions, q.WORD_CONTRIBUTIONS_SQL),
+    "lexicon_gap_words": (jobs.lexicon_gap_words, q.LEXICON_GAP_WORDS_SQL),
     "stream_score_rows": (streams.stream_score_rows, q.STREAM_SCORE_ROWS_SQL),
     "daily_accuracy_stream": (streams.daily_accuracy_stream, q.DAILY_ACCURACY_SQL),
     "incremental_scoring": (streams.incremental_scoring, q.SCORE_CURRENT_REVIEWS_SQL),
