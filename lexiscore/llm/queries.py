@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.llm import bagminhash, divergence, mixture, quality_model, tiling
+from lexiscore.llm import bagminhash, boilerplate, context_mixing, divergence, licenses, mixture, quality_model, tiling, url_templates, warc
+from lexiscore.session import scratch_path
 
 # A document with at least this score passes as good quality.
 QUALITY_CUTOFF = 0.3
@@ -18,6 +19,9 @@ MIXTURE_WEIGHTS = (
     {},
 )
 
+# Sites blocked or allowed: a host with its subdomains, and the start of the path.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -65,3 +69,29 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the weighted mixture and how many epochs each is read."""
     mixed = mixture.mix_sources(table(spark, folder, "documents"), mixture_levels(), MIXTURE_WEIGHTS)
     return mixed.select("doc_id", "lang", "source", "n_chars", "epochs")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice found in a document, with the share matched and its place in the text."""
+    scanned = licenses.with_licenses(table(spark, folder, "documents"))
+    return scanned.select("doc_id", F.explode("licenses").alias("match")).select("doc_id", "match.*")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return boilerplate.main_text(table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be crawled, by the site rules and what the path templates learn from them."""
+    return url_templates.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a unigram model and under the context-mixing model."""
+    return context_mixing.score_texts(table(spark, folder, "documents"), _held_out(7, 2))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The ordered capture index of all pages after writing them to WARC archives and reading those back."""
+    return warc.capture_history(table(spark, folder, "pages"), scratch_path(spark, "archives"))
