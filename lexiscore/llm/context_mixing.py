@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,52 +56,75 @@ def byte_sequences(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return code[inner], lengths
 
 
-def slots_of(codes: np.ndarray, bit: int) -> np.ndarray:
-    """Table slot per context length and sequence for the decision on ``bit`` (0 is the highest)."""
-    codes = codes.astype(np.uint64)
-    seen = (np.uint64(1) << np.uint64(bit)) | ((codes & np.uint64(255)) >> np.uint64(8 - bit))
-    out = np.empty((CONTEXTS, len(codes)), np.int64)
-    for k in range(CONTEXTS):
-        context = (codes >> np.uint64(8)) & np.uint64((1 << 8 * (k + 1)) - 1)
-        out[k] = mix(context | seen << np.uint64(48) | np.uint64((k + 1) << 57)) >> np.uint64(64 - SLOT_BITS)
-    return out
+def context_hashes(codes: np.ndarray) -> np.ndarray:
+    """A hash per context length and sequence; its highest bits name the block of the table."""
+    codes = codes.astype(np.uint64) >> np.uint64(8)
+    return np.stack([mix(codes & np.uint64((1 << 8 * k) - 1) | np.uint64(k << 57)) for k in range(1, CONTEXTS + 1)])
+
+
+def slots_of(contexts: np.ndarray, codes: np.ndarray, bit: int) -> np.ndarray:
+    """Table slot per context and sequence for the decision on ``bit`` (0 is the highest), given the bits before."""
+    seen = ((codes & 255) | 256) >> (8 - bit)
+    place = (contexts + seen.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - _BLOCK_BITS)
+    block = contexts >> np.uint64(64 - SLOT_BITS + _BLOCK_BITS)
+    return (block << np.uint64(_BLOCK_BITS) | place).astype(np.int64)
 
 
 def bit_of(codes: np.ndarray, bit: int) -> np.ndarray:
     return (codes >> (7 - bit)) & 1
 
 
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """Log odds of a set bit from the counts of clear and set ones; 0 where nothing was counted."""
+    clear, set_ = counts[..., 0], counts[..., 1]
+    return np.where(clear + set_ > 0, np.log((set_ + np.float32(0.02)) / (clear + np.float32(0.02))), np.float32(0))
+
+
 @dataclass
 class ContextMixer:
-    """Counts of clear and set bits per slot, mixing weights per gate, and refined rates per gate and cell."""
+    """The shared table of clear and set bits per slot, mixing weights per gate, and refined rates per gate and cell."""
 
-    counts: np.ndarray = field(default_factory=lambda: np.zeros((1 << SLOT_BITS, 2), np.float16))
+    table: Broadcast
     weights: np.ndarray = field(default_factory=lambda: np.full((8 * (CONTEXTS + 1), CONTEXTS), 0.3))
     refined: np.ndarray | None = None
 
-    def inputs(self, codes: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def counts(self) -> np.ndarray:
+        return self.table.value.astype(np.float32)
+
+    @cached_property
+    def odds(self) -> np.ndarray:
+        return log_odds(self.counts)
+
+    def inputs(self, contexts: np.ndarray, codes: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of every predictor, and the gate; ``leave_out`` takes one occurrence of each sequence back."""
-        counts = self.counts[slots_of(codes, bit)].astype(np.float32)
+        slots = slots_of(contexts, codes, bit)
         if leave_out:
+            counts = self.counts[slots]
             counts[:, np.arange(len(codes)), bit_of(codes, bit)] -= 1
-            np.maximum(counts, 0, out=counts)
-        odds = np.log((counts[..., 1] + 0.02) / (counts[..., 0] + 0.02))
-        known = counts.sum(axis=2) > 0
-        longest = np.where(known, np.arange(1, CONTEXTS + 1)[:, None], 0).max(axis=0)
-        return odds.T, longest * 8 + bit
+            odds = log_odds(np.maximum(counts, 0, out=counts))
+        else:
+            odds = self.odds[slots]
+        longest = np.zeros(len(codes), np.int64)
+        for length, known in enumerate(odds, 1):
+            longest[known != 0] = length
+        return odds, longest * 8 + bit
 
     def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip((odds * self.weights[gate]).sum(axis=1), -12, 12)
+        margin = np.zeros(len(gate), np.float32)
+        for weights, known in zip(self.weights.T.astype(np.float32), odds):
+            margin += weights[gate] * known
+        return np.clip(margin, -12, 12, out=margin)
 
-    def learn(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.02, batch: int = 2048) -> None:
+    def learn(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.03, batch: int = 2048) -> None:
         """One online pass: weights follow the error of each batch of sequences, seen ``times`` often."""
         for start in range(0, len(codes), batch):
             part, seen = codes[start : start + batch], np.sqrt(times[start : start + batch])
+            contexts = context_hashes(part)
             for bit in range(8):
-                odds, gate = self.inputs(part, bit, leave_out=True)
+                odds, gate = self.inputs(contexts, part, bit, leave_out=True)
                 error = (bit_of(part, bit) - 1 / (1 + np.exp(-self.mixed(odds, gate)))) * seen
-                step = np.zeros_like(self.weights)
-                np.add.at(step, gate, error[:, None] * odds)
+                step = np.stack([np.bincount(gate, error * known, len(self.weights)) for known in odds], axis=1)
                 total = np.bincount(gate, seen, len(step))[:, None]
                 self.weights += rate * step / np.maximum(total, 1)
 
@@ -108,17 +133,17 @@ class ContextMixer:
 
     def rates(self, codes: np.ndarray, times: np.ndarray) -> np.ndarray:
         """Per gate and cell of the mix: weight of clear and of set bits."""
-        out = np.zeros((len(self.weights) * _CELLS, 2))
+        out, contexts = np.zeros(len(self.weights) * _CELLS * 2), context_hashes(codes)
         for bit in range(8):
-            odds, gate = self.inputs(codes, bit, leave_out=True)
-            np.add.at(out, (self.cells(self.mixed(odds, gate), gate), bit_of(codes, bit)), times)
+            odds, gate = self.inputs(contexts, codes, bit, leave_out=True)
+            out += np.bincount(self.cells(self.mixed(odds, gate), gate) * 2 + bit_of(codes, bit), times, len(out))
         return out
 
     def bits(self, codes: np.ndarray) -> np.ndarray:
         """Cost in bits of every sequence's last byte."""
-        total = np.zeros(len(codes))
+        total, contexts = np.zeros(len(codes)), context_hashes(codes)
         for bit in range(8):
-            odds, gate = self.inputs(codes, bit, leave_out=False)
+            odds, gate = self.inputs(contexts, codes, bit, leave_out=False)
             margin = self.mixed(odds, gate)
             chance = 1 / (1 + np.exp(-margin))
             if self.refined is not None:
@@ -198,32 +223,42 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
     """
     context = sequences.sparkSession.sparkContext
 
-    def updates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes, times = batch["sequence"].to_numpy(), batch["times"].to_numpy()
-            for bit in range(8):
-                slots = slots_of(codes, bit) * 2 + bit_of(codes, bit)
-                inverse, distinct = pd.factorize(slots.ravel())
-                sums = np.bincount(inverse, np.tile(times, CONTEXTS), len(distinct))
-                yield pd.DataFrame({"block": distinct >> (_BLOCK_BITS + 1), "place": distinct & ((2 << _BLOCK_BITS) - 1), "times": sums})
+            for length, contexts in enumerate(context_hashes(codes), 1):
+                inverse, distinct = pd.factorize(codes & ((1 << 8 * (length + 1)) - 1))
+                first = np.zeros(len(distinct), np.int64)
+                first[inverse] = (contexts >> np.uint64(64 - SLOT_BITS + _BLOCK_BITS)).astype(np.int64)
+                yield pd.DataFrame({"block": first, "length": length, "sequence": distinct, "times": np.bincount(inverse, times)})
 
     def fill(block: pd.DataFrame) -> pd.DataFrame:
-        counts = np.bincount(block["place"], block["times"], 2 << _BLOCK_BITS).reshape(-1, 2)
+        codes, length = block["sequence"].to_numpy(), block["length"].to_numpy()
+        contexts = context_hashes(codes)[length - 1, np.arange(len(codes))]
+        counts = np.zeros(2 << _BLOCK_BITS)
+        for bit in range(8):
+            place = slots_of(contexts, codes, bit) & ((1 << _BLOCK_BITS) - 1)
+            counts += np.bincount(place * 2 + bit_of(codes, bit), block["times"], len(counts))
+        counts = counts.reshape(-1, 2)
         counts *= np.minimum(1, 60_000 / np.maximum(counts.max(axis=1, keepdims=True), 1))  # the range of half precision
         return pd.DataFrame({"block": block["block"].iloc[:1], "counts": [counts.astype(np.float16).tobytes()]})
 
-    blocks = sequences.mapInPandas(updates, "block int, place int, times double").groupBy("block").applyInPandas(fill, "block int, counts binary")
-    model = ContextMixer()
-    for block, counts in blocks.toLocalIterator():
-        model.counts[block << _BLOCK_BITS : (block + 1) << _BLOCK_BITS] = np.frombuffer(counts, np.float16).reshape(-1, 2)
+    # Sequences that share a context meet in its block, so a row per context length is all that moves.
+    shorter = sequences.mapInPandas(shorten, "block int, length int, sequence long, times double")
+    table = np.zeros((1 << SLOT_BITS, 2), np.float16)
+    for block, counts in shorter.groupBy("block").applyInPandas(fill, "block int, counts binary").collect():
+        table[block << _BLOCK_BITS : (block + 1) << _BLOCK_BITS] = np.frombuffer(counts, np.float16).reshape(-1, 2)
+    shared = context.broadcast(table)
+    model = ContextMixer(shared)
 
-    def averaged(result, shared) -> np.ndarray | None:
+    def averaged(result) -> np.ndarray | None:
         """Mean over the partitions of what ``result`` makes of each, by the number of its sequences."""
+        weights = model.weights
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total, size = 0, 0
             for batch in batches:
-                mixer = ContextMixer(shared.value.counts, shared.value.weights.copy())
+                mixer = ContextMixer(shared, weights.copy())
                 total = total + len(batch) * result(mixer, batch["sequence"].to_numpy(), batch["times"].to_numpy())
                 size += len(batch)
             if size:
@@ -234,14 +269,13 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
 
     def learned(mixer: ContextMixer, codes: np.ndarray, times: np.ndarray) -> np.ndarray:
         order = np.random.default_rng(len(codes)).permutation(len(codes))
-        for _ in range(3):
-            mixer.learn(codes[order], times[order])
+        mixer.learn(codes[order], times[order])
         return mixer.weights
 
-    weights = averaged(learned, context.broadcast(model))
+    weights = averaged(learned)
     if weights is not None:
         model.weights = weights.reshape(model.weights.shape)
-        rates = averaged(lambda mixer, codes, times: mixer.rates(codes, times) / len(codes), context.broadcast(model))
+        rates = averaged(lambda mixer, codes, times: mixer.rates(codes, times) / len(codes))
         model.refined = rates.reshape(-1, 2) * sequences.count()
     return model
 
@@ -259,7 +293,7 @@ def score_texts(documents: DataFrame, held_out, id_col: str = "doc_id", text_col
     parts = materialize(rows.select("text", "text_key", "held_out").mapInPandas(_corpus_parts, _PARTS), "corpus-parts")
     base, learned = _base_scores(parts.where("word IS NOT NULL"), parts.where("word IS NULL AND sequence IS NULL"))
     sequences = parts.where("sequence IS NOT NULL").groupBy("sequence").agg(F.sum("times").alias("times"))
-    shared = documents.sparkSession.sparkContext.broadcast(fit_context_mixer(materialize(sequences, "byte-sequences")))
+    model = fit_context_mixer(materialize(sequences, "byte-sequences"))
 
     @F.pandas_udf("bits double, bytes long")
     def cost(texts: pd.Series) -> pd.DataFrame:
@@ -270,7 +304,7 @@ def score_texts(documents: DataFrame, held_out, id_col: str = "doc_id", text_col
             if size > _CHUNK_BYTES or place == len(texts):
                 codes, lengths = byte_sequences(chunk)
                 inverse, distinct = pd.factorize(codes)
-                each = shared.value.bits(distinct)[inverse]
+                each = model.bits(distinct)[inverse]
                 bits.append(np.add.reduceat(each, np.cumsum(lengths) - lengths))
                 sizes.append(lengths)
                 chunk, size = [], 0
