@@ -7,8 +7,8 @@ seen before and the bit's place, mixes their log odds; a last table refines the
 mix towards the rates observed.  Weights learn online over the training corpus,
 each prediction made as if its own occurrence had not been counted.
 
-A prediction depends on the preceding bytes within the longest context only, so
-tables, weights and scores are computed once per distinct byte sequence.
+A prediction depends on the bytes of the word so far and a few before it, up to
+the longest context, so tables, weights and scores are computed once per distinct byte sequence.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +27,13 @@ from lexiscore.llm.words import mix
 from lexiscore.session import materialize
 
 CONTEXTS = 6  # predictors see the last 1, 2, ... CONTEXTS bytes
+ACROSS_WORDS = 4
 SLOT_BITS = 23
 _BLOCK_BITS = 13
 _END = b"\n"
 _CELLS = 33
 _CHUNK_BYTES = 8_000_000
+_HELD_SEQUENCES = 4_000_000
 
 
 def normalized(text: str | None) -> list[bytes]:
@@ -49,6 +51,11 @@ def byte_sequences(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     code = np.zeros(max(len(data) - CONTEXTS, 0), np.int64)
     for i in range(CONTEXTS + 1):
         code = (code << 8) | data[i : i + len(code)]
+    # Of earlier words, no more than the last ACROSS_WORDS bytes of the context count.
+    place = np.arange(len(data))
+    word_start = np.maximum.accumulate(np.where(data <= 32, place, 0))[CONTEXTS - 1 : -1]
+    known = np.clip(place[CONTEXTS:] - word_start, ACROSS_WORDS, CONTEXTS)
+    code &= (1 << 8 * (known + 1)) - 1
     lengths = np.array([len(text) - CONTEXTS for text in joined], np.int64)
     inner = np.ones(len(code), bool)  # without sequences that would end in the next text's padding
     for start in np.cumsum(lengths[:-1] + CONTEXTS):
@@ -107,6 +114,8 @@ class ContextMixer:
             odds = self.odds[slots]
         longest = np.zeros(len(codes), np.int64)
         for length, known in enumerate(odds, 1):
+            if length > ACROSS_WORDS:  # zero where the word began later
+                known[(codes >> 8 * length) & 255 == 0] = 0
             longest[known != 0] = length
         return odds, longest * 8 + bit
 
@@ -116,7 +125,7 @@ class ContextMixer:
             margin += weights[gate] * known
         return np.clip(margin, -12, 12, out=margin)
 
-    def learn(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.03, batch: int = 2048) -> None:
+    def learn(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.1, batch: int = 1024) -> None:
         """One online pass: weights follow the error of each batch of sequences, seen ``times`` often."""
         for start in range(0, len(codes), batch):
             part, seen = codes[start : start + batch], np.sqrt(times[start : start + batch])
@@ -153,45 +162,47 @@ class ContextMixer:
         return total
 
 
-def _corpus_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Word postings, text keys and byte sequences of chunks of texts; see ``_PARTS``."""
-    from pyspark import TaskContext
-
-    number = TaskContext.get().partitionId() << 32
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[list[bytes]], pd.DataFrame]]:
+    """Normalised texts in chunks of about ``_CHUNK_BYTES``, with the rows they come from."""
     for batch in batches:
-        texts, keys, learn, size = [], [], [], 0
-        for text, key, held_out in zip(batch["text"], batch["text_key"], batch["held_out"]):
-            texts.append(normalized(text))
-            keys.append(key)
-            learn.append(not held_out)
-            size += len(text or "")
-            if size > _CHUNK_BYTES or len(texts) == 65_535:
-                yield from _chunk_parts(number, texts, keys, np.array(learn))
-                texts, keys, learn, size, number = [], [], [], 0, number + 1
-        if texts:
-            yield from _chunk_parts(number, texts, keys, np.array(learn))
-            number += 1
-
-
-_PARTS = "chunk long, word binary, sequence long, times long, data binary"
-
-
-def _chunk_parts(number: int, texts: list, keys: list, learn: np.ndarray) -> Iterator[pd.DataFrame]:
-    ids: dict[bytes, int] = {}
-    # The end of a text counts as the empty word.
-    words = np.fromiter((ids.setdefault(w, len(ids)) for text in texts for w in (*text, b"")), np.int64)
-    owner = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
-    pairs, times = np.unique(words << 16 | owner, return_counts=True)
-    word, owner = pairs >> 16, pairs & 0xFFFF
-    starts = np.searchsorted(word, np.arange(len(ids) + 1))
-    postings = np.stack([owner, times], axis=1).astype(np.uint32).tobytes()
-    known = np.bincount(word, times * learn[owner], len(ids)).astype(np.int64)
-    data = [postings[8 * a : 8 * b] for a, b in zip(starts[:-1], starts[1:])]
-    yield pd.DataFrame({"chunk": number, "word": list(ids), "sequence": None, "times": known, "data": data})
-    yield pd.DataFrame({"chunk": number, "word": None, "sequence": None, "times": np.arange(len(keys)), "data": keys})
-    codes, _ = byte_sequences([text for text, used in zip(texts, learn) if used]) if learn.any() else (np.zeros(0, np.int64), None)
-    inverse, distinct = pd.factorize(codes)
-    yield pd.DataFrame({"chunk": number, "word": None, "sequence": distinct, "times": np.bincount(inverse, minlength=len(distinct)), "data": None})
+        # A chunk ends with the text that fills it, or at the largest number a posting can name.
+        sizes = batch["text"].str.len().cumsum() // _CHUNK_BYTES + np.arange(len(batch)) // 65_535
+        for _, rows in batch.groupby(sizes.to_numpy()):
+            yield [normalized(text) for text in rows["text"]], rows
+
+
+_POSTINGS = "chunk long, word binary, times long, data binary"
+
+
+def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per chunk and word its count in training texts and the texts that hold it; rows without a word name the texts."""
+    first = TaskContext.get().partitionId() << 32
+    for number, (texts, rows) in enumerate(_chunks(batches), first):
+        ids: dict[bytes, int] = {}
+        # The end of a text counts as the empty word.
+        words = np.fromiter((ids.setdefault(w, len(ids)) for text in texts for w in (*text, b"")), np.int64)
+        owner = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
+        pairs, times = np.unique(words << 16 | owner, return_counts=True)
+        word, owner = pairs >> 16, pairs & 0xFFFF
+        starts = 8 * np.searchsorted(word, np.arange(len(ids) + 1))
+        postings = np.stack([owner, times], axis=1).astype(np.uint32).tobytes()
+        learned = np.bincount(word, times * ~rows["held_out"].to_numpy(bool)[owner], len(ids)).astype(np.int64)
+        data = [postings[a:b] for a, b in zip(starts[:-1], starts[1:])]
+        yield pd.DataFrame({"chunk": number, "word": list(ids), "times": learned, "data": data})
+        yield pd.DataFrame({"chunk": number, "word": None, "times": np.arange(len(rows)), "data": rows["text_key"]})
+
+
+def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Distinct byte sequences and their counts, summed over a task as far as memory is bounded."""
+    held = pd.Series(dtype="int64")
+    for texts, _ in _chunks(batches):
+        place, distinct = pd.factorize(byte_sequences(texts)[0])
+        found = pd.Series(np.bincount(place, minlength=len(distinct)), distinct)
+        held = pd.concat([held, found]).groupby(level=0).sum()
+        if len(held) > _HELD_SEQUENCES:
+            yield pd.DataFrame({"sequence": held.index, "times": held.to_numpy()})
+            held = held.iloc[:0]
+    yield pd.DataFrame({"sequence": held.index.astype("int64"), "times": held.to_numpy()})
 
 
 def _base_scores(words: DataFrame, owners: DataFrame) -> tuple[DataFrame, int]:
@@ -227,10 +238,12 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
         for batch in batches:
             codes, times = batch["sequence"].to_numpy(), batch["times"].to_numpy()
             for length, contexts in enumerate(context_hashes(codes), 1):
-                inverse, distinct = pd.factorize(codes & ((1 << 8 * (length + 1)) - 1))
+                full = (codes >> 8 * length) & 255 != 0  # the others end before this context does
+                inverse, distinct = pd.factorize(codes[full] & ((1 << 8 * (length + 1)) - 1))
                 first = np.zeros(len(distinct), np.int64)
-                first[inverse] = (contexts >> np.uint64(64 - SLOT_BITS + _BLOCK_BITS)).astype(np.int64)
-                yield pd.DataFrame({"block": first, "length": length, "sequence": distinct, "times": np.bincount(inverse, times)})
+                first[inverse] = (contexts[full] >> np.uint64(64 - SLOT_BITS + _BLOCK_BITS)).astype(np.int64)
+                counts = np.bincount(inverse, times[full], len(distinct))
+                yield pd.DataFrame({"block": first, "length": length, "sequence": distinct, "times": counts})
 
     def fill(block: pd.DataFrame) -> pd.DataFrame:
         codes, length = block["sequence"].to_numpy(), block["length"].to_numpy()
@@ -269,7 +282,8 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
 
     def learned(mixer: ContextMixer, codes: np.ndarray, times: np.ndarray) -> np.ndarray:
         order = np.random.default_rng(len(codes)).permutation(len(codes))
-        mixer.learn(codes[order], times[order])
+        for _ in range(2):
+            mixer.learn(codes[order], times[order])
         return mixer.weights
 
     weights = averaged(learned)
@@ -290,9 +304,10 @@ def score_texts(documents: DataFrame, held_out, id_col: str = "doc_id", text_col
     rows = documents.select(
         F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), held_out.alias("held_out")
     ).withColumn("text_key", F.unhex(F.md5("text")))
-    parts = materialize(rows.select("text", "text_key", "held_out").mapInPandas(_corpus_parts, _PARTS), "corpus-parts")
-    base, learned = _base_scores(parts.where("word IS NOT NULL"), parts.where("word IS NULL AND sequence IS NULL"))
-    sequences = parts.where("sequence IS NOT NULL").groupBy("sequence").agg(F.sum("times").alias("times"))
+    postings = materialize(rows.select("text", "text_key", "held_out").mapInPandas(_postings, _POSTINGS), "postings")
+    base, learned = _base_scores(postings.where("word IS NOT NULL"), postings.where("word IS NULL"))
+    sequences = rows.where("NOT held_out").select("text").mapInPandas(_sequences, "sequence long, times long")
+    sequences = sequences.groupBy("sequence").agg(F.sum("times").alias("times"))
     model = fit_context_mixer(materialize(sequences, "byte-sequences"))
 
     @F.pandas_udf("bits double, bytes long")
