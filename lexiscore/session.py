@@ -82,7 +82,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     plan below them runs once, and the stored copy survives executor loss.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
