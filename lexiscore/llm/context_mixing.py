@@ -32,8 +32,8 @@ SLOT_BITS = 23
 _BLOCK_BITS = 13
 _END = b"\n"
 _CELLS = 33
-_CHUNK_BYTES = 8_000_000
-_HELD_SEQUENCES = 4_000_000
+_CHUNK_BYTES = 5_000_000
+_HELD_SEQUENCES = 2_000_000
 
 
 def normalized(text: str | None) -> list[bytes]:
