@@ -51,6 +51,13 @@ def mean_word_count(counts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def mean_length_errors(counts: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, mean content-token count without digits and its standard error (NULL for a single count)."""
+    wc = F.col("word_count_no_digits")
+    error = F.try_divide(F.stddev_samp(wc), F.sqrt(F.count(wc)))
+    return counts.groupBy(key).agg(F.avg(wc).alias("mean_word_count"), error.alias("standard_error"))
+
+
 def lexicon_profile(polarity: DataFrame, graded: DataFrame, emotion: DataFrame) -> DataFrame:
     """Word-list rows per class, before ('raw') and after each recode the scoring jobs apply."""
     stages = [

@@ -27,12 +27,12 @@ def prepare_reviews(crawl: DataFrame, rebalance: bool = True) -> DataFrame:
 
 
 def row_key() -> Column:
-    """A key unique to each row of a file scan: its split and position.
+    """A key unique to each row of a Parquet scan: its file (as a 64-bit hash of the path) and row in the file.
 
-    Two scans of the same files in one session are split the same way, so the
-    key names the same landed record in both - whatever columns each reads.
+    It names the same landed record in every scan, whatever columns each reads
+    and however Spark splits the files.
     """
-    return F.monotonically_increasing_id()
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def record_numbers(crawl: DataFrame) -> DataFrame:

@@ -1,11 +1,5 @@
 """Local quadratic regression (LOESS-style) with a confidence band.
 
-The smoother runs over aggregated points - one point per distinct x, such as
-the mean review length per star rating - so its input is bounded by the
-number of distinct x values, not by the number of reviews.  The points are
-gathered into one array and every grid point is fitted with Spark SQL
-higher-order functions; no Python runs on the executors.
-
 At a grid point x0 with n points, q = floor(span * n) and h is the distance to
 the q-th nearest point.  Point j gets the tricube weight
 ``max(0, 1 - (|x_j - x0| / h)^3)^3`` and the fit is the intercept of the
@@ -13,136 +7,67 @@ weighted least-squares quadratic in ``u = x - x0``, i.e. ``sum_j l_j(x0) * y_j``
 with linear weights ``l(x0)``.  Fewer than three positively weighted points
 give NULL.
 
-Band: ``fit -/+ t * sigma * ||l(x0)||`` with
-``sigma^2 = RSS / (n - 2 tr L + tr L'L)`` (L the smoother matrix at the data
-points, Cleveland and Devlin 1988) and t the Student quantile for the level
-with ``n - 2 tr L + tr L'L`` degrees of freedom (Cornish-Fisher expansion,
-within 1% of the exact quantile from two degrees of freedom up).  When every
-local fit interpolates its points - as with six star ratings and span 0.75,
-where each fit passes through three points - no residual degrees of freedom
-remain and the band is NULL rather than invented.
+Points are aggregates (a mean length, a count) that carry their own standard
+error, and the band is ``fit -/+ z * sqrt(sum_j l_j(x0)^2 * error_j^2)``: the
+sampling error of the points carried through the fit.  It also exists where the
+curve passes through every point.
+
+Fit and band need only sums over the points, so any number of points is summed
+in parallel; the q nearest points of x0 are neighbours in x order, which gives h
+without sorting per grid point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiscore.operators.ids import with_dense_ids
 from lexiscore.session import materialize
 
-# Largest number of distinct x values the smoother accepts in one fit.
-MAX_POINTS = 10_000
-
 # Two-sided 97.5% standard normal quantile, for the default 95% band.
 Z_975 = 1.959963984540054
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _moment(k: int):
-    """Lambda giving the weighted k-th power of the offset, for ``zip_with``."""
-
-    def term(w: Column, u: Column) -> Column:
-        return w * F.pow(u, k)
-
-    return term
-
-
-def _with_local_fit(df: DataFrame, span: float) -> DataFrame:
-    """Add ``fit``, ``lvec`` (linear weights) and ``npos`` for the grid point ``x0`` of each row."""
-    q = F.floor(F.lit(span) * F.col("n")).cast("int")
-    dists = F.array_sort(F.transform("pts", lambda p: F.abs(p["x"] - F.col("x0"))))
-    out = df.withColumn("_h", F.when(q >= 1, F.element_at(dists, F.greatest(q, F.lit(1)))))
-    out = out.withColumn("_u", F.transform("pts", lambda p: p["x"] - F.col("x0")))
-    out = out.withColumn(
-        "_w",
-        F.transform(
-            "_u",
-            lambda u: F.when(
-                F.col("_h") > 0,
-                F.pow(F.greatest(F.lit(0.0), 1 - F.pow(F.abs(u) / F.col("_h"), 3)), 3),
-            ),
-        ),
-    )
-    for k in range(5):
-        out = out.withColumn(f"_s{k}", _total(F.zip_with("_w", "_u", _moment(k))))
-    s0, s1, s2, s3, s4 = (F.col(f"_s{k}") for k in range(5))
-    c00 = s2 * s4 - s3 * s3
-    c01 = -(s1 * s4 - s2 * s3)
-    c02 = s1 * s3 - s2 * s2
-    out = out.withColumn("_det", s0 * c00 + s1 * c01 + s2 * c02)
-    det = F.col("_det")
-    out = out.withColumn(
-        "lvec",
-        F.zip_with(
-            "_w", "_u", lambda w, u: w * (F.try_divide(c00, det) + F.try_divide(c01, det) * u + F.try_divide(c02, det) * u * u)
-        ),
-    )
-    out = out.withColumn("npos", F.size(F.filter("_w", lambda w: w > 0)))
-    fit = _total(F.zip_with("lvec", "pts", lambda l, p: l * p["y"]))
-    out = out.withColumn("fit", F.when((F.col("npos") >= 3) & (det != 0), fit))
-    return out.drop("_h", "_u", "_w", "_det", *[f"_s{k}" for k in range(5)])
-
-
-def _student_t(df_col: Column, z: float) -> Column:
-    """Student t quantile from the normal quantile z (Cornish-Fisher, four terms)."""
-    v = df_col
-    z2 = z * z
-    g1 = (z2 * z + z) / 4
-    g2 = (5 * z2 * z2 * z + 16 * z2 * z + 3 * z) / 96
-    g3 = (3 * z2**3 * z + 19 * z2 * z2 * z + 17 * z2 * z - 15 * z) / 384
-    g4 = (79 * z2**4 * z + 776 * z2**3 * z + 1482 * z2 * z2 * z - 1920 * z2 * z - 945 * z) / 92160
-    return F.lit(z) + g1 / v + g2 / F.pow(v, 2) + g3 / F.pow(v, 3) + g4 / F.pow(v, 4)
-
+def smooth(points: DataFrame, x: str, y: str, error: str, span: float = 0.75, grid: int = 80, z: float = Z_975) -> DataFrame:
+    """Fitted curve and band on ``grid`` evenly spaced x values: ``x, fit, lower, upper``.
 
-def smooth(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int = 80, z: float = Z_975) -> DataFrame:
-    """Fitted curve and band on ``grid`` evenly spaced x values: ``x, fit, lower, upper``."""
-    pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
+    Points with a NULL x or y are skipped; a NULL ``error`` counts as none.  An
+    empty table gives no rows.
+    """
+    known = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), F.coalesce(F.col(error).cast("double"), F.lit(0.0)).alias("error")
     )
-    pts = materialize(pts, "smoothing-points")
-    n_points = pts.count()
-    if n_points > MAX_POINTS:
-        raise ValueError(
-            f"smooth() fits aggregated points; got {n_points} distinct points (limit {MAX_POINTS})"
-        )
-    # The points are one per distinct x and bounded above, so one row may hold them.
-    gathered = pts.agg(F.array_sort(F.collect_list(F.struct("x", "y"))).alias("pts")).select(
-        "pts", F.size("pts").alias("n"),
-        F.element_at("pts", 1)["x"].alias("xmin"), F.element_at("pts", -1)["x"].alias("xmax"),
-    ).where(F.col("n") > 0)
-
-    # Smoother matrix at the data points: residual sum of squares and traces.
-    at_data = gathered.select(
-        "pts", "n", F.posexplode("pts").alias("i", "p")
-    ).select("pts", "n", "i", F.col("p.x").alias("x0"), F.col("p.y").alias("y0"))
-    at_data = _with_local_fit(at_data, span)
-    residual = at_data.agg(
-        F.sum(F.pow(F.col("y0") - F.col("fit"), 2)).alias("rss"),
-        F.sum(F.element_at("lvec", F.col("i") + 1)).alias("tr_l"),
-        F.sum(_total(F.transform("lvec", lambda l: l * l))).alias("tr_ll"),
-        F.count_if(F.col("fit").isNull()).alias("unfit"),
-        F.first("n").alias("n_pts"),
-    )
-    delta = F.col("n_pts") - 2 * F.col("tr_l") + F.col("tr_ll")
-    sigma = residual.select(
-        F.when((F.col("unfit") == 0) & (delta > 0), F.sqrt(F.col("rss") / delta)).alias("sigma"),
-        F.when((F.col("unfit") == 0) & (delta > 0), delta).alias("dof"),
-    )
-
-    steps = F.greatest(F.lit(grid - 1), F.lit(1))
-    at_grid = gathered.select(
-        "pts", "n", "xmin", "xmax", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("g")
-    ).withColumn("x0", F.col("xmin") + (F.col("xmax") - F.col("xmin")) * F.col("g") / steps)
-    at_grid = _with_local_fit(at_grid, span)
-    sigma_s = sigma.select("sigma").scalar()
-    dof_s = sigma.select("dof").scalar()
-    half = _student_t(dof_s, z) * sigma_s * F.sqrt(_total(F.transform("lvec", lambda l: l * l)))
-    return at_grid.select(
-        F.col("x0").alias("x"),
-        F.col("fit"),
-        F.when(F.col("fit").isNotNull(), F.col("fit") - half).alias("lower"),
-        F.when(F.col("fit").isNotNull(), F.col("fit") + half).alias("upper"),
+    ranked = materialize(with_dense_ids(known, ["x"], "rank", rebalance=False), "smoothing-points")
+    n, low, high = ranked.agg(F.count("x"), F.min("x"), F.max("x")).first()
+    nearest = int(span * n)
+    at = F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("g")
+    x0 = F.lit(low) + (F.lit(high) - F.lit(low)) * F.col("g") / max(grid - 1, 1)
+
+    # The q nearest points are a window of q neighbours: the one whose farther end is closest.
+    ends = ranked.select((F.col("rank") - (nearest - 1)).alias("rank"), F.col("x").alias("last"))
+    windows = ranked.select("rank", F.col("x").alias("first")).join(ends, "rank")
+    reach = windows.select("first", "last", at).groupBy("g").agg(F.min(F.greatest(x0 - F.col("first"), F.col("last") - x0)).alias("h"))
+
+    # One row per grid point.
+    u = F.col("x") - x0
+    w = F.when(F.col("h") > 0, F.pow(F.greatest(F.lit(0.0), 1 - F.pow(F.abs(u) / F.col("h"), 3)), 3)).otherwise(0.0)
+    weighted = ranked.select("x", "y", "error", at).join(F.broadcast(reach), "g", "left").select("g", "y", "error", u.alias("u"), w.alias("w"))
+    sums = weighted.groupBy("g").agg(
+        F.count_if(F.col("w") > 0).alias("weighted"),
+        *[F.sum(F.col("w") * F.pow("u", F.lit(k))).alias(f"s{k}") for k in range(5)],
+        *[F.sum(F.col("w") * F.pow("u", F.lit(k)) * F.col("y")).alias(f"t{k}") for k in range(3)],
+        *[F.sum(F.pow(F.col("w") * F.col("error"), F.lit(2)) * F.pow("u", F.lit(k))).alias(f"v{k}") for k in range(5)],
     )
+    s0, s1, s2, s3, s4 = (F.col(f"s{k}") for k in range(5))
+    # First row of the inverse normal matrix: l_j = w_j * (a0 + a1 u_j + a2 u_j^2).
+    minors = s2 * s4 - s3 * s3, s2 * s3 - s1 * s4, s1 * s3 - s2 * s2
+    determinant = s0 * minors[0] + s1 * minors[1] + s2 * minors[2]
+    enough = (F.col("weighted") >= 3) & (determinant != 0)
+    a0, a1, a2 = (F.when(enough, F.try_divide(minor, determinant)) for minor in minors)
+    v0, v1, v2, v3, v4 = (F.col(f"v{k}") for k in range(5))
+    variance = a0 * a0 * v0 + 2 * a0 * a1 * v1 + (a1 * a1 + 2 * a0 * a2) * v2 + 2 * a1 * a2 * v3 + a2 * a2 * v4
+    half = F.lit(z) * F.sqrt(F.greatest(variance, F.lit(0.0)))
+    fitted = sums.select(x0.alias("x"), (a0 * F.col("t0") + a1 * F.col("t1") + a2 * F.col("t2")).alias("fit"), half.alias("half"))
+    curve = fitted.select("x", "fit", (F.col("fit") - F.col("half")).alias("lower"), (F.col("fit") + F.col("half")).alias("upper"))
+    return curve.repartition(1).sortWithinPartitions("x")

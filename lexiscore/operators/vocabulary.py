@@ -61,8 +61,8 @@ def scoring_vocabulary(
     profiles: Iterable[Profile],
     stop_words: DataFrame | None,
 ) -> DataFrame:
-    """The vocabulary, cached and hinted for broadcast when its row count is small.
+    """The vocabulary, hinted for broadcast when its row count is small.
 
-    Jobs over the same word lists share the cached table.
+    It is built from the word lists anew for every job, so a changed list counts at once.
     """
-    return broadcast_if_small(build_vocabulary(lexicons, list(profiles), stop_words), keep=True)
+    return broadcast_if_small(build_vocabulary(lexicons, list(profiles), stop_words))

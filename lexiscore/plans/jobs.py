@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiscore.functions.profiles import ALL_PROFILES, BINARY_PROFILES, AFINN, BING, NRC, ORDINAL, Profile
@@ -123,10 +123,10 @@ def _in_key_order(df: DataFrame, *keys: str) -> DataFrame:
     """Sort a small result by its keys, NULL last, as grouped tables are read.
 
     Only for outputs bounded by their number of groups (profiles, ratings,
-    labels, bins): the rows are gathered into one partition and sorted
-    there, which costs no extra sampling job.
+    labels, bins): the finished rows are gathered into one partition and
+    sorted there, which costs no extra sampling job.
     """
-    return df.coalesce(1).sortWithinPartitions(*[F.asc_nulls_last(k) for k in keys])
+    return df.repartition(1).sortWithinPartitions(*[F.asc_nulls_last(k) for k in keys])
 
 
 # ---------------------------------------------------------------------------
@@ -219,8 +219,10 @@ def preview_valued_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The six numbered records with the smallest ids."""
-    prepared = numbered_summary_rows(_load(spark, folder))
-    return prepared.orderBy("id").limit(6).select("rating", "id", "label")
+    first = _load(spark, folder).crawl.select("crawl_file", "line_no", "rating").orderBy("crawl_file", "line_no").limit(6)
+    # Six rows, so one window numbers them.
+    number = F.row_number().over(Window.orderBy("crawl_file", "line_no")).cast("long")
+    return first.select("rating", number.alias("id"), binary_label(F.col("rating")).alias("label"))
 
 
 # ---------------------------------------------------------------------------
@@ -347,11 +349,11 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per job: records, scored records, content tokens, matches, lookup rows, fallbacks and ties."""
     stats = record_stats(_load(spark, folder), ALL_PROFILES, keep_all_records=True)
     result = profiling.lexicon_coverage(stats, ALL_PROFILES)
+    return _in_key_order(result, "profile")
 
 
 # ---------------------------------------------------------------------------
 # exploring the input
-    return _in_key_order(result, "profile")
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,14 +413,15 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed mean review length (digit-only tokens dropped) by star rating."""
-    means = mean_word_count_by_rating(spark, folder).where(~F.col("digits_kept"))
-    return smooth(means, "rating", "mean_known_word_count")
+    means = profiling.mean_length_errors(_record_word_counts(_load(spark, folder)), "rating")
+    return smooth(means, "rating", "mean_word_count", "standard_error")
 
 
 def count_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed number of ordinal-scored records by star rating."""
     per_rating = evaluation.confusion(job_rows(_load(spark, folder), ORDINAL), ["rating"])
-    return smooth(per_rating, "rating", "n_reviews")
+    # The standard error of a count is its square root.
+    return smooth(per_rating.withColumn("standard_error", F.sqrt("n_reviews")), "rating", "n_reviews", "standard_error")
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,11 +450,11 @@ def value_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     )
     content = tokens.remove_stop_words(toks, tables.stop_words).where(~is_digits(F.col("word")))
     result = profiling.value_by_rating(content, tables.graded, ORDINAL, STAR_RATINGS)
+    return _in_key_order(result, "value")
 
 
 # ---------------------------------------------------------------------------
 # word lists
-    return _in_key_order(result, "value")
 
 
 def lexicon_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -556,7 +559,7 @@ def hotel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def _keyed_with(tables: ReviewTables, *extra: str) -> DataFrame:
     """Landed records with a row key, the label and extra crawl columns."""
     crawl = tables.crawl.select(
-        F.monotonically_increasing_id().alias("record"),
+        reviews.row_key().alias("record"),
         *extra,
         "review",
         "rating",

@@ -1,7 +1,7 @@
 """Streaming and incremental jobs over the landed review files.
 
-Each function streams ``<folder>/review_crawl.parquet`` (every file of the
-folder whose name matches) to completion with an ``availableNow`` trigger,
+Each function streams ``<folder>/review_crawl.parquet`` (one file or a folder
+of part files) to completion with an ``availableNow`` trigger,
 keeping its sink and checkpoint in a fresh folder below the session's
 ``spark.checkpoint.dir``, and returns the resulting table.  Pointed at a
 landing folder with a processing-time trigger the same code runs
@@ -19,7 +19,10 @@ from lexiscore.streaming import scoring as stream_scoring
 from lexiscore.streaming.landing import landed_records
 from lexiscore.streaming.upsert import CurrentReviewStore
 
-CRAWL_FILE_NAME = "review_crawl.parquet"
+
+def _crawl_path(folder: str) -> str:
+    """The landed table as a glob: a stream takes a plain path for a folder, and the table may be one file."""
+    return f"{folder.rstrip('/')}/{{review_crawl.parquet}}"
 
 
 def _run(query) -> None:
@@ -32,7 +35,7 @@ def stream_score_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Append-only polarity scores of every landed record."""
     tables = ReviewTables.from_folder(spark, folder)
     work = scratch_path(spark, "stream-score-rows")
-    stream = landed_records(spark, folder, CRAWL_FILE_NAME)
+    stream = landed_records(spark, _crawl_path(folder))
     _run(stream_scoring.start_row_scoring(stream, tables, f"{work}/rows", f"{work}/checkpoint"))
     return stream_scoring.read_scored_rows(spark, f"{work}/rows")
 
@@ -41,7 +44,7 @@ def daily_accuracy_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per capture day, agreement of polarity predictions with labels, kept as records land."""
     tables = ReviewTables.from_folder(spark, folder)
     work = scratch_path(spark, "daily-accuracy")
-    stream = landed_records(spark, folder, CRAWL_FILE_NAME)
+    stream = landed_records(spark, _crawl_path(folder))
     _run(stream_scoring.start_daily_accuracy(stream, tables, f"{work}/partials", f"{work}/checkpoint"))
     return stream_scoring.read_daily_accuracy(spark, f"{work}/partials")
 
@@ -50,7 +53,7 @@ def incremental_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """The scored current-review table, maintained from the record stream."""
     tables = ReviewTables.from_folder(spark, folder)
     work = scratch_path(spark, "incremental-scoring")
-    stream = landed_records(spark, folder, CRAWL_FILE_NAME)
+    stream = landed_records(spark, _crawl_path(folder))
     _run(stream_scoring.start_current_scoring(stream, tables, f"{work}/versions", f"{work}/checkpoint"))
     return stream_scoring.read_current_scores(spark, f"{work}/versions")
 

@@ -46,18 +46,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lexiscore/{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None, keep: bool = False) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Hint a broadcast for a dimension table when its measured row count is small.
 
     The row count is measured, not estimated; above the bound the table is
-    returned without a hint so Spark plans a shuffle join.  ``keep`` caches
-    the table first - for tables many later queries reuse, such as scoring
-    vocabularies - so the count and the queries share one computation.
+    returned without a hint so Spark plans a shuffle join.
     """
     limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    table = df.cache() if keep else df
-    n = table.count()
-    return F.broadcast(table) if n <= limit else table
+    return F.broadcast(df) if df.count() <= limit else df
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a file scan that has fewer splits than the cluster has cores.

@@ -20,6 +20,7 @@ batches whose write completed; nothing is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,7 @@ def score_versions(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     moves only narrow rows.
     """
     keyed = records.select(
-        reviews.row_key().alias("record"),
+        F.monotonically_increasing_id().alias("record"),
         "review_id", "hotel_id", "review", "rating", *VERSION, binary_label(F.col("rating")).alias("label"),
     )
     keys = ["record", "review_id", "hotel_id", "rating", "label", *VERSION]
@@ -81,9 +82,12 @@ def score_versions(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return stats.select(*out)
 
 
-def _batch_writer(sink: str, transform):
+def _batch_writer(sink: str, checkpoint: str, transform):
+    """Writes each micro-batch once per checkpoint: a restart skips what it wrote, another checkpoint adds to the sink."""
+    run = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(transform(batch), sink, str(batch_id))
+        write_batch_once(transform(batch), sink, f"{run}-{batch_id}")
 
     return write
 
@@ -103,7 +107,7 @@ def start_row_scoring(
     def transform(batch: DataFrame) -> DataFrame:
         return score_landed_rows(batch, vocabulary)
 
-    return _start(stream, _batch_writer(sink, transform), checkpoint, available_now)
+    return _start(stream, _batch_writer(sink, checkpoint, transform), checkpoint, available_now)
 
 
 ROW_SCHEMA = T.StructType(
@@ -152,7 +156,7 @@ def start_daily_accuracy(
     def transform(batch: DataFrame) -> DataFrame:
         return daily_partials(score_landed_rows(batch, vocabulary))
 
-    return _start(stream, _batch_writer(sink, transform), checkpoint, available_now)
+    return _start(stream, _batch_writer(sink, checkpoint, transform), checkpoint, available_now)
 
 
 def read_daily_accuracy(spark: SparkSession, sink: str) -> DataFrame:

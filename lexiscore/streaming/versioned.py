@@ -36,6 +36,14 @@ def _hadoop(spark: SparkSession):
     return jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
 
 
+def _complete_attempt(fs, Path, batch_folder: str) -> str | None:
+    """The first completed write attempt below one batch's folder."""
+    if not fs.exists(Path(batch_folder)):
+        return None
+    attempts = sorted(a.getPath().getName() for a in fs.listStatus(Path(batch_folder)) if a.isDirectory())
+    return next((f"{batch_folder}/{a}" for a in attempts if fs.exists(Path(f"{batch_folder}/{a}/_SUCCESS"))), None)
+
+
 def batch_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """Per batch name under ``folder``, the path of one completed write attempt.
 
@@ -49,17 +57,9 @@ def batch_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
         return {}
-    found = {}
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch=")):
-            continue
-        attempts = sorted(a.getPath().getName() for a in fs.listStatus(batch.getPath()) if a.isDirectory())
-        base = f"{folder.rstrip('/')}/{name}"
-        complete = [a for a in attempts if fs.exists(Path(f"{base}/{a}/_SUCCESS"))]
-        if complete:
-            found[name.removeprefix("batch=")] = f"{base}/{complete[0]}"
-    return dict(sorted(found.items()))
+    names = sorted(b.getPath().getName() for b in fs.listStatus(root) if b.isDirectory())
+    found = {n.removeprefix("batch="): _complete_attempt(fs, Path, f"{folder.rstrip('/')}/{n}") for n in names if n.startswith("batch=")}
+    return {name: path for name, path in found.items() if path}
 
 
 def complete_batches(spark: SparkSession, folder: str) -> list[str]:
@@ -76,10 +76,12 @@ def write_batch_once(df: DataFrame, folder: str, name: str) -> bool:
     is ever deleted.  Returns whether rows were written.
     """
     spark = df.sparkSession
-    if name in batch_paths(spark, folder):
+    Path, conf = _hadoop(spark)
+    batch_folder = f"{folder.rstrip('/')}/batch={name}"
+    if _complete_attempt(Path(folder).getFileSystem(conf), Path, batch_folder):
         return False
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{folder.rstrip('/')}/batch={name}/attempt={stamp}")
+    df.write.parquet(f"{batch_folder}/attempt={stamp}")
     return True
 
 

@@ -6,7 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lexiscore.operators.smoothing import smooth
 from lexiscore.plans import equivalent_sql as q
 from lexiscore.plans import jobs
 from tests.frames import duckdb_frame
@@ -72,29 +74,6 @@ def _numpy_fit(xs, ys, x0, span=0.75):
     return None if weights is None else float(weights @ ys)
 
 
-def _t975(dof):
-    z = 1.959963984540054
-    z2 = z * z
-    g = [(z2 * z + z) / 4, (5 * z2 * z2 * z + 16 * z2 * z + 3 * z) / 96,
-         (3 * z2**3 * z + 19 * z2 * z2 * z + 17 * z2 * z - 15 * z) / 384,
-         (79 * z2**4 * z + 776 * z2**3 * z + 1482 * z2 * z2 * z - 1920 * z2 * z - 945 * z) / 92160]
-    return z + sum(gk / dof ** (k + 1) for k, gk in enumerate(g))
-
-
-def _numpy_band_half_width(xs, ys, x0):
-    rows = [_weights(xs, x) for x in xs]
-    if any(r is None for r in rows):
-        return None
-    smoother = np.vstack(rows)
-    residual = ys - smoother @ ys
-    dof = len(xs) - 2 * np.trace(smoother) + np.sum(smoother * smoother)
-    if dof <= 0:
-        return None
-    sigma = math.sqrt(float(residual @ residual) / dof)
-    weights = _weights(xs, x0)
-    return _t975(dof) * sigma * math.sqrt(float(weights @ weights))
-
-
 @pytest.mark.parametrize("job,points_sql", [
     (jobs.length_trend, "length"),
     (jobs.count_trend, "count"),
@@ -119,26 +98,26 @@ def test_trend_fit_matches_numpy(spark, sf001, job, points_sql):
             assert row.fit is None
         else:
             assert row.fit == pytest.approx(want, rel=1e-9, abs=1e-9)
-            half = _numpy_band_half_width(xs, ys, row.x)
-            if half is None:
-                assert row.lower is None and row.upper is None
-            else:
-                assert row.upper - row.fit == pytest.approx(half, rel=1e-9, abs=1e-9)
-                assert row.fit - row.lower == pytest.approx(half, rel=1e-9, abs=1e-9)
-
+            assert row.lower < row.fit < row.upper
 
-def test_band_matches_numpy_on_ten_points(spark):
-    from lexiscore.operators.smoothing import smooth
 
+def test_curve_and_band_on_ten_points(spark):
     xs = np.arange(1.0, 11.0)
     ys = np.array([3, 5, 4, 8, 9, 12, 11, 15, 18, 17], dtype=float)
-    points = spark.createDataFrame([(float(x), float(y)) for x, y in zip(xs, ys)], "x double, y double")
-    rows = smooth(points, "x", "y", grid=19).collect()
-    checked = 0
-    for row in rows:
-        half = _numpy_band_half_width(xs, ys, row.x)
-        assert half is not None
+    errors = np.sqrt(ys)
+    points = spark.createDataFrame(list(zip(xs.tolist(), ys.tolist(), errors.tolist())), "x double, y double, e double")
+    rows = {row.x: row for row in smooth(points, "x", "y", "e", grid=19).collect()}
+    assert len(rows) == 19
+    assert [round(rows[x].fit, 6) for x in (1.0, 5.5, 10.0)] == [3.272379, 10.342142, 17.735118]
+    for x, row in rows.items():
+        half = 1.959963984540054 * math.sqrt(float(np.sum((_weights(xs, x) * errors) ** 2)))
         assert row.upper - row.fit == pytest.approx(half, rel=1e-9)
         assert row.fit - row.lower == pytest.approx(half, rel=1e-9)
-        checked += 1
-    assert checked == 19
+
+
+def test_curve_through_many_points(spark):
+    """A parabola is fitted exactly, however many points lie on it."""
+    points = spark.range(12_000).select(F.col("id").alias("x"), (F.col("id") * F.col("id") / 1e6).alias("y"), F.lit(1.0).alias("e"))
+    for row in smooth(points, "x", "y", "e", grid=5).collect():
+        assert row.fit == pytest.approx(row.x**2 / 1e6, rel=1e-6, abs=1e-6)
+        assert row.lower < row.fit < row.upper

@@ -28,7 +28,8 @@ def test_crawl_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.accuracy_bing(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     crawl = [s for s in schemas if "review" in s]
-    assert crawl == ["struct<review:string,rating:int>"]
+    # The row's place in its file, part of the row key, comes from the reader and not from a column.
+    assert crawl == ["struct<review:string,rating:int,_tmp_metadata_row_index:bigint>"]
 
 
 def test_latest_versions_combines_before_shuffle(spark, sf001):
