@@ -1,35 +1 @@
-"""Column expressions used by the operators (all JVM-side Spark SQL expressions)."""
-
-from lexiscore.functions.recode import (
-    NEGATIVE_EMOTION_TAGS,
-    binary_label,
-    emotion_binary,
-    graded_scale,
-    graded_sign,
-    polarity_binary,
-)
-from lexiscore.functions.text import (
-    DIGITS_ONLY_PATTERN,
-    SHORT_LINK_OR_AMP_PATTERN,
-    WORD_PATTERN,
-    is_digits,
-    scrub,
-    split_words,
-    word_tokens,
-)
-
-__all__ = [
-    "NEGATIVE_EMOTION_TAGS",
-    "binary_label",
-    "emotion_binary",
-    "graded_scale",
-    "graded_sign",
-    "polarity_binary",
-    "DIGITS_ONLY_PATTERN",
-    "SHORT_LINK_OR_AMP_PATTERN",
-    "WORD_PATTERN",
-    "is_digits",
-    "scrub",
-    "split_words",
-    "word_tokens",
-]
+"""Column expressions: tokenizer, recodes, scoring profiles and time buckets."""
