@@ -3,12 +3,16 @@
 A text is read as bytes, every byte as eight binary decisions.  One predictor
 per context length counts, in a hashed table of fixed size, how often a bit was
 set after the same bytes.  A gated set of weights, chosen by the longest context
-seen before and the bit's place, mixes their log odds; a last table refines the
+seen before, its count and the bit's place, mixes their log odds; a last table refines the
 mix towards the rates observed.  Weights learn online over the training corpus,
 each prediction made as if its own occurrence had not been counted.
 
 A prediction depends on the bytes of the word so far and a few before it, up to
 the longest context, so tables, weights and scores are computed once per distinct byte sequence.
+
+The words a text has used so far refine the cost of its later ones: the model's
+probability of a word is blended with the word's share of the text before it.
+How far, every text settles for itself, by the blend that predicts it best.
 """
 
 from __future__ import annotations
@@ -34,6 +38,9 @@ _END = b"\n"
 _CELLS = 33
 _CHUNK_BYTES = 5_000_000
 _HELD_SEQUENCES = 2_000_000
+_CONFIDENCES = 4  # gates tell how often the longest context was seen: once, up to 4, up to 32 times, or more
+# Shares of the text's own words in a blend; all blends start with equal weight.
+_BLENDS = (0.0, 0.02, 0.07, 0.2, 0.5, 0.9)
 
 
 def normalized(text: str | None) -> list[bytes]:
@@ -87,12 +94,35 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
     return np.where(clear + set_ > 0, np.log((set_ + np.float32(0.02)) / (clear + np.float32(0.02))), np.float32(0))
 
 
+def confidence(seen: np.ndarray) -> np.ndarray:
+    return (seen > 1.5).astype(np.int8) + (seen > 4.5) + (seen > 32.5)
+
+
+def blended_bits(texts: list[list[bytes]], word_bits: np.ndarray) -> np.ndarray:
+    """Bits per text, from the bits of each word with the separator after it (a text without words has one entry)."""
+    ids: dict[bytes, int] = {}
+    sizes = np.array([max(len(text), 1) for text in texts])
+    word = np.fromiter((ids.setdefault(w, len(ids)) for text in texts for w in (text or (b"",))), np.int64, len(word_bits))
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(len(word)) - np.repeat(first, sizes)
+    key = np.repeat(np.arange(len(texts)), sizes) * len(ids) + word
+    order = np.argsort(key, kind="stable")
+    begins = np.r_[True, np.diff(key[order]) != 0]
+    earlier = np.empty(len(word), np.int64)
+    earlier[order] = np.arange(len(word)) - np.flatnonzero(begins)[np.cumsum(begins) - 1]
+    earlier[first + sizes - 1] = 0  # no word before was followed by the end
+    gain = earlier / np.maximum(place, 1) * np.exp2(np.minimum(word_bits, 1000))
+    totals = np.stack([np.add.reduceat(np.log2(np.where(place > 0, 1 - own + own * gain, 1)), first) for own in _BLENDS])
+    best = totals.max(axis=0)
+    return np.add.reduceat(word_bits, first) - best - np.log2(np.exp2(totals - best).mean(axis=0))
+
+
 @dataclass
 class ContextMixer:
     """The shared table of clear and set bits per slot, mixing weights per gate, and refined rates per gate and cell."""
 
     table: Broadcast
-    weights: np.ndarray = field(default_factory=lambda: np.full((8 * (CONTEXTS + 1), CONTEXTS), 0.3))
+    weights: np.ndarray = field(default_factory=lambda: np.full((8 * _CONFIDENCES * (CONTEXTS + 1), CONTEXTS), 0.3))
     refined: np.ndarray | None = None
 
     @cached_property
@@ -103,6 +133,10 @@ class ContextMixer:
     def odds(self) -> np.ndarray:
         return log_odds(self.counts)
 
+    @cached_property
+    def confidences(self) -> np.ndarray:
+        return confidence(self.counts.sum(axis=1))
+
     def inputs(self, contexts: np.ndarray, codes: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of every predictor, and the gate; ``leave_out`` takes one occurrence of each sequence back."""
         slots = slots_of(contexts, codes, bit)
@@ -110,14 +144,17 @@ class ContextMixer:
             counts = self.counts[slots]
             counts[:, np.arange(len(codes)), bit_of(codes, bit)] -= 1
             odds = log_odds(np.maximum(counts, 0, out=counts))
+            seen = lambda length, place: confidence(counts[length, place].sum(axis=1))
         else:
             odds = self.odds[slots]
+            seen = lambda length, place: self.confidences[slots[length, place]]
         longest = np.zeros(len(codes), np.int64)
         for length, known in enumerate(odds, 1):
             if length > ACROSS_WORDS:  # zero where the word began later
                 known[(codes >> 8 * length) & 255 == 0] = 0
             longest[known != 0] = length
-        return odds, longest * 8 + bit
+        sure = seen(np.maximum(longest - 1, 0), np.arange(len(codes)))
+        return odds, (longest * _CONFIDENCES + sure) * 8 + bit
 
     def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
         margin = np.zeros(len(gate), np.float32)
@@ -320,7 +357,8 @@ def score_texts(documents: DataFrame, held_out, id_col: str = "doc_id", text_col
                 codes, lengths = byte_sequences(chunk)
                 inverse, distinct = pd.factorize(codes)
                 each = model.bits(distinct)[inverse]
-                bits.append(np.add.reduceat(each, np.cumsum(lengths) - lengths))
+                ends = np.flatnonzero(np.isin(codes & 255, (32, _END[0])))
+                bits.append(blended_bits(chunk, np.add.reduceat(each, np.r_[0, ends[:-1] + 1])))
                 sizes.append(lengths)
                 chunk, size = [], 0
         return pd.DataFrame({"bits": np.concatenate(bits), "bytes": np.concatenate(sizes)})

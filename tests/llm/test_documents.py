@@ -136,3 +136,17 @@ def test_text_likelihoods(spark):
 
 def test_shingles_of_short_texts():
     assert len(shingles(np.arange(3, dtype=np.uint64), 5)) == 1 and len(shingles(np.arange(7, dtype=np.uint64), 5)) == 3
+
+
+def test_blending_with_the_texts_own_words_matches_a_word_by_word_count():
+    texts = [["a", "b", "a", "a"], [], ["c"], ["a", "d", "d", "d", "d", "e"]]
+    bits = np.array([3.0, 4, 5, 6, 1, 2, 7, 8, 9, 10, 11, 12])
+    found = context_mixing.blended_bits([[w.encode() for w in text] for text in texts], bits)
+    cost = iter(bits)
+    for text, total in zip(texts, found):
+        chances = np.ones(len(context_mixing._BLENDS))
+        for i, word in enumerate(text or [""]):
+            own = text[:i].count(word) / i if i and i < len(text) - 1 else 0.0
+            share = np.array(context_mixing._BLENDS) if i else 0.0
+            chances *= (1 - share) * 2.0 ** -next(cost) + share * own
+        assert total == pytest.approx(-np.log2(chances.mean()))
