@@ -16,12 +16,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lexiscore.plans import jobs, report, streams
+from lexiscore.plans import insights, jobs, report, streams
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, streams, report):
+    for module in (jobs, insights, streams, report):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "folder"]:

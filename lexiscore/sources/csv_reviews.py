@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from lexiscore.functions.recode import binary_label
 from lexiscore.operators.ids import with_dense_ids
+from lexiscore.sources.headers import read_by_header
 
 REVIEW_CSV_SCHEMA = T.StructType(
     [T.StructField("Review", T.StringType()), T.StructField("Rating", T.IntegerType())]
@@ -34,20 +35,16 @@ def read_reviews_csv(
     Spark split large files.  Malformed records raise instead of turning into
     NULLs.
     """
-    raw = (
-        spark.read.schema(REVIEW_CSV_SCHEMA)
-        .options(
-            header=True,
-            multiLine=multi_line,
-            quote='"',
-            escape='"',
-            nullValue="NA",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            mode="FAILFAST",
-        )
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-    )
+    options = {
+        "multiLine": multi_line,
+        "quote": '"',
+        "escape": '"',
+        "nullValue": "NA",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "mode": "FAILFAST",
+    }
+    raw = read_by_header(spark, paths, REVIEW_CSV_SCHEMA, options)
     # A quoted empty field reads as '' - it is a missing review as well.
     return raw.select(
         F.nullif(F.col("Review"), F.lit("")).alias("review"), F.col("Rating").alias("rating")

@@ -11,7 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.sources.tables import LEXICON_SCHEMAS
+from lexiscore.sources.headers import read_by_header
+from lexiscore.sources.tables import LEXICON_SCHEMAS, STOP_WORDS_SCHEMA
+
+
+_OPTIONS = {
+    "sep": "\t",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "mode": "FAILFAST",
+}
+
+
+def load_stop_word_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read stop words and the list each is from: ``(word, lexicon)``."""
+    return read_by_header(spark, path, STOP_WORDS_SCHEMA, _OPTIONS)
 
 
 def load_lexicon_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -22,19 +38,7 @@ def load_lexicon_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """
     if kind not in LEXICON_SCHEMAS:
         raise ValueError(f"unknown word-list kind {kind!r}; expected one of {sorted(LEXICON_SCHEMAS)}")
-    raw = (
-        spark.read.schema(LEXICON_SCHEMAS[kind])
-        .options(
-            header=True,
-            sep="\t",
-            quote='"',
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            mode="FAILFAST",
-        )
-        .csv(path)
-    )
+    raw = read_by_header(spark, path, LEXICON_SCHEMAS[kind], _OPTIONS)
     sentiment = F.col("sentiment") if kind != "graded" else F.lit(None).cast("string")
     value = F.col("value") if kind == "graded" else F.lit(None).cast("int")
     return raw.select(
