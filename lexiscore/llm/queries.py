@@ -23,6 +23,10 @@ MIXTURE_WEIGHTS = (
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
+# Arrays made by a Python function are opened with explode_outer: a plain explode would have Spark call the
+# function once more, to drop the rows with an empty array beforehand.
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -55,7 +59,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document, with the share covered and the matching words."""
     leaking = tiling.with_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
-    return leaking.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    return leaking.select("doc_id", F.explode_outer("leaks").alias("leak")).where("leak IS NOT NULL").select("doc_id", "leak.*")
 
 
 def mixture_levels() -> dict:
@@ -74,7 +78,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice found in a document, with the share matched and its place in the text."""
     scanned = licenses.with_licenses(table(spark, folder, "documents"))
-    return scanned.select("doc_id", F.explode("licenses").alias("match")).select("doc_id", "match.*")
+    return scanned.select("doc_id", F.explode_outer("licenses").alias("match")).where("match IS NOT NULL").select("doc_id", "match.*")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
