@@ -24,6 +24,10 @@ SIMILARITY = 0.8
 COMPONENTS = 128
 # Texts at the similarity threshold share one of the 32 bands of 4 components almost surely.
 BAND_ROWS = 4
+# Signature agreement may fall this many standard errors below the threshold before a pair is given up.
+_ERRORS = 6
+# Texts of a bucket that one task compares with as many others.
+_BLOCK_TEXTS = 1000
 _BATCH_SHINGLES = 300_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,14 +98,11 @@ def overlap(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.nda
     return float(shared / (left[1].sum() + right[1].sum() - shared))
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs ``(text, hub)`` of texts that share a band, about one per text and band at most.
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """``text_key, bucket, hub_key`` for every band that several texts share.
 
-    Every bucket of texts with an equal band elects as hub the text that has
-    the most company over all its buckets: the version a group of copies was
-    made from.  Texts are paired with their hubs only, so a bucket of n texts
-    gives n pairs, and near copies that differ from each other still meet in
-    the text both derive from.
+    Every bucket elects as hub the text that has the most company over all its
+    buckets: the version a group of copies was made from.
     """
     placed = sketches.select("text_key", F.explode("bands").alias("bucket"))
     sizes = materialize(placed.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
@@ -114,19 +115,19 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         shared.groupBy("bucket").agg(F.max(F.struct("company", "text_key")).alias("top")).select("bucket", F.col("top.text_key").alias("hub_key")),
         "bucket-hubs",
     )
-    return shared.join(hubs, "bucket").where("text_key != hub_key").select("text_key", "hub_key").distinct()
+    return shared.join(hubs, "bucket").select("text_key", "bucket", "hub_key")
 
 
-def similar_links(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Links ``(text_key, hub_key)`` between different texts whose weighted similarity reaches ``threshold``.
+def least_agreement(threshold: float) -> float:
+    """Share of equal signature components that a pair at ``threshold`` has almost surely."""
+    return threshold - _ERRORS * (threshold * (1 - threshold) / COMPONENTS) ** 0.5
+
+
+def hub_links(texts: DataFrame, sketches: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(text_key, hub_key)`` between texts and the hubs of their buckets, one comparison per text and bucket at most.
 
-    ``texts`` has ``text_key`` and ``text``, copies included.  Signature digests
-    discard hopeless pairs; the shingles of the rest are compared exactly.
+    Signature digests discard hopeless pairs; the shingles of the rest are compared exactly.
     """
-    sketch_udf = F.pandas_udf(sketch, "bands array<long>, digest binary")
-    sketches = materialize(
-        texts.select("text_key", sketch_udf("text").alias("s")).select("text_key", "s.*").dropDuplicates(["text_key"]), "sketches"
-    )
 
     @F.pandas_udf("double")
     def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -136,11 +137,12 @@ def similar_links(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     digests = sketches.select("text_key", "digest")
     hubs = digests.select(F.col("text_key").alias("hub_key"), F.col("digest").alias("hub_digest"))
     promising = materialize(
-        candidate_pairs(sketches)
+        buckets.where("text_key != hub_key")
+        .select("text_key", "hub_key")
+        .distinct()
         .join(digests, "text_key")
         .join(hubs, "hub_key")
-        # Four standard errors below the threshold.
-        .where(agreement("digest", "hub_digest") >= threshold - 4 * (threshold * (1 - threshold) / COMPONENTS) ** 0.5)
+        .where(agreement("digest", "hub_digest") >= least_agreement(threshold))
         .select("text_key", "hub_key"),
         "promising-pairs",
     )
@@ -163,6 +165,93 @@ def similar_links(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     )
 
 
+def promising_texts(digests: np.ndarray, bands: np.ndarray, classes: np.ndarray, bucket: int, least: float) -> np.ndarray:
+    """Which texts of a bucket may be similar to one of another class; a pair counts in the first bucket it shares."""
+    found = np.zeros(len(classes), bool)
+    place = int(np.flatnonzero(bands[0] == bucket)[0])
+    for i in range(len(classes) - 1):
+        others = i + 1 + np.flatnonzero(classes[i + 1 :] != classes[i])
+        others = others[~(bands[others, :place] == bands[i, :place]).any(axis=1)]
+        others = others[(digests[others] == digests[i]).mean(axis=1) >= least]
+        found[others] = True
+        found[i] |= len(others) > 0
+    return found
+
+
+def links_between_classes(texts: list[str], classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all classes which any similar pair joins."""
+    hashes = WordHashes()
+    counts = [shingle_counts(text, hashes) for text in texts]
+    # The n-th occurrence of a shingle is an element of its own, so that multisets are compared as sets.
+    elements = [np.repeat(s, n) + (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)).astype(np.uint64) * _STEP for s, n in counts]
+    sizes = np.array([len(e) for e in elements])
+    distinct, element = np.unique(np.concatenate(elements), return_inverse=True)
+    starts, classes, links = np.r_[0, np.cumsum(sizes)], classes.copy(), []
+    for i in range(len(texts) - 1):
+        if (classes[i + 1 :] == classes[i]).all():
+            continue
+        mine = np.zeros(len(distinct), np.int64)
+        mine[element[starts[i] : starts[i + 1]]] = 1
+        shared = np.add.reduceat(mine[element[starts[i + 1] :]], starts[i + 1 : -1] - starts[i + 1])
+        for j in i + 1 + np.flatnonzero(shared / (sizes[i] + sizes[i + 1 :] - shared) >= threshold):
+            if classes[i] != classes[j]:
+                links.append((i, int(j)))
+                classes[classes == classes[j]] = classes[i]
+    return links
+
+
+def remaining_links(texts: DataFrame, sketches: DataFrame, buckets: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts that share a bucket but are in different classes after ``links``.
+
+    All such pairs are compared.  A large bucket is dealt into blocks, and every
+    two blocks meet in one task, which returns no more links than it has texts.
+    """
+    classes = connected_components(links, "text_key", "hub_key").withColumnRenamed("node", "text_key")
+    members = buckets.join(classes, "text_key", "left").withColumn("class", F.coalesce("component", "text_key"))
+    # The hub has been compared with all others.
+    members = materialize(members.where("text_key != hub_key").select("text_key", "bucket", "class"), "bucket-classes")
+    mixed = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = materialize(mixed.where("low != high").select("bucket", F.ceil(F.col("texts") / _BLOCK_TEXTS).cast("int").alias("blocks")), "mixed-buckets")
+    own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
+    met = members.join(broadcast_if_small(mixed), "bucket").select("text_key", "bucket", "class", F.explode(meetings).alias("meeting"))
+    least = least_agreement(threshold)
+
+    def screen(group: pd.DataFrame) -> pd.DataFrame:
+        digests = np.frombuffer(b"".join(group["digest"]), np.uint8).reshape(len(group), -1)
+        numbers = pd.factorize(group["class"])[0]
+        found = promising_texts(digests, np.stack(group["bands"]), numbers, group["bucket"].iloc[0], least)
+        return group.loc[found, ["text_key", "class", "bucket", "a", "b"]]
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        keys = group["text_key"].tolist()
+        found = links_between_classes(group["text"].tolist(), pd.factorize(group["class"])[0], threshold)
+        return pd.DataFrame({"text_key": [keys[i] for i, _ in found], "hub_key": [keys[j] for _, j in found]})
+
+    task = ["bucket", "a", "b"]
+    met = met.select("text_key", "class", "bucket", "meeting.a", "meeting.b").join(sketches, "text_key")
+    kept = materialize(met.groupBy(*task).applyInPandas(screen, "text_key binary, class binary, bucket long, a int, b int"), "untested-texts")
+    needed = broadcast_if_small(materialize(kept.select("text_key").distinct(), "untested-keys"))
+    bodies = texts.join(needed, "text_key").dropDuplicates(["text_key"])
+    return kept.join(bodies, "text_key").groupBy(*task).applyInPandas(compare, "text_key binary, hub_key binary")
+
+
+def similar_links(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """Links ``(text_key, hub_key)`` whose connected components are those of all pairs with at least ``threshold`` weighted similarity.
+
+    ``texts`` has ``text_key`` and ``text``, copies included.  Most links are
+    found by comparing texts with the hubs of their buckets; texts of a bucket
+    that this leaves in different classes are then compared with each other.
+    """
+    sketch_udf = F.pandas_udf(sketch, "bands array<long>, digest binary")
+    sketches = materialize(
+        texts.select("text_key", sketch_udf("text").alias("s")).select("text_key", "s.*").dropDuplicates(["text_key"]), "sketches"
+    )
+    buckets = shared_buckets(sketches)
+    links = materialize(hub_links(texts, sketches, buckets, threshold), "hub-links")
+    return links.unionByName(remaining_links(texts, sketches, buckets, links, threshold))
+
+
 def duplicate_classes(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY
 ) -> DataFrame:

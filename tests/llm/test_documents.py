@@ -49,6 +49,26 @@ def test_near_duplicates_match_brute_force(spark):
     assert bagminhash.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicate_classes_hold_every_similar_pair(spark, monkeypatch):
+    """Versions of one invented template, some of them alike only with versions that no bucket elects as hub."""
+    monkeypatch.setattr(bagminhash, "_BLOCK_TEXTS", 40)
+    base, draw, texts = words(150, 20), random.Random(1), []
+    for i in range(120):
+        version = list(base)
+        for k in draw.sample(range(0, 150, 5), 3):
+            version[k] = f"v{i}x{k}"
+        texts.append(" ".join(version))
+    hashes, classes = WordHashes(), list(range(120))
+    counts = [bagminhash.shingle_counts(text, hashes) for text in texts]
+    for i in range(120):
+        for j in range(i):
+            if bagminhash.overlap(counts[i], counts[j]) >= 0.8:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    found = {r.doc_id: r.class_id for r in bagminhash.near_duplicates(table(spark, list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(classes))
+
+
 def test_signatures_estimate_weighted_overlap():
     hashes = WordHashes()
     texts = ["a b c d e " * 40 + "q w e r t y", "a b c d e " * 25 + "q w e r t z"]
