@@ -1,9 +1,9 @@
 """URL filter: explicit host and path rules, then a tree of path templates learned per host.
 
 A path is cut into segments.  Segments with digits are identifiers and become
-wildcards; so do the children of a node with more branches than a site map has.
-Sibling branches whose labelled share of blocked pages doesn't differ beyond
-chance are merged.  A page that no rule decides is blocked when the labelled
+wildcards; so do the unlabelled children of a node with more branches than a site
+map has.  Labelled sibling branches whose share of blocked pages doesn't differ
+beyond chance are merged, apart from the unlabelled ones.  A page that no rule decides is blocked when the labelled
 pages of its template are, after smoothing, nearly all blocked.
 
 Everything is a Spark SQL expression over pages or over counts per distinct
@@ -67,16 +67,18 @@ def template_verdicts(shapes: DataFrame) -> DataFrame:
         branches = materialize(tree.groupBy("host", "template", "segment").agg(*sums), "url-branches")
         family = materialize(
             branches.groupBy("host", "template").agg(
-                F.count(F.lit(1)).alias("branches"), F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")
+                F.count(F.lit(1)).alias("branches"), F.count_if(F.col("labelled") > 0).alias("labelled_branches"), F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")
             ),
             "url-families",
         )
         rate = F.try_divide("all_blocked", "all_labelled")
         error = F.sqrt(F.try_divide(rate * (1 - rate), F.col("labelled")))
-        alike = (F.col("labelled") > 0) & (F.abs(F.try_divide("blocked", "labelled") - rate) <= MERGE_ERRORS * error)
-        wild = (F.col("branches") > MAX_BRANCHES) | ((F.col("branches") > 1) & F.coalesce(alike, F.lit(False)))
+        alike = (F.col("labelled_branches") > 1) & (F.abs(F.try_divide("blocked", "labelled") - rate) <= MERGE_ERRORS * error)
+        # No path holds "#" or "?", so joined branches never take the name of another one.
+        name = F.when(F.col("segment") == "", "")
+        name = name.when((F.col("labelled") > 0) & alike, "*#").when((F.col("labelled") == 0) & (F.col("branches") > MAX_BRANCHES), "*?")
         named = branches.join(family, ["host", "template"]).select(
-            "host", "template", "segment", F.when(wild & (F.col("segment") != ""), "*").otherwise(F.col("segment")).alias("name")
+            "host", "template", "segment", name.otherwise(F.col("segment")).alias("name")
         )
         tree = tree.join(named, ["host", "template", "segment"]).select(
             "host", "shape", "pages", "labelled", "blocked", F.concat_ws("/", "template", "name").alias("template")
