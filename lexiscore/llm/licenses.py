@@ -10,19 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiscore.llm.license_notices import LICENSE_NOTICES
 from lexiscore.llm.words import WordHashes, shingles
 
-# Standard notices by SPDX identifier (a suffix tells several notices of one license apart).
-LICENSE_NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0 program": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "MIT": "Released under the MIT License",
-    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
-}
 GRAM_WORDS = 3
 WINDOW = 2
 BAND = 4
@@ -65,6 +55,8 @@ class LicenseIndex:
         hashes = WordHashes()
         self.names = sorted(templates)
         self.words = [hashes.of(_WORD.findall(templates[name].lower())) for name in self.names]
+        # A license of another version is another license.
+        self.versions = [hashes.of({w for w in _WORD.findall(templates[name].lower()) if w.isdigit()}) for name in self.names]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
             grams = shingles(words, GRAM_WORDS)
@@ -73,7 +65,7 @@ class LicenseIndex:
         self.known = np.array(sorted(self.places), np.uint64)
 
     def scan(self, text: str | None, hashes: WordHashes, min_coverage: float = MIN_COVERAGE) -> list[dict]:
-        """Matches as license, coverage, and character span, in text order."""
+        """Matches as license, coverage, and character span, in text order; of those that overlap, the best."""
         words = hashes.of(_WORD.findall(text.lower())) if text else np.zeros(0, np.uint64)
         grams = shingles(words, GRAM_WORDS)
         hits = np.flatnonzero(np.isin(grams, self.known))
@@ -87,18 +79,28 @@ class LicenseIndex:
             template, begin = self.words[number], max(start - BAND, 0)
             padded = np.concatenate([np.zeros(begin - (start - BAND), np.uint64), words[begin : start + len(template) + BAND]])
             count, first, last = align(template, padded)
-            if count >= min_coverage * len(template):
+            inserted = last - first + 1 - count
+            if count >= min_coverage * (len(template) + inserted):
                 first, last = first + start - BAND, last + start - BAND
-                ends[number] = last + 1
-                found.append({"license": self.names[number], "coverage": count / len(template), "start": spans[first][0], "stop": spans[last][1]})
-        return sorted(found, key=lambda match: (match["start"], match["license"]))
+                if np.isin(self.versions[number], words[first : last + 1]).all():
+                    ends[number] = last + 1
+                    # Words that agree less those missing or put in.
+                    found.append((2 * count - len(template) - inserted, first, last, number, count / (len(template) + inserted)))
+        best: list[tuple] = []
+        for match in sorted(found, key=lambda match: (-match[0], match[1:])):
+            if all(match[2] < first or last < match[1] for _, first, last, _, _ in best):
+                best.append(match)
+        return [
+            {"license": self.names[number], "coverage": coverage, "start": spans[first][0], "stop": spans[last][1]}
+            for _, first, last, number, coverage in sorted(best, key=lambda match: match[1])
+        ]
 
 
 def with_licenses(documents: DataFrame, output: str = "licenses", text_col: str = "text", templates: Mapping[str, str] = LICENSE_NOTICES) -> DataFrame:
     """Add ``output``: every license notice in the text with matched share and character span.
 
-    Case and punctuation don't matter, and words may be missing or put in up to
-    the band's width.  NULL and empty texts get an empty array.
+    Case and punctuation don't matter; words that are missing or put in lower the
+    share, and a version number must be the notice's own.  NULL and empty texts get an empty array.
     """
     index = LicenseIndex(templates)
 

@@ -141,6 +141,19 @@ def test_license_notices(spark):
     assert (match.license, match.coverage) == ("GPL-3.0", 1.0) and rows[0][1][match.start : match.stop] == notice
 
 
+def test_related_licenses_are_told_apart():
+    index, gpl = licenses.LicenseIndex(licenses.LICENSE_NOTICES), "This work is licensed under the GNU General Public License, version 2"
+    texts = {
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "GPL-2.0": gpl,
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "BSD-3-Clause": licenses.LICENSE_NOTICES["BSD-3-Clause text"],
+    }
+    for name, text in texts.items():
+        assert [match["license"].split()[0] for match in index.scan(text, WordHashes())] == [name]
+    assert index.scan("Released under the Foo License", WordHashes()) == []
+
+
 def test_text_likelihoods(spark):
     texts = [(i, "The cat sat on the mat and the dog sat on the cat " * 5) for i in range(6)]
     documents = table(spark, [*texts, (10, "zqx jvk wpf " * 20), *ODD])
