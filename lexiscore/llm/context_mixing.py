@@ -38,6 +38,7 @@ _END = b"\n"
 _CELLS = 33
 _CHUNK_BYTES = 5_000_000
 _HELD_SEQUENCES = 2_000_000
+_ROUNDS = 3  # passes over the corpus in which the weights learn
 _CONFIDENCES = 4  # gates tell how often the longest context was seen: once, up to 4, up to 32 times, or more
 # Shares of the text's own words in a blend; all blends start with equal weight.
 _BLENDS = (0.0, 0.02, 0.07, 0.2, 0.5, 0.9)
@@ -162,8 +163,12 @@ class ContextMixer:
             margin += weights[gate] * known
         return np.clip(margin, -12, 12, out=margin)
 
-    def learn(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.1, batch: int = 1024) -> None:
-        """One online pass: weights follow the error of each batch of sequences, seen ``times`` often."""
+    def learn(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.1, batch: int = 1024) -> np.ndarray:
+        """One online pass: weights follow the error of each batch of sequences, seen ``times`` often.
+
+        Returns how much every gate has learned from.
+        """
+        learned = np.zeros(len(self.weights))
         for start in range(0, len(codes), batch):
             part, seen = codes[start : start + batch], np.sqrt(times[start : start + batch])
             contexts = context_hashes(part)
@@ -173,6 +178,8 @@ class ContextMixer:
                 step = np.stack([np.bincount(gate, error * known, len(self.weights)) for known in odds], axis=1)
                 total = np.bincount(gate, seen, len(step))[:, None]
                 self.weights += rate * step / np.maximum(total, 1)
+                learned += total[:, 0]
+        return learned
 
     def cells(self, margin: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return gate * _CELLS + np.rint((margin + 12) / 24 * (_CELLS - 1)).astype(np.int64)
@@ -301,33 +308,37 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
     shared = context.broadcast(table)
     model = ContextMixer(shared)
 
-    def averaged(result) -> np.ndarray | None:
-        """Mean over the partitions of what ``result`` makes of each, by the number of its sequences."""
-        weights = model.weights
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total, size = 0, 0
-            for batch in batches:
-                mixer = ContextMixer(shared, weights.copy())
-                total = total + len(batch) * result(mixer, batch["sequence"].to_numpy(), batch["times"].to_numpy())
-                size += len(batch)
-            if size:
-                yield pd.DataFrame({"place": np.arange(total.size), "total": total.ravel(), "size": size})
-
-        rows = sequences.mapInPandas(run, "place int, total double, size long").groupBy("place").agg(F.sum("total"), F.sum("size")).collect()
-        return np.array([total / size for _, total, size in sorted(rows)]) if rows else None
-
-    def learned(mixer: ContextMixer, codes: np.ndarray, times: np.ndarray) -> np.ndarray:
-        order = np.random.default_rng(len(codes)).permutation(len(codes))
-        for _ in range(2):
-            mixer.learn(codes[order], times[order])
-        return mixer.weights
-
-    weights = averaged(learned)
-    if weights is not None:
-        model.weights = weights.reshape(model.weights.shape)
-        rates = averaged(lambda mixer, codes, times: mixer.rates(codes, times) / len(codes))
-        model.refined = rates.reshape(-1, 2) * sequences.count()
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The weights after all batches of a partition, times what their gates learned from."""
+        mixer, learned = ContextMixer(shared, weights.copy()), np.zeros(len(weights))
+        for number, batch in enumerate(batches):
+            order = np.random.default_rng(number).permutation(len(batch))
+            learned += mixer.learn(batch["sequence"].to_numpy()[order], batch["times"].to_numpy()[order])
+        size = np.repeat(learned, CONTEXTS)
+        yield pd.DataFrame({"place": np.arange(size.size), "total": mixer.weights.ravel() * size, "size": size})[size > 0]
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mixer, total = ContextMixer(shared, weights), np.zeros(len(weights) * _CELLS * 2)
+        for batch in batches:
+            total += mixer.rates(batch["sequence"].to_numpy(), batch["times"].to_numpy())
+        yield pd.DataFrame({"place": np.arange(total.size), "total": total, "size": 1.0})[total > 0]
+
+    def summed(step) -> np.ndarray:
+        """Place, total and size over all partitions."""
+        rows = sequences.mapInPandas(step, "place int, total double, size double").groupBy("place").agg(F.sum("total"), F.sum("size"))
+        return np.array([tuple(row) for row in rows.collect()], np.float64).reshape(-1, 3).T
+
+    weights = model.weights
+    for _ in range(_ROUNDS):
+        place, total, size = summed(learn)
+        # Gates that met nothing keep their weights.
+        weights = weights.copy()
+        weights.reshape(-1)[place.astype(np.int64)] = total / size
+    place, total, _ = summed(rate)
+    if len(place):
+        model.weights, refined = weights, np.zeros(len(weights) * _CELLS * 2)
+        refined[place.astype(np.int64)] = total
+        model.refined = refined.reshape(-1, 2)
     return model
 
 

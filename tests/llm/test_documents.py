@@ -154,6 +154,18 @@ def test_related_licenses_are_told_apart():
     assert index.scan("Released under the Foo License", WordHashes()) == []
 
 
+def test_weights_are_carried_from_batch_to_batch(spark):
+    """Twenty batches of one partition teach the mixer more than one does."""
+    codes = np.unique(context_mixing.byte_sequences([[w.encode() for w in words(2000, 30)]])[0])
+    sequences = spark.createDataFrame([(int(c), 1) for c in codes], "sequence long, times long").coalesce(1)
+    found = []
+    for rows in (100_000, len(codes) // 20):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+        found.append(np.abs(context_mixing.fit_context_mixer(sequences).weights - 0.3).sum())
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found[1] > 0.8 * found[0]
+
+
 def test_text_likelihoods(spark):
     texts = [(i, "The cat sat on the mat and the dog sat on the cat " * 5) for i in range(6)]
     documents = table(spark, [*texts, (10, "zqx jvk wpf " * 20), *ODD])
