@@ -82,12 +82,16 @@ def score_versions(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return stats.select(*out)
 
 
+def _batch_name(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch within its checkpoint: a restart skips what it wrote, another checkpoint adds to the sink."""
+    return f"{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:12]}-{batch_id}"
+
+
 def _batch_writer(sink: str, checkpoint: str, transform):
-    """Writes each micro-batch once per checkpoint: a restart skips what it wrote, another checkpoint adds to the sink."""
-    run = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    """Writes each transformed micro-batch once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(transform(batch), sink, f"{run}-{batch_id}")
+        write_batch_once(transform(batch), sink, _batch_name(checkpoint, batch_id))
 
     return write
 
@@ -172,12 +176,11 @@ def start_current_scoring(
 ) -> StreamingQuery:
     """Score the newest version of each review in every batch under all four profiles."""
     vocabulary = profile_vocabulary(tables, ALL_PROFILES)
-
     table = current_scores_table(stream.sparkSession, sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         newest = reviews.newest_per_key(score_versions(batch, vocabulary), "review_id", VERSION)
-        table.write_batch(newest, str(batch_id))
+        table.write_batch(newest, _batch_name(checkpoint, batch_id))
 
     return _start(stream, write, checkpoint, available_now)
 

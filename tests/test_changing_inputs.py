@@ -23,7 +23,7 @@ def split_folder(spark, sf0001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("split"))
     spark.read.parquet(f"{sf0001}/review_crawl.parquet").repartition(12).write.parquet(f"{folder}/review_crawl.parquet")
     for table in TABLES:
-        shutil.copy(f"{sf0001}/{table}.parquet", folder)
+        shutil.copyfile(f"{sf0001}/{table}.parquet", f"{folder}/{table}.parquet")
     return folder
 
 
@@ -68,10 +68,23 @@ def test_late_files_and_a_new_checkpoint_add_rows(spark, split_folder, tmp_path)
     assert first < second < third == jobs.sentiment_bing(spark, split_folder).count()
 
 
+def test_a_new_checkpoint_adds_to_the_current_scores(spark, split_folder, tmp_path):
+    files = sorted(f for f in os.listdir(f"{split_folder}/review_crawl.parquet") if f.endswith(".parquet"))
+    tables, sink = ReviewTables.from_folder(spark, split_folder), str(tmp_path / "versions")
+    for part in (0, 1):
+        os.makedirs(tmp_path / f"landed{part}")
+        for name in files[part::2]:
+            shutil.copyfile(f"{split_folder}/review_crawl.parquet/{name}", tmp_path / f"landed{part}" / name)
+        stream = landed_records(spark, str(tmp_path / f"landed{part}"))
+        stream_scoring.start_current_scoring(stream, tables, sink, str(tmp_path / f"checkpoint{part}")).awaitTermination()
+    want = jobs.score_current_reviews(spark, split_folder)
+    assert rows(stream_scoring.read_current_scores(spark, sink)) == rows(want)
+
+
 def test_a_changed_word_list_counts_at_once(spark, sf0001, tmp_path):
     folder = str(tmp_path)
     for table in ("review_crawl", *TABLES):
-        shutil.copy(f"{sf0001}/{table}.parquet", folder)
+        shutil.copyfile(f"{sf0001}/{table}.parquet", f"{folder}/{table}.parquet")
     before = jobs.accuracy_bing(spark, folder).first()
     swapped = F.when(F.col("sentiment") == "positive", "negative").otherwise("positive")
     words = spark.read.parquet(f"{sf0001}/polarity_lexicon.parquet").withColumn("sentiment", swapped).toPandas()

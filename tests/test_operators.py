@@ -77,8 +77,8 @@ def test_approximate_summary_stays_within_rank_bound(spark):
 
 def test_smooth_matches_local_quadratic_fit(spark):
     y = [3, 5, 4, 8, 9, 12, 11, 15, 18, 17]
-    points = spark.createDataFrame([(float(i + 1), float(v)) for i, v in enumerate(y)], "x double, y double")
-    out = {round(r.x, 6): r for r in smooth(points, "x", "y", grid=19).collect()}
+    points = spark.createDataFrame([(float(i + 1), float(v), 0.5) for i, v in enumerate(y)], "x double, y double, error double")
+    out = {round(r.x, 6): r for r in smooth(points, "x", "y", "error", grid=19).collect()}
     assert out[1.0].fit == pytest.approx(3.272379, abs=1e-6)
     assert out[5.5].fit == pytest.approx(10.342142, abs=1e-6)
     assert out[10.0].fit == pytest.approx(17.735118, abs=1e-6)
@@ -87,8 +87,8 @@ def test_smooth_matches_local_quadratic_fit(spark):
 
 
 def test_smooth_default_grid_has_80_points(spark):
-    points = spark.createDataFrame([(float(i), float(i * i)) for i in range(6)], "x double, y double")
-    rows = smooth(points, "x", "y").collect()
+    points = spark.createDataFrame([(float(i), float(i * i), 0.5) for i in range(6)], "x double, y double, error double")
+    rows = smooth(points, "x", "y", "error").collect()
     assert len(rows) == 80 and rows[0].x == 0.0 and rows[-1].x == pytest.approx(5.0)
 
 
