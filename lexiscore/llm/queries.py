@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.llm import bagminhash, boilerplate, context_mixing, divergence, licenses, mixture, quality_model, tiling, url_templates, warc
+from lexiscore.llm import bagminhash, boilerplate, context_mixing, divergence, infill, licenses, mixture, quality_model, tiling, url_templates, warc
 from lexiscore.session import scratch_path
 
 # A document with at least this score passes as good quality.
@@ -99,3 +99,13 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered capture index of all pages after writing them to WARC archives and reading those back."""
     return warc.capture_history(table(spark, folder, "pages"), scratch_path(spark, "archives"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    made = infill.with_infill(table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "infill.n", "infill.form", "infill.prefix_chars", "infill.middle_chars",
+        F.sha2(F.col("infill.output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(infill.restored_text().cast("binary"), 256).alias("restored_sha256"),
+    )
