@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscore.llm import bagminhash, boilerplate, context_mixing, divergence, infill, licenses, mixture, quality_model, tiling, url_templates, warc
+from lexiscore.llm import bagminhash, boilerplate, context_mixing, divergence, hnsw, infill, licenses, mixture, quality_model, tiling, url_templates, warc
 from lexiscore.session import scratch_path
 
 # A document with at least this score passes as good quality.
@@ -109,3 +109,9 @@ def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("infill.output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(infill.restored_text().cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    embeddings = table(spark, folder, "embeddings")
+    return hnsw.nearest_neighbours(hnsw.build_index(embeddings), embeddings.where("vec_id % 50 = 0"))
