@@ -4,8 +4,9 @@
     python -m lexiscore --list
 
 The input folder holds review_crawl, polarity_lexicon, graded_lexicon,
-emotion_lexicon and stop_words as Parquet.  OUTPUT must not exist yet.  Spark settings (master, memory,
-spark.checkpoint.dir, ...) come from spark-submit or the environment as usual.
+emotion_lexicon and stop_words as Parquet.  OUTPUT must not exist yet; jobs that write several tables fill it with
+a folder for each, in formats of their own.  Spark settings (master, memory, spark.checkpoint.dir, ...) come from
+spark-submit or the environment as usual.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lexiscore.plans import insights, jobs, report, streams
+from lexiscore.plans import insights, jobs, learning, report, streams
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, insights, streams, report):
+    for module in (jobs, insights, learning, streams, report):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "folder"]:
@@ -48,6 +49,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"lexiscore {args.job}").getOrCreate()
+    if "output" in inspect.signature(registry[args.job]).parameters:
+        if args.format != "parquet":
+            parser.error(f"{args.job} writes several tables, in formats of their own")
+        registry[args.job](spark, args.input, output=args.output)
+        return 0
     result = registry[args.job](spark, args.input)
     if args.format == "markdown":
         if args.job != "sentiment_report":

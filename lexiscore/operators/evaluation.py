@@ -71,6 +71,36 @@ def error_share(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     return shares.where(F.col("share") > F.lit(min_share))
 
 
+def error_report(rows: DataFrame) -> DataFrame:
+    """Every error table of one scoring job from a single pass over its rows.
+
+    ``part`` says what a line counts: ``all`` rows, those of one true
+    ``rating``, those with one signed ``residual``, or one ``outcome`` (rating,
+    label where there is one, and prediction).  ``share`` is of all rows;
+    ``accuracy`` is hits over rows, NULL residuals included.
+    """
+    outcome = [c for c in ("rating", "label", "prediction") if c in rows.columns]
+    parts = {"all": [], "rating": ["rating"], "residual": ["residual"], "outcome": outcome}
+    keys = [*outcome, "residual"]
+    grouped = rows.groupingSets([[F.col(c) for c in part] for part in parts.values()], *keys).agg(
+        F.grouping_id().alias("left_out"),
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(_hit()).alias("hits"),
+        F.count_if(_miss()).alias("misses"),
+        F.avg(F.abs(F.col("residual"))).alias("mean_abs_error"),
+    )
+    # The grouping id has one bit per key, set where the key is left out; the first key has the highest.
+    left_out = {name: sum(1 << (len(keys) - 1 - i) for i, key in enumerate(keys) if key not in part) for name, part in parts.items()}
+    part = F.coalesce(*[F.when(F.col("left_out") == number, name) for name, number in left_out.items()])
+    # A line per group, few enough for one window.
+    total = F.max("n_reviews").over(Window.partitionBy())
+    counted = F.col("n_reviews").cast("double")
+    return grouped.select(
+        part.alias("part"), *keys, "n_reviews", (counted / total).alias("share"), "hits", "misses",
+        F.try_divide(F.col("hits").cast("double"), counted).alias("accuracy"), "mean_abs_error",
+    )
+
+
 def profile_comparison(stacked: DataFrame) -> DataFrame:
     """Per profile: scored rows, hits, misses, accuracy and mean absolute residual."""
     return stacked.groupBy("profile").agg(

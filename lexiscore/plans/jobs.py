@@ -3,7 +3,8 @@
 Each public function takes a SparkSession and the folder holding the input
 tables (``review_crawl``, ``polarity_lexicon``, ``graded_lexicon``,
 ``emotion_lexicon``, ``stop_words`` as Parquet) and returns a DataFrame;
-nothing is collected.  Records are keyed by their position in the scan;
+nothing is collected.  Jobs with an ``output`` also keep their tables below that
+folder, which must not exist yet (by default a new one in the checkpoint folder).  Records are keyed by their position in the scan;
 jobs that show per-record results label them with the record's number in
 file order by joining the narrow numbering table, and jobs that show the
 text or tokens with ids number the records themselves (``prepare_reviews``).
@@ -24,7 +25,7 @@ from lexiscore.operators import evaluation, profiling, reviews, scoring, tokens
 from lexiscore.operators.histogram import histogram
 from lexiscore.operators.smoothing import smooth
 from lexiscore.operators.vocabulary import scoring_vocabulary
-from lexiscore.session import spread
+from lexiscore.session import scratch_path, spread
 from lexiscore.sources.tables import ReviewTables
 
 SCORED_COLUMNS = ("id", "rating", "label", "word_count", "score", "prediction", "residual")
@@ -172,24 +173,40 @@ def tokenize_regex(spark: SparkSession, folder: str, separator: str = WHITESPACE
 # scoring jobs
 
 
-def sentiment_bing(spark: SparkSession, folder: str) -> DataFrame:
-    """Polarity-list job: share of positive matches, positive when above one half."""
-    return scoring_job(_load(spark, folder), BING)
+def write_scores(scored: DataFrame, output: str) -> DataFrame:
+    """Write a scored table to ``output`` once, and from the stored rows its error tables; the stored rows are returned.
+
+    ``scores`` is Parquet, ``report`` headed CSV (see ``evaluation.error_report``).
+    """
+    scored.write.parquet(f"{output}/scores")
+    stored = scored.sparkSession.read.parquet(f"{output}/scores")
+    report = _in_key_order(evaluation.error_report(stored), "part", "rating", "prediction", "residual")
+    report.write.option("header", True).csv(f"{output}/report")
+    return stored
+
+
+def _scored_and_reported(spark: SparkSession, folder: str, output: str | None, profile: Profile) -> DataFrame:
+    return write_scores(scoring_job(_load(spark, folder), profile), output or scratch_path(spark, f"scored-{profile.name}"))
+
+
+def sentiment_bing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Polarity-list job: share of positive matches, positive when above one half; writes scores and report."""
+    return _scored_and_reported(spark, folder, output, BING)
 
 
-def sentiment_afinn(spark: SparkSession, folder: str) -> DataFrame:
-    """Graded-list job scored by sign, digit tokens dropped."""
-    return scoring_job(_load(spark, folder), AFINN)
+def sentiment_afinn(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Graded-list job scored by sign, digit tokens dropped; writes scores and report."""
+    return _scored_and_reported(spark, folder, output, AFINN)
 
 
-def sentiment_nrc(spark: SparkSession, folder: str) -> DataFrame:
-    """Emotion-list job: every tag of a matched word votes."""
-    return scoring_job(_load(spark, folder), NRC)
+def sentiment_nrc(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Emotion-list job: every tag of a matched word votes; writes scores and report."""
+    return _scored_and_reported(spark, folder, output, NRC)
 
 
-def rating_ordinal(spark: SparkSession, folder: str) -> DataFrame:
-    """Star-rating job: 0-5 recode of the graded list, stars by ceiling."""
-    return scoring_job(_load(spark, folder), ORDINAL)
+def rating_ordinal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Star-rating job: 0-5 recode of the graded list, stars by ceiling; writes scores and report."""
+    return _scored_and_reported(spark, folder, output, ORDINAL)
 
 
 def polarity_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from lexiscore.functions.profiles import BING, ORDINAL
 from lexiscore.plans import jobs
+from lexiscore.sources.tables import ReviewTables
 
 
 def _plan(df) -> str:
@@ -37,9 +39,11 @@ def test_latest_versions_combines_before_shuffle(spark, sf001):
     assert "partial_max" in plan
 
 
-@pytest.mark.parametrize("job", [jobs.sentiment_bing, jobs.rating_ordinal, jobs.score_current_reviews])
+@pytest.mark.parametrize(
+    "job", [lambda tables: jobs.scoring_job(tables, BING), lambda tables: jobs.scoring_job(tables, ORDINAL), jobs.score_current]
+)
 def test_text_is_not_moved_to_number_or_pick_versions(spark, sf001, job):
-    plan = _plan(job(spark, sf001))
+    plan = _plan(job(ReviewTables.from_folder(spark, sf001)))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     text_scans = [s for s in schemas if "review:string" in s]
     assert text_scans and all("crawl_file" not in s for s in text_scans)
