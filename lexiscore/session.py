@@ -98,8 +98,8 @@ def target_partitions(df: DataFrame) -> int:
         floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     except ValueError:
         floor = 200
-    target = _parse_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    unknown = _parse_bytes(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    target = parse_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    unknown = parse_bytes(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
     try:
         plan = df._jdf.queryExecution().optimizedPlan()
         estimate = int(str(plan.stats().sizeInBytes()))
@@ -113,7 +113,7 @@ def target_partitions(df: DataFrame) -> int:
     return max(floor, min(size // max(target, 1) + 1, MAX_PARTITIONS))
 
 
-def _parse_bytes(text: str) -> int:
+def parse_bytes(text: str) -> int:
     units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
     value = text.strip().lower()
     for suffix in sorted(units, key=len, reverse=True):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 
@@ -15,11 +15,20 @@ def read_by_header(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     first file's.  Further columns are ignored.
     """
     paths = paths if isinstance(paths, str) else list(paths)
-    reader = lambda: spark.read.options(header=True, enforceSchema=False, **options)
-    names = reader().csv(paths).columns or schema.names  # no files, no header
+    fields = {field.name: field for field in schema}
+    names = header_names(spark, paths, schema, options)
+    in_file_order = T.StructType([fields.get(name, T.StructField(name, T.StringType())) for name in names])
+    return _reader(spark, options).schema(in_file_order).csv(paths).select(*schema.names)
+
+
+def header_names(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, options: Mapping[str, object]) -> list[str]:
+    """The column names of the first file, in its order; all of ``schema`` must be among them."""
+    names = _reader(spark, options).csv(paths).columns or schema.names  # no files, no header
     missing = [name for name in schema.names if name not in names]
     if missing:
         raise ValueError(f"{paths}: no column named {', '.join(missing)} in the header {names}")
-    fields = {field.name: field for field in schema}
-    in_file_order = T.StructType([fields.get(name, T.StructField(name, T.StringType())) for name in names])
-    return reader().schema(in_file_order).csv(paths).select(*schema.names)
+    return names
+
+
+def _reader(spark: SparkSession, options: Mapping[str, object]) -> DataFrameReader:
+    return spark.read.options(header=True, enforceSchema=False, **options)

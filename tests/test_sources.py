@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
-from lexiscore.sources.csv_reviews import read_first_available, read_reviews_csv
+from lexiscore.sources.csv_records import read_csv_records
+from lexiscore.sources.csv_reviews import prepare_review_export, read_first_available, read_reviews_csv
 from lexiscore.sources.lexicon_files import load_lexicon_file
 
 # Made-up review export with quoted commas, doubled quotes, a line break, NA and an empty field.
@@ -107,8 +108,6 @@ def test_default_stop_words(spark):
 
 
 def test_prepare_review_export_numbers_in_file_order(spark):
-    from lexiscore.sources.csv_reviews import prepare_review_export
-
     root = tempfile.mkdtemp(prefix="lexiscore-export-")
     folder = os.path.join(root, "export")
     os.makedirs(folder)
@@ -123,3 +122,28 @@ def test_prepare_review_export_numbers_in_file_order(spark):
         (4, "fourth", 5, 1),
         (5, "fifth\nline", None, None),
     ]
+
+
+# Made-up reviews whose quoted line breaks fall on either side of most split ends, and one longer than a split.
+TRICKY = ['plain', 'two\nlines', 'said ""so""\n\nand ""left""', 'a, b\r\nc', '', 'NA', 'é漢😀\n', '\n' * 40, 'long\n' * 60]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, ending):
+    folder = tempfile.mkdtemp(prefix="lexiscore-large-csv-")
+    lines = [f'"{TRICKY[i % len(TRICKY)]}",{i % 6}' for i in range(300)]
+    _write(folder, "b.csv", ending.join(["Review,Rating", *lines, ""]))
+    _write(folder, "a.csv", ending.join(["Review,Rating", "", "first,1", '"last\none",2']))
+    whole = [tuple(r) for r in prepare_review_export(spark, [folder]).orderBy("id").collect()]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+    try:
+        many = prepare_review_export(spark, [folder])
+        records = read_csv_records(spark, folder)
+        assert records.select("file", "start").distinct().count() > 20
+        assert [tuple(r) for r in many.orderBy("id").collect()] == whole
+        _write(folder, "c.csv", "Rating,Review\n1,other order\n")
+        with pytest.raises(Exception, match="header"):
+            read_reviews_csv(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(whole) == 302 and whole[0][1] == "first"
