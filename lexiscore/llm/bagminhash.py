@@ -26,8 +26,9 @@ COMPONENTS = 128
 BAND_ROWS = 4
 # Signature agreement may fall this many standard errors below the threshold before a pair is given up.
 _ERRORS = 6
-# Texts of a bucket that one task compares with as many others.
-_BLOCK_TEXTS = 1000
+# Texts of a bucket, and their characters, that one task compares with as many others.
+_BLOCK_TEXTS = 8192
+_BLOCK_CHARACTERS = 8_000_000
 _BATCH_SHINGLES = 300_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,23 +100,23 @@ def overlap(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.nda
 
 
 def shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``text_key, bucket, hub_key`` for every band that several texts share.
+    """``text_key, characters, bucket, hub_key`` for every band that several texts share.
 
     Every bucket elects as hub the text that has the most company over all its
     buckets: the version a group of copies was made from.
     """
-    placed = sketches.select("text_key", F.explode("bands").alias("bucket"))
+    placed = sketches.select("text_key", "characters", F.explode("bands").alias("bucket"))
     sizes = materialize(placed.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
     company = materialize(
-        placed.join(sizes, "bucket").groupBy("text_key").agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets")),
+        placed.join(sizes, "bucket").groupBy("text_key", "characters").agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets")),
         "bucket-company",
     )
-    shared = company.select("text_key", "company", F.explode("buckets").alias("bucket"))
+    shared = company.select("text_key", "characters", "company", F.explode("buckets").alias("bucket"))
     hubs = materialize(
         shared.groupBy("bucket").agg(F.max(F.struct("company", "text_key")).alias("top")).select("bucket", F.col("top.text_key").alias("hub_key")),
         "bucket-hubs",
     )
-    return shared.join(hubs, "bucket").select("text_key", "bucket", "hub_key")
+    return shared.join(hubs, "bucket").select("text_key", "characters", "bucket", "hub_key")
 
 
 def least_agreement(threshold: float) -> float:
@@ -200,21 +201,32 @@ def links_between_classes(texts: list[str], classes: np.ndarray, threshold: floa
     return links
 
 
-def remaining_links(texts: DataFrame, sketches: DataFrame, buckets: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Links between texts that share a bucket but are in different classes after ``links``.
+def meetings(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """``text_key, class, bucket, a, b``: the tasks in which texts of a bucket meet those of other classes.
 
-    All such pairs are compared.  A large bucket is dealt into blocks, and every
-    two blocks meet in one task, which returns no more links than it has texts.
+    A bucket that ``links`` leave with one class needs none.  Others are one
+    block, so a text moves once per bucket however many variants a template has;
+    only buckets that would not fit into a task are dealt into several blocks,
+    of which every two meet.
     """
     classes = connected_components(links, "text_key", "hub_key").withColumnRenamed("node", "text_key")
     members = buckets.join(classes, "text_key", "left").withColumn("class", F.coalesce("component", "text_key"))
     # The hub has been compared with all others.
-    members = materialize(members.where("text_key != hub_key").select("text_key", "bucket", "class"), "bucket-classes")
-    mixed = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts"), F.min("class").alias("low"), F.max("class").alias("high"))
-    mixed = materialize(mixed.where("low != high").select("bucket", F.ceil(F.col("texts") / _BLOCK_TEXTS).cast("int").alias("blocks")), "mixed-buckets")
+    members = materialize(members.where("text_key != hub_key").select("text_key", "characters", "bucket", "class"), "bucket-classes")
+    needed = F.greatest(F.count(F.lit(1)) / _BLOCK_TEXTS, F.sum("characters") / _BLOCK_CHARACTERS)
+    mixed = members.groupBy("bucket").agg(F.greatest(F.ceil(needed), F.lit(1)).cast("int").alias("blocks"), F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = materialize(mixed.where("low != high").select("bucket", "blocks"), "mixed-buckets")
     own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
-    met = members.join(broadcast_if_small(mixed), "bucket").select("text_key", "bucket", "class", F.explode(meetings).alias("meeting"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
+    met = members.join(broadcast_if_small(mixed), "bucket").select("text_key", "class", "bucket", F.explode(pairs).alias("meeting"))
+    return met.select("text_key", "class", "bucket", "meeting.a", "meeting.b")
+
+
+def remaining_links(texts: DataFrame, sketches: DataFrame, buckets: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts that share a bucket but are in different classes after ``links``.
+
+    All such pairs are compared; a task returns no more links than it has texts.
+    """
     least = least_agreement(threshold)
 
     def screen(group: pd.DataFrame) -> pd.DataFrame:
@@ -229,7 +241,7 @@ def remaining_links(texts: DataFrame, sketches: DataFrame, buckets: DataFrame, l
         return pd.DataFrame({"text_key": [keys[i] for i, _ in found], "hub_key": [keys[j] for _, j in found]})
 
     task = ["bucket", "a", "b"]
-    met = met.select("text_key", "class", "bucket", "meeting.a", "meeting.b").join(sketches, "text_key")
+    met = meetings(buckets, links).join(sketches, "text_key")
     kept = materialize(met.groupBy(*task).applyInPandas(screen, "text_key binary, class binary, bucket long, a int, b int"), "untested-texts")
     needed = broadcast_if_small(materialize(kept.select("text_key").distinct(), "untested-keys"))
     bodies = texts.join(needed, "text_key").dropDuplicates(["text_key"])
@@ -245,7 +257,10 @@ def similar_links(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """
     sketch_udf = F.pandas_udf(sketch, "bands array<long>, digest binary")
     sketches = materialize(
-        texts.select("text_key", sketch_udf("text").alias("s")).select("text_key", "s.*").dropDuplicates(["text_key"]), "sketches"
+        texts.select("text_key", F.length("text").alias("characters"), sketch_udf("text").alias("s"))
+        .select("text_key", "characters", "s.*")
+        .dropDuplicates(["text_key"]),
+        "sketches",
     )
     buckets = shared_buckets(sketches)
     links = materialize(hub_links(texts, sketches, buckets, threshold), "hub-links")

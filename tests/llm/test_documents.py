@@ -29,6 +29,22 @@ def table(spark, rows):
 ODD = [(None, None), (900, None), (901, ""), (902, " \n "), (903, "one"), (903, "one")]
 
 
+def test_a_larger_group_of_variants_moves_rows_in_proportion(spark):
+    """Variants of one template that are too different to be one class all stay in play."""
+    base, moved = words(120, 1), []
+    for count in (600, 1200):
+        draw = random.Random(count)
+        variants = [" ".join(word if draw.random() > 0.05 else f"new{i}x{k}" for k, word in enumerate(base)) for i in range(count)]
+        texts = spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string")
+        keyed = bagminhash.with_text_key(texts, "text")
+        sketch = F.pandas_udf(bagminhash.sketch, "bands array<long>, digest binary")("text")
+        sketches = keyed.select("text_key", F.length("text").alias("characters"), sketch.alias("s")).select("text_key", "characters", "s.*")
+        buckets = bagminhash.shared_buckets(bagminhash.materialize(sketches, "sketches"))
+        links = bagminhash.hub_links(keyed, sketches, buckets, 0.8)
+        moved.append(bagminhash.meetings(buckets, links).count())
+    assert count < moved[1] < 2.5 * moved[0]
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = words(300, 1)
     edited = [base[:k] + [f"new{k}"] + base[k + 1 :] for k in (10, 100, 200)]
