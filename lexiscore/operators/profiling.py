@@ -165,7 +165,8 @@ def column_summary(df: DataFrame, columns: Sequence[str], approximate: bool = Fa
     wide = q.groupBy("column").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in zip(QUARTILES, ("q1", "median", "q3"))]
     )
-    return summary.drop("q1", "median", "q3").join(wide, "column", "left").select(
+    # One row per column.
+    return summary.drop("q1", "median", "q3").join(F.broadcast(wide), "column", "left").select(
         "column", "data_type", "n_rows", "n_missing", "min", "q1", "median", "mean", "q3", "max"
     )
 

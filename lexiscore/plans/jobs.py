@@ -25,7 +25,7 @@ from lexiscore.operators import evaluation, profiling, reviews, scoring, tokens
 from lexiscore.operators.histogram import histogram
 from lexiscore.operators.smoothing import smooth
 from lexiscore.operators.vocabulary import scoring_vocabulary
-from lexiscore.session import scratch_path, spread
+from lexiscore.session import broadcast_if_small, scratch_path, spread
 from lexiscore.sources.tables import ReviewTables
 
 SCORED_COLUMNS = ("id", "rating", "label", "word_count", "score", "prediction", "residual")
@@ -63,20 +63,17 @@ def numbered_records(tables: ReviewTables, rebalance: bool = True) -> DataFrame:
     return reviews.prepare_reviews(tables.crawl, rebalance=rebalance)
 
 
-def numbered_summary_rows(tables: ReviewTables, numbers: DataFrame | None = None) -> DataFrame:
-    """``id, review, rating, label`` per landed record, with the review text reduced to ''/NULL.
+def summarize_records(tables: ReviewTables, approximate: bool = False) -> DataFrame:
+    """``profiling.column_summary`` of the numbered records: id, review, rating, label.
 
-    Summaries of the prepared table only count missing reviews, so the text is
-    dropped before the numbering join: neither side carries more than a few
-    bytes per record.
+    The numbers are 1 to n whatever the order, so no record needs its own here.
+    Of the text only whether it is missing counts.
     """
-    narrow = tables.crawl.select(
-        reviews.row_key().alias("record"),
-        F.when(F.col("review").isNotNull(), F.lit("")).alias("review"),
-        "rating",
-        binary_label(F.col("rating")).alias("label"),
-    )
-    return with_record_ids(tables, narrow, numbers).select("id", "review", "rating", "label")
+    review = F.when(F.col("review").isNotNull(), F.lit("")).alias("review")
+    records = tables.crawl.select(review, "rating", binary_label(F.col("rating")).alias("label"))
+    ids = tables.spark.range(1, tables.crawl.count() + 1)
+    summary = profiling.column_summary(ids, ["id"], approximate)
+    return summary.unionByName(profiling.column_summary(records, ["review", "rating", "label"], approximate))
 
 
 def record_stats(tables: ReviewTables, profiles: Sequence[Profile], keep_all_records: bool = False) -> DataFrame:
@@ -217,21 +214,54 @@ def polarity_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valued_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Content tokens with their polarity value, unmatched ones filled with the record mean."""
+    """Content tokens with their polarity value, unmatched ones filled with the record mean.
+
+    The text moves once, to meet its record's number.  A merge join leaves it
+    partitioned by record, which is what the mean over a record's tokens needs.
+    """
     tables = _load(spark, folder)
-    # Hash-partition the records by id before tokenizing: the token rows then
-    # already sit with their record and the per-record window needs no shuffle.
-    records = numbered_records(tables, rebalance=False).repartition("id")
-    toks = tokens.tokenize(records, carry=("rating", "label"))
+    numbers = reviews.record_numbers(tables.crawl).hint("merge")
+    records = tables.crawl.select(reviews.row_key().alias("key"), "review", "rating", binary_label(F.col("rating")).alias("label"))
+    toks = tokens.tokenize(records.join(numbers, F.col("key") == F.col("record")), carry=("record", "rating", "label"))
     content = tokens.remove_stop_words(toks, tables.stop_words)
-    valued = scoring.valued_tokens(content, tables.polarity, BING)
+    valued = scoring.valued_tokens(content, tables.polarity, BING, key="record")
     return valued.select("id", "pos", "word", "rating", "label", "value")
 
 
+PREVIEW_ROWS = 6
+
+
 def preview_valued_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The first six valued tokens by id, pos and value."""
-    valued = valued_tokens(spark, folder)
-    return valued.orderBy("id", "pos", "value").limit(6).select("id", "label", "value", "word")
+    """The first six valued tokens by id, pos and value.
+
+    They come from the first records that have content tokens, so only those
+    are processed: a few records to begin with, and more while they give too
+    few rows.
+    """
+    tables = _load(spark, folder)
+    place = F.struct("crawl_file", "line_no")
+    records = 8
+    while True:
+        known = tables.crawl.select(place.alias("place")).orderBy("place").limit(records)
+        last, found = known.agg(F.max("place"), F.count(F.lit(1))).first()
+        preview = _valued_tokens_until(tables, last.crawl_file if last else "", last.line_no if last else 0)
+        if found < records or preview.count() == PREVIEW_ROWS:
+            return preview
+        records *= 16
+
+
+def _valued_tokens_until(tables: ReviewTables, crawl_file: str, line_no: int) -> DataFrame:
+    """The first valued tokens of the records up to a place in the landed files."""
+    upto = (F.col("crawl_file") < crawl_file) | ((F.col("crawl_file") == crawl_file) & (F.col("line_no") <= line_no))
+    # Implied by the condition, and simple enough for Parquet to skip row groups by it.
+    first = tables.crawl.where((F.col("crawl_file") <= crawl_file) & upto).select(
+        reviews.row_key().alias("record"), "crawl_file", "line_no", "review", binary_label(F.col("rating")).alias("label")
+    )
+    toks = tokens.tokenize(first, key="record", carry=("crawl_file", "line_no", "label"))
+    valued = scoring.valued_tokens(tokens.remove_stop_words(toks, tables.stop_words), tables.polarity, BING, key="record")
+    preview = valued.orderBy("crawl_file", "line_no", "record", "pos", "value").limit(PREVIEW_ROWS)
+    numbers = first.select("record", F.row_number().over(Window.orderBy("crawl_file", "line_no", "record")).cast("long").alias("id"))
+    return preview.join(broadcast_if_small(numbers), "record").orderBy("id", "pos", "value").select("id", "label", "value", "word")
 
 
 def preview_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,20 +473,12 @@ def count_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per column of the numbered review table: rows, NULLs, min, exact quartiles, mean, max."""
-    prepared = numbered_summary_rows(_load(spark, folder))
-    return _in_key_order(
-        profiling.column_summary(prepared, ["id", "review", "rating", "label"]),
-        "column",
-    )
+    return _in_key_order(summarize_records(_load(spark, folder)), "column")
 
 
 def approx_column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The column summary with sketch-based quartiles, for very large tables."""
-    prepared = numbered_summary_rows(_load(spark, folder))
-    return _in_key_order(
-        profiling.column_summary(prepared, ["id", "review", "rating", "label"], approximate=True),
-        "column",
-    )
+    return _in_key_order(summarize_records(_load(spark, folder), approximate=True), "column")
 
 
 def value_by_rating(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lexiscore.functions.profiles import BING
 from lexiscore.operators import evaluation, profiling, reviews, scoring
 from lexiscore.operators.histogram import histogram
-from lexiscore.plans.jobs import numbered_summary_rows, record_stats, with_record_ids
+from lexiscore.plans.jobs import preview_reviews, record_stats, summarize_records
 from lexiscore.session import scratch_path
 from lexiscore.sources.tables import ReviewTables
 
@@ -57,8 +57,6 @@ def _section(index: int, title: str, table: DataFrame, columns: Sequence[str], o
 def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Markdown report of the polarity-list analysis: ``section, line, text``."""
     tables = ReviewTables.from_folder(spark, folder)
-    numbers = reviews.record_numbers(tables.crawl)
-    prepared = numbered_summary_rows(tables, numbers)
     stats = record_stats(tables, [BING], keep_all_records=True)
     # Persist one row per record once; every section below is a small aggregate of it.
     path = scratch_path(spark, "report-scores")
@@ -69,15 +67,14 @@ def sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
         F.nullif(F.col("word_count_no_digits"), F.lit(0)).alias("word_count_no_digits"),
         *[cols[c].alias(c) for c in ("score", "prediction", "residual")],
     )
-    with_record_ids(tables, per_record, numbers).write.parquet(path)
+    per_record.drop("record").write.parquet(path)
     records = spark.read.parquet(path)
     scored = records.where(F.col("score").isNotNull())
 
-    summary = profiling.column_summary(prepared, ["id", "review", "rating", "label"])
     length = profiling.mean_word_count(records, "rating").where(F.col("digits_kept"))
     sections = [
-        _section(1, "First reviews", prepared.orderBy("id").limit(6).select("rating", "id", "label"), ["rating", "id", "label"], ["id"]),
-        _section(2, "Column summary", summary,
+        _section(1, "First reviews", preview_reviews(spark, folder), ["rating", "id", "label"], ["id"]),
+        _section(2, "Column summary", summarize_records(tables),
                  ["column", "data_type", "n_rows", "n_missing", "min", "q1", "median", "mean", "q3", "max"], ["column"]),
         _section(3, "Reviews per rating", profiling.distribution(records, "rating"), ["rating", "n_reviews"], ["rating"]),
         _section(4, "Reviews per label", profiling.distribution(records, "label"), ["label", "n_reviews"], ["label"]),

@@ -67,6 +67,21 @@ def test_column_summary_matches_numpy_on_many_values(spark):
     assert [row.q1, row.median, row.q3] == pytest.approx(list(want))
 
 
+@pytest.mark.parametrize("bins", [2, 7, 1024])
+def test_quantiles_are_exact_for_any_number_of_bins(spark, monkeypatch, bins):
+    monkeypatch.setattr("lexiscore.operators.quantiles.BINS", bins)
+    draw = np.random.default_rng(bins)
+    columns = {
+        "spread": draw.normal(size=501) * 10.0 ** draw.integers(-5, 5, 501), "few": draw.integers(0, 3, 501).astype(float),
+        "huge": draw.choice([-1.7e308, 0.0, 1.7e308], 501), "one": np.full(501, 0.1),
+    }
+    df = spark.createDataFrame(list(zip(*(map(float, v) for v in columns.values()))), ", ".join(f"{c} double" for c in columns))
+    df = df.withColumn("none", F.lit(None).cast("double")).unionByName(spark.sql("SELECT double('NaN') AS spread, double('inf') AS few"), allowMissingColumns=True)
+    got = {(r.column, r.p): r.value for r in exact_quantiles(df, df.columns, [0.0, 0.25, 0.5, 1.0]).collect()}
+    want = {(c, p): np.quantile(v, p) for c, v in columns.items() for p in (0.0, 0.25, 0.5, 1.0)}
+    assert got == pytest.approx(want)
+
+
 def test_approximate_summary_stays_within_rank_bound(spark):
     values = list(range(1, 2001))
     df = spark.createDataFrame([(v,) for v in values], "v long")

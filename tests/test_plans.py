@@ -64,3 +64,23 @@ def test_results_ignore_shuffle_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[2] and results[1] == results[3]
+
+
+def test_the_preview_of_tokens_moves_no_text_and_skips_files(spark, sf001):
+    plan = _plan(jobs.preview_valued_tokens(spark, sf001))
+    exchanges = re.findall(r"Exchange [^\n]*", plan)
+    assert exchanges and not any("review#" in line for line in exchanges)
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(crawl_file", plan)
+
+
+def test_the_column_summary_sorts_and_joins_no_records(spark, sf001):
+    tables = ReviewTables.from_folder(spark, sf001)
+    plan = _plan(jobs.summarize_records(tables))
+    assert "SortMergeJoin" not in plan and "rangepartitioning" not in plan.lower() and "crawl_file" not in plan
+
+
+def test_text_moves_once_for_token_values_and_tokens_never(spark, sf001):
+    plan = _plan(jobs.valued_tokens(spark, sf001))
+    # The numbering's own shuffles of partition sizes and those of the word lists are below the join.
+    above_the_join = plan[: plan.index("SortMergeJoin")]
+    assert "Window" in above_the_join and "Exchange hashpartitioning" not in above_the_join
