@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -38,7 +37,9 @@ _END = b"\n"
 _CELLS = 33
 _CHUNK_BYTES = 5_000_000
 _HELD_SEQUENCES = 2_000_000
-_ROUNDS = 3  # passes over the corpus in which the weights learn
+_SLICE = 100_000  # sequences whose predictions are made at once
+_ROUNDS = 1  # passes over the corpus in which the weights learn
+_RATE = 0.003
 _CONFIDENCES = 4  # gates tell how often the longest context was seen: once, up to 4, up to 32 times, or more
 # Shares of the text's own words in a blend; all blends start with equal weight.
 _BLENDS = (0.0, 0.02, 0.07, 0.2, 0.5, 0.9)
@@ -123,32 +124,23 @@ class ContextMixer:
     """The shared table of clear and set bits per slot, mixing weights per gate, and refined rates per gate and cell."""
 
     table: Broadcast
+    # Log odds and confidence of every slot, worked out once for scoring.
+    odds: Broadcast | None = None
     weights: np.ndarray = field(default_factory=lambda: np.full((8 * _CONFIDENCES * (CONTEXTS + 1), CONTEXTS), 0.3))
     refined: np.ndarray | None = None
 
-    @cached_property
-    def counts(self) -> np.ndarray:
-        return self.table.value.astype(np.float32)
-
-    @cached_property
-    def odds(self) -> np.ndarray:
-        return log_odds(self.counts)
-
-    @cached_property
-    def confidences(self) -> np.ndarray:
-        return confidence(self.counts.sum(axis=1))
-
     def inputs(self, contexts: np.ndarray, codes: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of every predictor, and the gate; ``leave_out`` takes one occurrence of each sequence back."""
         slots = slots_of(contexts, codes, bit)
         if leave_out:
-            counts = self.counts[slots]
+            counts = self.table.value[slots].astype(np.float32)
             counts[:, np.arange(len(codes)), bit_of(codes, bit)] -= 1
             odds = log_odds(np.maximum(counts, 0, out=counts))
             seen = lambda length, place: confidence(counts[length, place].sum(axis=1))
         else:
-            odds = self.odds[slots]
-            seen = lambda length, place: self.confidences[slots[length, place]]
+            known_odds, confidences = self.odds.value
+            odds = known_odds[slots].astype(np.float32)
+            seen = lambda length, place: confidences[slots[length, place]]
         longest = np.zeros(len(codes), np.int64)
         for length, known in enumerate(odds, 1):
             if length > ACROSS_WORDS:  # zero where the word began later
@@ -163,14 +155,14 @@ class ContextMixer:
             margin += weights[gate] * known
         return np.clip(margin, -12, 12, out=margin)
 
-    def learn(self, codes: np.ndarray, times: np.ndarray, rate: float = 0.1, batch: int = 1024) -> np.ndarray:
+    def learn(self, codes: np.ndarray, times: np.ndarray, rate: float, batch: int = 1024) -> np.ndarray:
         """One online pass: weights follow the error of each batch of sequences, seen ``times`` often.
 
         Returns how much every gate has learned from.
         """
         learned = np.zeros(len(self.weights))
         for start in range(0, len(codes), batch):
-            part, seen = codes[start : start + batch], np.sqrt(times[start : start + batch])
+            part, seen = codes[start : start + batch], times[start : start + batch].astype(np.float64)
             contexts = context_hashes(part)
             for bit in range(8):
                 odds, gate = self.inputs(contexts, part, bit, leave_out=True)
@@ -186,7 +178,8 @@ class ContextMixer:
 
     def rates(self, codes: np.ndarray, times: np.ndarray) -> np.ndarray:
         """Per gate and cell of the mix: weight of clear and of set bits."""
-        out, contexts = np.zeros(len(self.weights) * _CELLS * 2), context_hashes(codes)
+        out = np.zeros(len(self.weights) * _CELLS * 2)
+        contexts = context_hashes(codes)
         for bit in range(8):
             odds, gate = self.inputs(contexts, codes, bit, leave_out=True)
             out += np.bincount(self.cells(self.mixed(odds, gate), gate) * 2 + bit_of(codes, bit), times, len(out))
@@ -194,6 +187,9 @@ class ContextMixer:
 
     def bits(self, codes: np.ndarray) -> np.ndarray:
         """Cost in bits of every sequence's last byte."""
+        return np.concatenate([self._bits(codes[start : start + _SLICE]) for start in range(0, max(len(codes), 1), _SLICE)])
+
+    def _bits(self, codes: np.ndarray) -> np.ndarray:
         total, contexts = np.zeros(len(codes)), context_hashes(codes)
         for bit in range(8):
             odds, gate = self.inputs(contexts, codes, bit, leave_out=False)
@@ -306,19 +302,23 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
     for block, counts in shorter.groupBy("block").applyInPandas(fill, "block int, counts binary").collect():
         table[block << _BLOCK_BITS : (block + 1) << _BLOCK_BITS] = np.frombuffer(counts, np.float16).reshape(-1, 2)
     shared = context.broadcast(table)
-    model = ContextMixer(shared)
+    odds, confidences = np.empty(len(table), np.float16), np.empty(len(table), np.int8)
+    for start in range(0, len(table), 1 << 20):
+        counts = table[start : start + (1 << 20)].astype(np.float32)
+        odds[start : start + len(counts)], confidences[start : start + len(counts)] = log_odds(counts), confidence(counts.sum(axis=1))
+    model = ContextMixer(shared, context.broadcast((odds, confidences)))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The weights after all batches of a partition, times what their gates learned from."""
-        mixer, learned = ContextMixer(shared, weights.copy()), np.zeros(len(weights))
+        mixer, learned = ContextMixer(shared, weights=weights.copy()), np.zeros(len(weights))
         for number, batch in enumerate(batches):
             order = np.random.default_rng(number).permutation(len(batch))
-            learned += mixer.learn(batch["sequence"].to_numpy()[order], batch["times"].to_numpy()[order])
+            learned += mixer.learn(batch["sequence"].to_numpy()[order], batch["times"].to_numpy()[order], _RATE)
         size = np.repeat(learned, CONTEXTS)
         yield pd.DataFrame({"place": np.arange(size.size), "total": mixer.weights.ravel() * size, "size": size})[size > 0]
 
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer, total = ContextMixer(shared, weights), np.zeros(len(weights) * _CELLS * 2)
+        mixer, total = ContextMixer(shared, weights=weights), np.zeros(len(weights) * _CELLS * 2)
         for batch in batches:
             total += mixer.rates(batch["sequence"].to_numpy(), batch["times"].to_numpy())
         yield pd.DataFrame({"place": np.arange(total.size), "total": total, "size": 1.0})[total > 0]
