@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -124,11 +125,19 @@ class ContextMixer:
     """The shared table of clear and set bits per slot, mixing weights per gate, and refined rates per gate and cell."""
 
     table: Broadcast
-    # Log odds and confidence of every slot, worked out once for scoring.
-    odds: Broadcast | None = None
     weights: np.ndarray = field(default_factory=lambda: np.full((8 * _CONFIDENCES * (CONTEXTS + 1), CONTEXTS), 0.3))
     refined: np.ndarray | None = None
 
+    @cached_property
+    def slot_odds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds and confidence of every slot, in compact form."""
+        table = self.table.value
+        odds, confidences = np.empty(len(table), np.float16), np.empty(len(table), np.int8)
+        for start in range(0, len(table), 1 << 20):
+            counts = table[start : start + (1 << 20)].astype(np.float32)
+            odds[start : start + len(counts)], confidences[start : start + len(counts)] = log_odds(counts), confidence(counts.sum(axis=1))
+        return odds, confidences
+
     def inputs(self, contexts: np.ndarray, codes: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of every predictor, and the gate; ``leave_out`` takes one occurrence of each sequence back."""
         slots = slots_of(contexts, codes, bit)
@@ -138,7 +147,7 @@ class ContextMixer:
             odds = log_odds(np.maximum(counts, 0, out=counts))
             seen = lambda length, place: confidence(counts[length, place].sum(axis=1))
         else:
-            known_odds, confidences = self.odds.value
+            known_odds, confidences = self.slot_odds
             odds = known_odds[slots].astype(np.float32)
             seen = lambda length, place: confidences[slots[length, place]]
         longest = np.zeros(len(codes), np.int64)
@@ -302,11 +311,7 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
     for block, counts in shorter.groupBy("block").applyInPandas(fill, "block int, counts binary").collect():
         table[block << _BLOCK_BITS : (block + 1) << _BLOCK_BITS] = np.frombuffer(counts, np.float16).reshape(-1, 2)
     shared = context.broadcast(table)
-    odds, confidences = np.empty(len(table), np.float16), np.empty(len(table), np.int8)
-    for start in range(0, len(table), 1 << 20):
-        counts = table[start : start + (1 << 20)].astype(np.float32)
-        odds[start : start + len(counts)], confidences[start : start + len(counts)] = log_odds(counts), confidence(counts.sum(axis=1))
-    model = ContextMixer(shared, context.broadcast((odds, confidences)))
+    model = ContextMixer(shared)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The weights after all batches of a partition, times what their gates learned from."""
