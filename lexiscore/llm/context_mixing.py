@@ -37,6 +37,7 @@ _BLOCK_BITS = 13
 _END = b"\n"
 _CELLS = 33
 _CHUNK_BYTES = 5_000_000
+_SCORED_BYTES = 2_000_000  # of text scored at once
 _HELD_SEQUENCES = 2_000_000
 _SLICE = 100_000  # sequences whose predictions are made at once
 _ROUNDS = 1  # passes over the corpus in which the weights learn
@@ -369,7 +370,7 @@ def score_texts(documents: DataFrame, held_out, id_col: str = "doc_id", text_col
         for place, text in enumerate(texts, 1):
             chunk.append(normalized(text))
             size += len(text)
-            if size > _CHUNK_BYTES or place == len(texts):
+            if size > _SCORED_BYTES or place == len(texts):
                 codes, lengths = byte_sequences(chunk)
                 inverse, distinct = pd.factorize(codes)
                 each = model.bits(distinct)[inverse]
