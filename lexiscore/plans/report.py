@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiscore.functions.profiles import BING
-from lexiscore.operators import evaluation, profiling, reviews, scoring
+from lexiscore.operators import evaluation, profiling, scoring
 from lexiscore.operators.histogram import histogram
 from lexiscore.plans.jobs import preview_reviews, record_stats, summarize_records
 from lexiscore.session import scratch_path
