@@ -14,6 +14,9 @@ record - is rewritten into one that gives the same numbers:
 The physical plan is scan -> generate -> broadcast hash join -> partial
 aggregate -> one shuffle of about one row per record -> final aggregate, with
 no Python on the token path.
+
+With a vocabulary too large to broadcast, tokens must be shuffled to their
+word.  Those that its filter rules out are counted within their record instead.
 """
 
 from __future__ import annotations
@@ -25,14 +28,27 @@ from pyspark.sql import functions as F
 
 from lexiscore.functions.profiles import Profile
 from lexiscore.functions.text import is_digits, word_tokens
-from lexiscore.operators.vocabulary import value_columns
+from lexiscore.operators.vocabulary import Vocabulary, value_columns
 from lexiscore.session import broadcast_if_small
 
 
+def with_listed_values(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``tokens`` with the columns of the vocabulary, NULL for words it lacks.
+
+    Where the join needs a shuffle, tokens that the vocabulary's filter rules
+    out stay where they are; reading the text a second time costs less than moving them.
+    """
+    if vocabulary.may_hold is None:
+        return tokens.join(vocabulary.words, "word", "left")
+    possible = F.col("word").isNotNull() & vocabulary.may_hold(F.col("word"))
+    found = tokens.where(possible).join(vocabulary.words, "word", "left")
+    return found.unionByName(tokens.where(~possible), allowMissingColumns=True)
+
+
 def token_stats(
     records: DataFrame,
     keys: Sequence[str],
-    vocabulary: DataFrame,
+    vocabulary: Vocabulary,
     profiles: Sequence[Profile],
     text_col: str = "review",
     keep_all_records: bool = False,
@@ -50,7 +66,7 @@ def token_stats(
     """
     generate = F.explode_outer if keep_all_records else F.explode
     tokens = records.select(*keys, generate(word_tokens(F.col(text_col))).alias("word"))
-    joined = tokens.join(vocabulary, "word", "left")
+    joined = with_listed_values(tokens, vocabulary)
     content = F.col("word").isNotNull() & F.col("is_stop").isNull()
     no_digits = content & ~is_digits(F.col("word"))
     aggs = [

@@ -6,18 +6,31 @@ row per word carries all of that, so tokens are matched with a single
 broadcast hash join and the join never multiplies token rows: a token that
 matches k rows contributes its k values through the pre-aggregated sum and
 row count.  Integer sums keep the score independent of the partitioning.
+
+A vocabulary too large to broadcast is joined with a shuffle.  It comes with a
+Bloom filter of its words, so that only tokens it may hold are moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiscore import session
 from lexiscore.functions.profiles import Profile
-from lexiscore.session import broadcast_if_small
+from lexiscore.operators.membership import bloom_filter
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """One row per word (see ``build_vocabulary``) and, for a large one, a test that rules out words it lacks."""
+
+    words: DataFrame
+    may_hold: Callable[[Column], Column] | None = None
 
 
 def value_columns(profile: Profile) -> tuple[str, str]:
@@ -60,9 +73,13 @@ def scoring_vocabulary(
     lexicons: Mapping[str, DataFrame],
     profiles: Iterable[Profile],
     stop_words: DataFrame | None,
-) -> DataFrame:
-    """The vocabulary, hinted for broadcast when its row count is small.
+) -> Vocabulary:
+    """The vocabulary, hinted for broadcast when its row count is small, else with a filter of its words.
 
     It is built from the word lists anew for every job, so a changed list counts at once.
     """
-    return broadcast_if_small(build_vocabulary(lexicons, list(profiles), stop_words))
+    words = build_vocabulary(lexicons, list(profiles), stop_words)
+    n_words = words.count()
+    if n_words <= session.BROADCAST_MAX_ROWS:
+        return Vocabulary(F.broadcast(words))
+    return Vocabulary(words, bloom_filter(words.select("word"), n_words))

@@ -24,7 +24,7 @@ from lexiscore.functions.time import utc_month
 from lexiscore.operators import evaluation, profiling, reviews, scoring, tokens
 from lexiscore.operators.histogram import histogram
 from lexiscore.operators.smoothing import smooth
-from lexiscore.operators.vocabulary import scoring_vocabulary
+from lexiscore.operators.vocabulary import Vocabulary, scoring_vocabulary
 from lexiscore.session import broadcast_if_small, scratch_path, spread
 from lexiscore.sources.tables import ReviewTables
 
@@ -41,8 +41,8 @@ STAR_RATINGS = (0, 1, 2, 3, 4, 5)
 # shared building blocks
 
 
-def vocabulary(tables: ReviewTables, profiles: Sequence[Profile], with_stop_words: bool = True) -> DataFrame:
-    """The broadcastable per-word lookup (stop flag and per-profile values) for ``profiles``."""
+def vocabulary(tables: ReviewTables, profiles: Sequence[Profile], with_stop_words: bool = True) -> Vocabulary:
+    """The per-word lookup (stop flag and per-profile values) for ``profiles``."""
     lexicons = {p.lexicon: tables.lexicon(p.lexicon) for p in profiles}
     return scoring_vocabulary(lexicons, profiles, tables.stop_words if with_stop_words else None)
 
@@ -663,28 +663,33 @@ def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _marked_words(records: DataFrame) -> DataFrame:
+    """``label, word, first`` per token; ``first`` is true for one token of every distinct word of a record.
+
+    Equal words of a record stand next to each other once its words are sorted,
+    so records per word are counted without grouping by record.
+    """
+    words = records.select("label", F.array_sort(word_tokens(F.col("review"))).alias("words"))
+    before = lambda i: F.try_element_at("words", F.greatest(i, F.lit(1)))
+    marked = F.transform("words", lambda word, i: F.struct(word.alias("word"), ((i == 0) | (before(i) != word)).alias("first")))
+    return words.select("label", F.explode(marked).alias("token")).select("label", "token.*")
+
+
 def word_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Per polarity-list word found in reviews: its list rows, occurrences and the labels of the records using it.
 
-    Counts distinct records per word with a two-level aggregate (word, record)
-    then word, both combinable, so a very common word is spread over tasks.
+    One combinable aggregate by word, so a very common word is spread over tasks.
     """
     tables = _load(spark, folder)
-    records = _keyed_with(tables)
-    vocab = vocabulary(tables, [BING])
     total, rows = "bing_sum", "bing_rows"
-    tokens_ = records.select("record", "label", F.explode(word_tokens(F.col("review"))).alias("word"))
-    matched = tokens_.join(vocab, "word").where(F.col("is_stop").isNull() & F.col(rows).isNotNull())
-    per_record = matched.groupBy("word", "record", "label").agg(
-        F.count(F.lit(1)).alias("n"), F.max(total).alias("pos_rows"), F.max(rows).alias("all_rows")
-    )
-    return per_record.groupBy("word").agg(
-        F.max("pos_rows").alias("positive_rows"),
-        (F.max("all_rows") - F.max("pos_rows")).alias("negative_rows"),
-        F.sum("n").alias("n_occurrences"),
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("label") == 1).alias("n_positive_label_records"),
-        F.count_if(F.col("label") == 0).alias("n_negative_label_records"),
+    matched = _marked_words(keyed_records(tables)).join(vocabulary(tables, [BING]).words, "word")
+    return matched.where(F.col("is_stop").isNull() & F.col(rows).isNotNull()).groupBy("word").agg(
+        F.max(total).alias("positive_rows"),
+        (F.max(rows) - F.max(total)).alias("negative_rows"),
+        F.count(F.lit(1)).alias("n_occurrences"),
+        F.count_if("first").alias("n_records"),
+        F.count_if(F.col("first") & (F.col("label") == 1)).alias("n_positive_label_records"),
+        F.count_if(F.col("first") & (F.col("label") == 0)).alias("n_negative_label_records"),
     )
 
 
@@ -692,20 +697,12 @@ def lexicon_gap_words(spark: SparkSession, folder: str) -> DataFrame:
     """Content words of negative-label records that no word list covers, with occurrences and records.
 
     Candidates for growing the word lists: tokens that are neither stop words
-    nor digit-only and match none of the three lists.  Counted with a
-    two-level aggregate (word, record) then word, both combinable, so a very
-    common word is spread over tasks.
+    nor digit-only and match none of the three lists.  Words are counted first,
+    so the lists are matched once per distinct word.
     """
     tables = _load(spark, folder)
-    vocab = vocabulary(tables, ALL_PROFILES)
-    negative = keyed_records(tables).where(F.col("label") == 0)
-    words = negative.select("record", F.explode(word_tokens(F.col("review"))).alias("word"))
-    uncovered = (
-        words.join(vocab, "word", "left")
-        .where(F.col("is_stop").isNull() & ~is_digits(F.col("word")))
-        .where(F.coalesce(*[F.col(f"{p.name}_rows") for p in ALL_PROFILES]).isNull())
-    )
-    per_record = uncovered.groupBy("word", "record").agg(F.count(F.lit(1)).alias("n"))
-    return per_record.groupBy("word").agg(
-        F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_reviews")
+    counts = _marked_words(keyed_records(tables).where(F.col("label") == 0)).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_occurrences"), F.count_if("first").alias("n_reviews")
     )
+    listed = vocabulary(tables, ALL_PROFILES).words.select("word")
+    return counts.where(~is_digits(F.col("word"))).join(listed, "word", "left_anti")

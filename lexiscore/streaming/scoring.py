@@ -32,7 +32,7 @@ from lexiscore.functions.profiles import ALL_PROFILES, BING, Profile
 from lexiscore.functions.recode import binary_label
 from lexiscore.functions.time import utc_date
 from lexiscore.operators import reviews, scoring
-from lexiscore.operators.vocabulary import scoring_vocabulary
+from lexiscore.operators.vocabulary import Vocabulary, scoring_vocabulary
 from lexiscore.sources.tables import ReviewTables
 from lexiscore.streaming.versioned import VersionedTable, read_complete_batches, write_batch_once
 
@@ -45,12 +45,12 @@ CURRENT_COLUMNS = (
 VERSION = ("crawled_at", "crawl_file", "line_no")
 
 
-def profile_vocabulary(tables: ReviewTables, profiles: Sequence[Profile]) -> DataFrame:
+def profile_vocabulary(tables: ReviewTables, profiles: Sequence[Profile]) -> Vocabulary:
     lexicons = {p.lexicon: tables.lexicon(p.lexicon) for p in profiles}
     return scoring_vocabulary(lexicons, profiles, tables.stop_words)
 
 
-def score_landed_rows(batch: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def score_landed_rows(batch: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Polarity scores of landed records, one row per record with content tokens."""
     records = batch.select(
         F.monotonically_increasing_id().alias("record"),
@@ -62,7 +62,7 @@ def score_landed_rows(batch: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return scoring.scored_rows(stats, BING, keys).select(*ROW_COLUMNS, "rating", "residual")
 
 
-def score_versions(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def score_versions(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Score landed records under all four profiles, keeping review id and version key.
 
     Each row is scored on its own (copies stay separate, keyed by their row

@@ -19,7 +19,7 @@ from lexiscore.functions.profiles import ALL_PROFILES
 from lexiscore.functions.recode import GRADED_TO_STARS, NEGATIVE_EMOTION_TAGS, binary_label
 from lexiscore.functions.text import WORD_PATTERN
 from lexiscore.operators import scoring
-from lexiscore.operators.vocabulary import build_vocabulary
+from lexiscore.operators.vocabulary import Vocabulary, build_vocabulary
 
 WORDS = ["good", "bad", "nice", "awful", "room", "the", "and", "not", "it's", "café", "42", "4.5", "x_y", "ok"]
 PIECES = WORDS + [" ", " ", ", ", ". ", "!", "'", "-", "\n", "  "]
@@ -79,7 +79,7 @@ def test_fused_scores_equal_step_by_step_model(spark, texts, ratings, polarity,
         "emotion": spark.createDataFrame(emotion, "word string, sentiment string"),
     }
     stop_df = spark.createDataFrame([(w, "core") for w in stops], "word string, lexicon string")
-    vocab = build_vocabulary(frames, ALL_PROFILES, stop_df)
+    vocab = Vocabulary(build_vocabulary(frames, ALL_PROFILES, stop_df))
     stats = scoring.token_stats(records, ["id", "rating", "label"], vocab, ALL_PROFILES).cache()
     for profile in ALL_PROFILES:
         got = {r.id: (r.word_count, r.score) for r in scoring.scored_rows(stats, profile, ["id"]).collect()}

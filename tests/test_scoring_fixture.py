@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexiscore.functions.profiles import AFINN, ALL_PROFILES, BING, NRC, ORDINAL
 from lexiscore.functions.recode import binary_label
 from lexiscore.operators import evaluation, scoring
-from lexiscore.operators.vocabulary import build_vocabulary
+from lexiscore.operators.vocabulary import Vocabulary, build_vocabulary
 
 REVIEWS = [
     (1, "Lovely room, friendly staff!", 5),
@@ -71,7 +71,7 @@ def stats(spark):
         "emotion": spark.createDataFrame(EMOTION, "word string, sentiment string"),
     }
     stop = spark.createDataFrame([(w, "core") for w in STOP], "word string, lexicon string")
-    vocab = build_vocabulary(lexicons, ALL_PROFILES, stop)
+    vocab = Vocabulary(build_vocabulary(lexicons, ALL_PROFILES, stop))
     return scoring.token_stats(records, ["id", "rating", "label"], vocab, ALL_PROFILES).cache()
 
 
