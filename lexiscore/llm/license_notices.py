@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 # Standard notices by SPDX identifier (a suffix tells several notices of one license apart).
+# A notice that names no version has an identifier without one.
 LICENSE_NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0 program": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     "MIT": "Released under the MIT License",
     "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
 }
@@ -57,16 +57,21 @@ LICENSE_NOTICES |= {
 
 _GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
 _GNU_DATES = {"GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007", "AGPL-3.0": "19 November 2007"}
+_PROGRAM = "is free software: you can redistribute it and/or modify it under the terms of"
+_PUBLISHED = "as published by the Free Software Foundation"
+LICENSE_NOTICES |= {f"{_family} program": f"This program {_PROGRAM} the GNU {_kind} Public License {_PUBLISHED}" for _family, _kind in _GNU.items()}
 for _name, _date in _GNU_DATES.items():
     _family, _version = _name.split("-")
     _title, _number = f"GNU {_GNU[_family]} Public License", _version.removesuffix(".0")
-    _program = f"is free software: you can redistribute it and/or modify it under the terms of the {_title} as published by the Free Software Foundation"
+    _program = f"{_PROGRAM} the {_title} {_PUBLISHED}"
     LICENSE_NOTICES |= {
         f"{_name} heading": f"{_title} Version {_number}, {_date}",
         f"{_name} work": f"This work is licensed under the {_title}, version {_number}",
         f"{_name} short": f"licensed under the {_title}, version {_number}",
         f"{_name} only": f"This program {_program}, version {_number}",
         f"{_name} or later": f"This program {_program}, either version {_number} of the License, or (at your option) any later version",
+        f"{_name} program": f"This program {_PROGRAM} version {_number} of the {_title} {_PUBLISHED}",
+        f"{_name} terms": f"under the terms of version {_number} of the {_title}",
     }
 
 _CC_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
@@ -78,3 +83,20 @@ for _code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
             f"CC-{_code}-{_version} terms": f"licensed under a Creative Commons {_terms} {_version} {_scope} License",
             f"CC-{_code}-{_version} short": f"licensed under CC {_code} {_version}",
         }
+
+# Names that follow "licensed under the" and the like.
+_SHORT_NAMES = {
+    "AGPL-3.0": ("AGPLv3", "AGPL-3.0"),
+    "Apache-2.0": ("Apache License 2.0", "Apache 2.0 license", "Apache-2.0 license"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-clause BSD license"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-clause BSD license"),
+    "GPL-2.0": ("GPLv2", "GPL-2.0", "GPL version 2"),
+    "GPL-3.0": ("GPLv3", "GPL-3.0", "GPL version 3"),
+    "ISC": ("ISC License",),
+    "LGPL-2.1": ("LGPLv2.1", "LGPL-2.1"),
+    "LGPL-3.0": ("LGPLv3", "LGPL-3.0"),
+    "MIT": ("MIT License",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "MPL 2.0"),
+}
+for _verb in ("licensed", "released", "distributed", "available"):
+    LICENSE_NOTICES |= {f"{_name} {_verb} {_short}": f"{_verb} under the {_short}" for _name, _shorts in _SHORT_NAMES.items() for _short in _shorts}

@@ -170,6 +170,23 @@ def test_related_licenses_are_told_apart():
     assert index.scan("Released under the Foo License", WordHashes()) == []
 
 
+def test_versions_are_named_only_where_the_notice_names_them():
+    index, program = licenses.LicenseIndex(licenses.LICENSE_NOTICES), "This program is free software; you can redistribute it and/or modify it under the terms of"
+    texts = {
+        f"{program} version 2 of the GNU General Public License as published by the Free Software Foundation.": "GPL-2.0",
+        f"{program} the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "GPL-2.0",
+        f"{program} the GNU General Public License as published by the Free Software Foundation.": "GPL",
+        f"{program} the GNU Lesser General Public License as published by the Free Software Foundation.": "LGPL",
+        "It may be copied under the terms of version 2 of the GNU General Public License, see the file COPYING.": "GPL-2.0",
+        "Licensed under the GPLv3": "GPL-3.0",
+        "Licensed under the GPLv2.": "GPL-2.0",
+        "Released under the Apache License 2.0": "Apache-2.0",
+        "The code is available under the 3-clause BSD license.": "BSD-3-Clause",
+    }
+    found = {text: [match["license"].split()[0] for match in index.scan(text, WordHashes())] for text in texts}
+    assert found == {text: [name] for text, name in texts.items()}
+
+
 def test_weights_are_carried_from_batch_to_batch(spark):
     """Twenty batches of one partition teach the mixer more than one does."""
     codes = np.unique(context_mixing.byte_sequences([[w.encode() for w in words(2000, 30)]])[0])
