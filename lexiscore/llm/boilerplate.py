@@ -1,10 +1,10 @@
 """Main text of web pages: page structure plus text that repeats across the pages of a host.
 
-A page is cut into blocks.  What the page marks as its article is kept whole,
-even if other pages copy it.  On pages without an article, what lies in menus,
-footers, adverts and the like is dropped by its markup.  So are runs of words
-before and after the page's own text that recur on other pages of the host;
-captures of one page count as one.  The rest is main text.
+A page is cut into blocks.  Its text is what it marks as its article or, without
+one, all that does not lie in menus, footers, adverts and the like.  Runs of
+words before and after the page's own text that recur on other pages of the
+host are dropped from it; captures of one page count as one.  Paragraphs and
+headings of an article are its own text, even if other pages copy them.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiscore.llm.bagminhash import duplicate_classes
 from lexiscore.llm.url_templates import url_host
 from lexiscore.llm.words import WordHashes, shingles
-from lexiscore.session import broadcast_if_small, materialize
+from lexiscore.session import BROADCAST_MAX_ROWS, broadcast_if_small, materialize
 
 # NAMED elements are page furniture by their class, id or role only; an article may still start inside them.
 # PROSE is a paragraph or heading that is neither in an article nor in page furniture.
@@ -49,11 +49,11 @@ _VOID_TAGS = set("area base br col embed hr img input link meta source track wbr
 
 
 class _Blocks(HTMLParser):
-    """Collects the kind and the pieces of text of every block of a page."""
+    """Collects every block of a page: its kind, whether it is a paragraph or heading, and its pieces of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, list[str]]] = []
+        self.blocks: list[tuple[int, bool, list[str]]] = []
         self.regions: list[list] = []  # open marked elements: tag, kind, nested elements of the same tag
         self.fresh = True
         self.prose = False
@@ -105,17 +105,21 @@ class _Blocks(HTMLParser):
         if kind is None:
             return
         if self.fresh:
-            self.blocks.append((PROSE if kind == OPEN and self.prose else kind, []))
+            self.blocks.append((PROSE if kind == OPEN and self.prose else kind, self.prose, []))
             self.fresh = False
-        self.blocks[-1][1].append(data)
+        self.blocks[-1][2].append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[int, str]]:
-    """The visible blocks of a page in order, white space collapsed, blocks without text left out."""
+def _visible_blocks(html: str | None) -> list[tuple[int, bool, str]]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    return [(kind, text) for kind, text in ((k, " ".join("".join(t).split())) for k, t in parser.blocks) if text]
+    return [block for block in ((kind, prose, " ".join("".join(text).split())) for kind, prose, text in parser.blocks) if block[2]]
+
+
+def page_blocks(html: str | None) -> list[tuple[int, str]]:
+    """The visible blocks of a page in order, white space collapsed, blocks without text left out."""
+    return [(kind, text) for kind, _, text in _visible_blocks(html)]
 
 
 def distinct_runs(tokens: np.ndarray, pages: np.ndarray, blocks: np.ndarray, length: int = MIN_RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,28 +144,31 @@ def distinct_runs(tokens: np.ndarray, pages: np.ndarray, blocks: np.ndarray, len
     return suffixes[starts], np.minimum.reduceat(pages[suffixes], starts), np.maximum.reduceat(pages[suffixes], starts)
 
 
-_PARSED = "id {kind}, url string, article string, outside array<struct<kind:int,text:string>>"
+# ``kept`` blocks are a page's text but for the frames in it.
+_PARSED = "id {kind}, url string, blocks array<struct<kind:int,prose:boolean,kept:boolean,text:string>>"
 
 
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The article of each page, NULL if it marks none, and the blocks outside it."""
+    """The blocks of each page; of a page with an article, its blocks are kept, else those outside page furniture."""
     for batch in batches:
-        articles, outside = [], []
+        pages = []
         for html in batch["html"]:
-            blocks = page_blocks(html)
-            articles.append(" ".join(text for kind, text in blocks if kind == ARTICLE) or None)
-            outside.append([{"kind": kind, "text": text} for kind, text in blocks if kind != ARTICLE])
-        yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "article": articles, "outside": outside})
+            blocks = _visible_blocks(html)
+            kinds = (ARTICLE,) if any(kind == ARTICLE for kind, _, _ in blocks) else (OPEN, PROSE)
+            pages.append([{"kind": kind, "prose": prose, "kept": kind in kinds, "text": text} for kind, prose, text in blocks])
+        yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "blocks": pages})
 
 
-def _page_words(outside: pd.Series) -> pd.DataFrame:
-    """Hashes of the words outside a page's article, and the number of words per block."""
-    hashes, words, sizes = WordHashes(), [], []
-    for blocks in outside:
-        split = [block["text"].split() for block in blocks]
-        words.append(hashes.of(word for block in split for word in block).view(np.int64))
-        sizes.append(np.array([len(block) for block in split], np.int32))
-    return pd.DataFrame({"words": words, "sizes": sizes})
+def _page_words(pages: pd.Series) -> pd.DataFrame:
+    """Hashes of a page's words where frames may be, the number of words per block, and the runs that would be dropped as frames."""
+    hashes, words, sizes, doubtful = WordHashes(), [], [], []
+    for blocks in pages:
+        searched = [(block["kept"], hashes.of(block["text"].split())) for block in blocks if not (block["kind"] == ARTICLE and block["prose"])]
+        words.append(np.concatenate([np.zeros(0, np.uint64), *(block for _, block in searched)]).view(np.int64))
+        sizes.append(np.array([len(block) for _, block in searched], np.int32))
+        runs = [shingles(block, MIN_RUN) for kept, block in searched if kept and len(block) >= MIN_RUN]
+        doubtful.append(np.unique(np.concatenate([np.zeros(0, np.uint64), *runs])).view(np.int64))
+    return pd.DataFrame({"words": words, "sizes": sizes, "doubtful": doubtful})
 
 
 def _host_runs(part: pd.DataFrame) -> pd.DataFrame:
@@ -175,72 +182,85 @@ def _host_runs(part: pd.DataFrame) -> pd.DataFrame:
     return found if part["parts"].iloc[0] > 1 else found[first != last]
 
 
-def unframed(blocks: list[tuple[int, str]], framing: np.ndarray, hashes: WordHashes) -> str:
+def unframed(blocks: list[tuple[int, bool, str]], framing: np.ndarray, hashes: WordHashes) -> str:
     """The text of a page's blocks without the runs in ``framing`` that lie around its own text.
 
     Its own text reaches from the first to the last block of at least a run
     that is mostly new, and over the paragraphs and headings next to these; what others
-    quote from it, or it from them, stays.
+    quote from it, or it from them, stays.  Paragraphs and headings of an article
+    are always its own, and so is all of an article without anything new.
     """
-    split, covered, own = [text.split() for _, text in blocks], [], []
+    split, covered, own = [text.split() for _, _, text in blocks], [], []
     for place, words in enumerate(split):
         found = np.isin(shingles(hashes.of(words), MIN_RUN), framing) if len(words) >= MIN_RUN else np.zeros(0, bool)
         covered.append(np.convolve(found, np.ones(MIN_RUN)) > 0.5 if len(found) else np.zeros(len(words), bool))
-        if len(found) and covered[-1].mean() < 0.5:
+        if blocks[place][:2] == (ARTICLE, True) or (len(found) and covered[-1].mean() < 0.5):
             own.append(place)
+    if not own and blocks[0][0] == ARTICLE:
+        own = [0, len(blocks) - 1]
     first, last = (own[0], own[-1]) if own else (len(blocks), -1)
-    while own and first > 0 and blocks[first - 1][0] == PROSE:
+    while own and first > 0 and blocks[first - 1][1]:
         first -= 1
-    while own and last + 1 < len(blocks) and blocks[last + 1][0] == PROSE:
+    while own and last + 1 < len(blocks) and blocks[last + 1][1]:
         last += 1
     return " ".join(word for place, words in enumerate(split) for word, framed in zip(words, covered[place]) if first <= place <= last or not framed)
 
 
-def _unframed_text(outside: pd.Series, framing: pd.Series) -> pd.Series:
+def _unframed_text(pages: pd.Series, framing: pd.Series) -> pd.Series:
+    """Texts of the pages with frames; the others have none here."""
     hashes = WordHashes()
-    runs = (np.array([] if known is None else known, np.int64).view(np.uint64) for known in framing)
-    return pd.Series([unframed([(b["kind"], b["text"]) for b in blocks if b["kind"] in (OPEN, PROSE)], known, hashes) for blocks, known in zip(outside, runs)])
+    return pd.Series([
+        None if runs is None else unframed([(b["kind"], b["prose"], b["text"]) for b in blocks], np.asarray(runs, np.int64).view(np.uint64), hashes)
+        for blocks, runs in zip(pages, framing)
+    ], dtype=object)
 
 
-def framing_runs(parsed: DataFrame) -> DataFrame:
-    """``row, framing`` for pages without an article: their runs that recur on a different page of the host.
+def recurring_runs(words: DataFrame) -> DataFrame:
+    """``host, run`` for the runs of words that are on several pages of a host.
 
     The token streams of a host's pages are searched by a suffix array.  A host
     too large for one task is searched in parts, which send each distinct run
     once, and the parts' runs are put together.
     """
-    page_words = F.pandas_udf(_page_words, "words array<long>, sizes array<int>")
-    hosts = materialize(parsed.where("article IS NULL").select("host").distinct(), "hosts-to-compare")
-    pages = parsed.join(broadcast_if_small(hosts), "host")
-    unmarked = F.transform(F.filter("outside", lambda block: block["kind"].isin(OPEN, PROSE)), lambda block: block["text"])
-    visible = materialize(pages.select("row", F.concat_ws(" ", "article", unmarked).alias("text")), "visible-texts")
-    classes = duplicate_classes(visible, "row", "text", SAME_PAGE).select("row", F.xxhash64("class_key").alias("page"))
-    found = pages.select("row", "host", F.col("article").isNull().alias("open"), page_words("outside").alias("found"))
-    found = materialize(found.select("row", "host", "open", "found.*").join(classes, "row"), "page-words")
-
-    parts = found.groupBy("host").agg(F.ceil((F.sum(F.size("words")) + 1) / PART_WORDS).alias("parts"))
-    dealt = found.join(broadcast_if_small(materialize(parts, "host-parts")), "host").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+    parts = words.groupBy("host").agg(F.ceil((F.sum(F.size("words")) + 1) / PART_WORDS).alias("parts"))
+    dealt = words.join(broadcast_if_small(materialize(parts, "host-parts")), "host").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+    dealt = dealt.select("host", "part", "parts", "page", "words", "sizes")
     runs = dealt.groupBy("host", "part").applyInPandas(_host_runs, "host string, run long, first long, last long")
     common = runs.groupBy("host", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first != last")
-    common = broadcast_if_small(materialize(common.select("host", "run"), "framing"))
-
-    page_runs = F.pandas_udf(lambda words: words.map(lambda w: np.unique(shingles(np.asarray(w).view(np.uint64), MIN_RUN)).view(np.int64)), "array<long>")
-    each = found.where("open").select("row", "host", F.explode(page_runs("words")).alias("run"))
-    return each.join(common, ["host", "run"]).groupBy("row").agg(F.collect_list("run").alias("framing"))
+    return broadcast_if_small(materialize(common.select("host", "run"), "recurring-runs"))
 
 
-def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``id_col, url_col, text, n_chars`` per page; NULL or empty pages have an empty text.
+def framing_runs(parsed: DataFrame) -> DataFrame:
+    """``row, framing`` for the pages whose text has runs that recur on a different page of the host.
 
-    Only hosts with a page that marks no article are searched for recurring text.
+    All pages of all hosts are searched.  Where text recurs, captures of one
+    page are found, and the search is repeated with these as one page.
     """
+    page_words = F.pandas_udf(_page_words, "words array<long>, sizes array<int>, doubtful array<long>")
+    words = parsed.select("row", "host", page_words("blocks").alias("found")).select("row", "host", "found.*")
+    words = materialize(words.withColumn("page", F.col("row")), "page-words")
+    doubtful = words.select("row", "host", F.explode("doubtful").alias("run"))
+    framing = materialize(doubtful.join(recurring_runs(words), ["host", "run"]), "framing")
+    if not framing.isEmpty():
+        hosts = broadcast_if_small(materialize(framing.select("host").distinct(), "hosts-to-compare"))
+        visible = materialize(parsed.join(hosts, "host").select("row", _kept_text().alias("text")), "visible-texts")
+        classes = duplicate_classes(visible, "row", "text", SAME_PAGE).select("row", F.xxhash64("class_key").alias("page"))
+        framing = materialize(framing.join(recurring_runs(words.drop("page").join(classes, "row")), ["host", "run"]), "framing")
+    pages = framing.groupBy("row").agg(F.collect_list("run").alias("framing"))
+    return F.broadcast(pages) if framing.count() <= BROADCAST_MAX_ROWS else pages
+
+
+def _kept_text() -> Column:
+    return F.array_join(F.transform(F.filter("blocks", lambda block: block["kept"]), lambda block: block["text"]), " ")
+
+
+def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``id_col, url_col, text, n_chars`` per page; NULL or empty pages have an empty text."""
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     parsed = rows.mapInPandas(_parsed, _PARSED.format(kind=pages.schema[id_col].dataType.simpleString()))
     parsed = materialize(parsed.select("*", url_host(F.col("url")).alias("host"), F.monotonically_increasing_id().alias("row")), "parsed-pages")
-    text = F.col("article")
-    if not parsed.where("article IS NULL").isEmpty():
-        parsed = parsed.join(framing_runs(parsed), "row", "left")
-        outside = F.when(F.col("article").isNull(), F.col("outside")).otherwise(F.array().cast(parsed.schema["outside"].dataType))
-        text = F.coalesce("article", F.pandas_udf(_unframed_text, "string")(outside, F.col("framing")))
-    found = parsed.select("id", "url", text.alias("text"))
+    found = parsed.join(framing_runs(parsed), "row", "left")
+    framed = F.when(F.col("framing").isNotNull(), F.filter("blocks", lambda block: block["kept"]))
+    text = F.coalesce(F.pandas_udf(_unframed_text, "string")(framed, F.col("framing")), _kept_text())
+    found = found.select("id", "url", text.alias("text"))
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))

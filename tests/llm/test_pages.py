@@ -66,6 +66,19 @@ def test_main_text_keeps_captures_and_quotes_and_drops_frames_of_large_hosts(spa
     assert found == bodies | large
 
 
+def test_frames_inside_articles_are_found_by_their_recurrence(spark):
+    """Made-up pages that all mark an article, with an unmarked notice around its text."""
+    notice, copied = (" ".join(f"{name}{i}" for i in range(12)) for name in ("notice", "copied"))
+    own = [" ".join(f"p{page}w{i}" for i in range(30)) for page in range(4)]
+    bodies = [f"<div>{notice}</div><h1>{copied}</h1><div>{text}</div><p>{copied}</p><div>{notice}</div>" for text in own]
+    want = [f"{copied} {text} {copied}" for text in own]
+    bodies += [f"<div>{copied} {notice}</div>", f"<p>{notice}</p>"]
+    want += [f"{copied} {notice}", notice]
+    rows = [(i, f"http://h/{i}", f"<nav>menu</nav><article>{body}</article>", None) for i, body in enumerate(bodies)]
+    found = boilerplate.main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.page_id: r.text for r in found} == dict(enumerate(want))
+
+
 def test_distinct_runs_match_brute_force():
     draw = np.random.default_rng(5)
     for size, length in ((200, 5), (200, 1), (4, 5), (0, 5)):
