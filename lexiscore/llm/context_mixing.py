@@ -17,14 +17,15 @@ How far, every text settles for itself, by the blend that predicts it best.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiscore.llm.words import mix
@@ -37,8 +38,9 @@ _BLOCK_BITS = 13
 _END = b"\n"
 _CELLS = 33
 _CHUNK_BYTES = 5_000_000
-_SCORED_BYTES = 2_000_000  # of text scored at once
+_SCORED_BYTES = 500_000  # of text scored at once
 _HELD_SEQUENCES = 2_000_000
+_HELD_COSTS = 1_000_000  # sequences whose cost a task remembers
 _SLICE = 100_000  # sequences whose predictions are made at once
 _ROUNDS = 1  # passes over the corpus in which the weights learn
 _RATE = 0.003
@@ -58,15 +60,15 @@ def byte_sequences(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     Words are separated by one space; an end byte closes the text.
     """
     joined = [_END * CONTEXTS + b" ".join(words) + _END for words in texts]
-    data = np.frombuffer(b"".join(joined), np.uint8)
-    code = np.zeros(max(len(data) - CONTEXTS, 0), np.int64)
-    for i in range(CONTEXTS + 1):
-        code = (code << 8) | data[i : i + len(code)]
+    stream = b"".join([bytes(7 - CONTEXTS), *joined])
+    data = np.frombuffer(stream, np.uint8)[7 - CONTEXTS :]
+    # Every byte with the seven before it, read as one big-endian integer.
+    code = np.ndarray(max(len(data) - CONTEXTS, 0), ">i8", stream, strides=(1,)).astype(np.int64)
     # Of earlier words, no more than the last ACROSS_WORDS bytes of the context count.
-    place = np.arange(len(data))
-    word_start = np.maximum.accumulate(np.where(data <= 32, place, 0))[CONTEXTS - 1 : -1]
+    place = np.arange(len(data), dtype=np.int32)
+    word_start = np.maximum.accumulate(np.where(data <= 32, place, np.int32(0)))[CONTEXTS - 1 : -1]
     known = np.clip(place[CONTEXTS:] - word_start, ACROSS_WORDS, CONTEXTS)
-    code &= (1 << 8 * (known + 1)) - 1
+    code &= np.array([(1 << 8 * (length + 1)) - 1 for length in range(CONTEXTS + 1)])[known]
     lengths = np.array([len(text) - CONTEXTS for text in joined], np.int64)
     inner = np.ones(len(code), bool)  # without sequences that would end in the next text's padding
     for start in np.cumsum(lengths[:-1] + CONTEXTS):
@@ -102,14 +104,37 @@ def confidence(seen: np.ndarray) -> np.ndarray:
     return (seen > 1.5).astype(np.int8) + (seen > 4.5) + (seen > 32.5)
 
 
+def compact_odds(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds and confidence of every slot."""
+    odds, confidences = np.empty(len(table), np.float16), np.empty(len(table), np.int8)
+    for start in range(0, len(table), 1 << 20):
+        counts = table[start : start + (1 << 20)].astype(np.float32)
+        odds[start : start + len(counts)], confidences[start : start + len(counts)] = log_odds(counts), confidence(counts.sum(axis=1))
+    return odds, confidences
+
+
+def summed_sequences(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sequences in order, and their total counts; quick if ``codes`` consists of a few sorted parts."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][: len(codes)])
+    return codes[starts], np.add.reduceat(times[order], starts) if len(starts) else times
+
+
+def numbered(texts: list[list[bytes]]) -> tuple[np.ndarray, list[bytes]]:
+    """The number of every word of the texts, in order of first use, and the words by number."""
+    ids: defaultdict[bytes, int] = defaultdict()
+    ids.default_factory = ids.__len__
+    return np.fromiter(map(ids.__getitem__, chain.from_iterable(texts)), np.int64), list(ids)
+
+
 def blended_bits(texts: list[list[bytes]], word_bits: np.ndarray) -> np.ndarray:
     """Bits per text, from the bits of each word with the separator after it (a text without words has one entry)."""
-    ids: dict[bytes, int] = {}
     sizes = np.array([max(len(text), 1) for text in texts])
-    word = np.fromiter((ids.setdefault(w, len(ids)) for text in texts for w in (text or (b"",))), np.int64, len(word_bits))
+    word, words = numbered([text or [b""] for text in texts])
     first = np.cumsum(sizes) - sizes
     place = np.arange(len(word)) - np.repeat(first, sizes)
-    key = np.repeat(np.arange(len(texts)), sizes) * len(ids) + word
+    key = np.repeat(np.arange(len(texts)), sizes) * len(words) + word
     order = np.argsort(key, kind="stable")
     begins = np.r_[True, np.diff(key[order]) != 0]
     earlier = np.empty(len(word), np.int64)
@@ -125,19 +150,11 @@ def blended_bits(texts: list[list[bytes]], word_bits: np.ndarray) -> np.ndarray:
 class ContextMixer:
     """The shared table of clear and set bits per slot, mixing weights per gate, and refined rates per gate and cell."""
 
-    table: Broadcast
+    table: Broadcast | None
     weights: np.ndarray = field(default_factory=lambda: np.full((8 * _CONFIDENCES * (CONTEXTS + 1), CONTEXTS), 0.3))
     refined: np.ndarray | None = None
-
-    @cached_property
-    def slot_odds(self) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds and confidence of every slot, in compact form."""
-        table = self.table.value
-        odds, confidences = np.empty(len(table), np.float16), np.empty(len(table), np.int8)
-        for start in range(0, len(table), 1 << 20):
-            counts = table[start : start + (1 << 20)].astype(np.float32)
-            odds[start : start + len(counts)], confidences[start : start + len(counts)] = log_odds(counts), confidence(counts.sum(axis=1))
-        return odds, confidences
+    slot_odds: Broadcast | None = None
+    costs: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.int64), np.zeros(0))  # of sequences met before, in order
 
     def inputs(self, contexts: np.ndarray, codes: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of every predictor, and the gate; ``leave_out`` takes one occurrence of each sequence back."""
@@ -148,7 +165,7 @@ class ContextMixer:
             odds = log_odds(np.maximum(counts, 0, out=counts))
             seen = lambda length, place: confidence(counts[length, place].sum(axis=1))
         else:
-            known_odds, confidences = self.slot_odds
+            known_odds, confidences = self.slot_odds.value
             odds = known_odds[slots].astype(np.float32)
             seen = lambda length, place: confidences[slots[length, place]]
         longest = np.zeros(len(codes), np.int64)
@@ -196,8 +213,18 @@ class ContextMixer:
         return out
 
     def bits(self, codes: np.ndarray) -> np.ndarray:
-        """Cost in bits of every sequence's last byte."""
-        return np.concatenate([self._bits(codes[start : start + _SLICE]) for start in range(0, max(len(codes), 1), _SLICE)])
+        """Cost in bits of the last byte of distinct sequences; costs worked out before are looked up."""
+        known, costs = self.costs
+        place = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
+        new = known[place] != codes if len(known) else np.ones(len(codes), bool)
+        found, unseen = np.empty(len(codes)), codes[new]
+        found[~new] = costs[place[~new]]
+        found[new] = np.concatenate([self._bits(unseen[start : start + _SLICE]) for start in range(0, max(len(unseen), 1), _SLICE)])
+        if len(known) + len(unseen) <= _HELD_COSTS:
+            known, costs = np.concatenate([known, unseen]), np.concatenate([costs, found[new]])
+            order = np.argsort(known, kind="stable")
+            self.costs = known[order], costs[order]
+        return found
 
     def _bits(self, codes: np.ndarray) -> np.ndarray:
         total, contexts = np.zeros(len(codes)), context_hashes(codes)
@@ -221,6 +248,8 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[list[bytes]]
             yield [normalized(text) for text in rows["text"]], rows
 
 
+# Rows of a chunk: a word that no earlier chunk has, another word, or a text.
+_FIRST, _AGAIN, _TEXT = 0, 1, 2
 _POSTINGS = "chunk long, word binary, times long, data binary"
 
 
@@ -228,52 +257,58 @@ def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per chunk and word its count in training texts and the texts that hold it; rows without a word name the texts."""
     first = TaskContext.get().partitionId() << 32
     for number, (texts, rows) in enumerate(_chunks(batches), first):
-        ids: dict[bytes, int] = {}
         # The end of a text counts as the empty word.
-        words = np.fromiter((ids.setdefault(w, len(ids)) for text in texts for w in (*text, b"")), np.int64)
+        used, words = numbered([[*text, b""] for text in texts])
         owner = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
-        pairs, times = np.unique(words << 16 | owner, return_counts=True)
+        pairs, times = np.unique(used << 16 | owner, return_counts=True)
         word, owner = pairs >> 16, pairs & 0xFFFF
-        starts = 8 * np.searchsorted(word, np.arange(len(ids) + 1))
+        starts = 8 * np.searchsorted(word, np.arange(len(words) + 1))
         postings = np.stack([owner, times], axis=1).astype(np.uint32).tobytes()
-        learned = np.bincount(word, times * ~rows["held_out"].to_numpy(bool)[owner], len(ids)).astype(np.int64)
+        learned = np.bincount(word, times * ~rows["held_out"].to_numpy(bool)[owner], len(words)).astype(np.int64)
         data = [postings[a:b] for a, b in zip(starts[:-1], starts[1:])]
-        yield pd.DataFrame({"chunk": number, "word": list(ids), "times": learned, "data": data})
+        yield pd.DataFrame({"chunk": number, "word": words, "times": learned, "data": data})
         yield pd.DataFrame({"chunk": number, "word": None, "times": np.arange(len(rows)), "data": rows["text_key"]})
 
 
 def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Distinct byte sequences and their counts, summed over a task as far as memory is bounded."""
-    held = pd.Series(dtype="int64")
+    held, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for texts, _ in _chunks(batches):
-        place, distinct = pd.factorize(byte_sequences(texts)[0])
-        found = pd.Series(np.bincount(place, minlength=len(distinct)), distinct)
-        held = pd.concat([held, found]).groupby(level=0).sum()
+        codes = np.sort(byte_sequences(texts)[0])
+        starts = np.flatnonzero(np.diff(codes, prepend=-1))
+        found, seen = codes[starts], np.diff(starts, append=len(codes))
+        held, times = summed_sequences(np.concatenate([held, found]), np.concatenate([times, seen]))
         if len(held) > _HELD_SEQUENCES:
-            yield pd.DataFrame({"sequence": held.index, "times": held.to_numpy()})
-            held = held.iloc[:0]
-    yield pd.DataFrame({"sequence": held.index.astype("int64"), "times": held.to_numpy()})
+            yield pd.DataFrame({"sequence": held, "times": times})
+            held, times = held[:0], times[:0]
+    yield pd.DataFrame({"sequence": held, "times": times})
 
 
 def _base_scores(words: DataFrame, owners: DataFrame) -> tuple[DataFrame, int]:
     """Per text the add-one unigram score (``text_key, n_tokens, n_known, base_score``), and the tokens learned from."""
-    counts = materialize(words.groupBy("word").agg(F.sum("times").alias("count")).where("count > 0"), "word-counts")
-    learned, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    rated = words.select("chunk", "word", "data").join(counts, "word", "left").select("chunk", "data", F.coalesce("count", F.lit(0)).alias("count"), F.lit(False).alias("is_text"))
-    texts = owners.select("chunk", "data", F.col("times").alias("count"), F.lit(True).alias("is_text"))
+    everywhere = Window.partitionBy("word")
+    counted = words.select("chunk", "data", F.sum("times").over(everywhere).alias("count"), F.min("chunk").over(everywhere).alias("first"))
+    # The first chunk with a word adds it to the totals.
+    rated = counted.select("chunk", "data", "count", F.when(F.col("first") == F.col("chunk"), _FIRST).otherwise(_AGAIN).alias("kind"))
+    texts = owners.select("chunk", "data", F.col("times").alias("count"), F.lit(_TEXT).alias("kind"))
 
     def score(chunk: pd.DataFrame) -> pd.DataFrame:
-        keys = chunk[chunk["is_text"]].sort_values("count")["data"].tolist()
-        rest = chunk[~chunk["is_text"]]
+        is_text = chunk["kind"] == _TEXT
+        keys = chunk[is_text].sort_values("count")["data"].tolist()
+        rest = chunk[~is_text]
         pairs = np.frombuffer(b"".join(rest["data"]), np.uint32).reshape(-1, 2)
         count = np.repeat(rest["count"].to_numpy(), rest["data"].map(len).to_numpy() // 8)
         times = pairs[:, 1].astype(np.float64)
         sums = lambda values: np.bincount(pairs[:, 0], values, len(keys))
-        value = np.log10((count + 1) / (learned + distinct + 1))
-        return pd.DataFrame({"text_key": keys, "n_tokens": sums(times), "n_known": sums(times * (count > 0)), "base_score": sums(times * value)})
+        added = rest["count"][rest["kind"] == _FIRST]
+        found = pd.DataFrame({"text_key": keys, "n_tokens": sums(times), "n_known": sums(times * (count > 0)), "logs": sums(times * np.log10(count + 1))})
+        return found.assign(learned=[added.sum()] + [0] * (len(keys) - 1), distinct=[(added > 0).sum()] + [0] * (len(keys) - 1))
 
-    kind = "text_key binary, n_tokens double, n_known double, base_score double"
-    return rated.unionByName(texts).groupBy("chunk").applyInPandas(score, kind).dropDuplicates(["text_key"]), learned
+    kind = "text_key binary, n_tokens double, n_known double, logs double, learned long, distinct long"
+    scored = materialize(rated.unionByName(texts).groupBy("chunk").applyInPandas(score, kind), "unigram-scores")
+    learned, distinct = scored.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    base_score = F.col("logs") - F.col("n_tokens") * float(np.log10(learned + distinct + 1))
+    return scored.select("text_key", "n_tokens", "n_known", base_score.alias("base_score")).dropDuplicates(["text_key"]), learned
 
 
 def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
@@ -345,6 +380,8 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
         model.weights, refined = weights, np.zeros(len(weights) * _CELLS * 2)
         refined[place.astype(np.int64)] = total
         model.refined = refined.reshape(-1, 2)
+    # Scoring needs the odds, not the counts.
+    model.table, model.slot_odds = None, context.broadcast(compact_odds(table))
     return model
 
 

@@ -212,6 +212,28 @@ def test_text_likelihoods(spark):
     assert context_mixing.score_texts(documents.limit(0), F.lit(False)).count() == 0
 
 
+def test_base_scores_count_words_over_all_chunks(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_CHUNK_BYTES", 40)
+    texts = [(i, " ".join(f"w{(i * k) % 7}" for k in range(20))) for i in range(12)]
+    held_out = F.col("doc_id") % 4 == 1
+    scored = context_mixing.score_texts(table(spark, texts), held_out)
+    training = Counter(w for i, t in texts if i % 4 != 1 for w in [*t.split(), ""])
+    total = sum(training.values())
+    for row in scored.collect():
+        tokens = [*texts[row.doc_id][1].split(), ""]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (21, sum(training[w] > 0 for w in tokens), total)
+        assert row.base_score == pytest.approx(sum(np.log10((training[w] + 1) / (total + len(training) + 1)) for w in tokens))
+
+
+def test_costs_are_worked_out_once_per_sequence(monkeypatch):
+    worked_out = []
+    monkeypatch.setattr(context_mixing.ContextMixer, "_bits", lambda self, codes: worked_out.extend(codes) or codes * 0.5)
+    mixer = context_mixing.ContextMixer(None)
+    for codes in ([5, 3, 9], [9, 4, 3], [], [4, 5, 1]):
+        assert mixer.bits(np.array(codes, np.int64)).tolist() == [code / 2 for code in codes]
+    assert sorted(worked_out) == [1, 3, 4, 5, 9]
+
+
 def test_shingles_of_short_texts():
     assert len(shingles(np.arange(3, dtype=np.uint64), 5)) == 1 and len(shingles(np.arange(7, dtype=np.uint64), 5)) == 3
 
