@@ -18,18 +18,19 @@ How far, every text settles for itself, by the blend that predicts it best.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiscore.llm.words import mix
-from lexiscore.session import materialize
+from lexiscore.session import materialize, target_partitions
 
 CONTEXTS = 6  # predictors see the last 1, 2, ... CONTEXTS bytes
 ACROSS_WORDS = 4
@@ -40,7 +41,8 @@ _CELLS = 33
 _CHUNK_BYTES = 5_000_000
 _SCORED_BYTES = 500_000  # of text scored at once
 _HELD_SEQUENCES = 2_000_000
-_HELD_COSTS = 1_000_000  # sequences whose cost a task remembers
+_COST_BITS = 21  # of the places where a worker remembers the costs of sequences
+_BUCKET_BYTES = 16_000_000  # of stored documents for each group of words that are counted together
 _SLICE = 100_000  # sequences whose predictions are made at once
 _ROUNDS = 1  # passes over the corpus in which the weights learn
 _RATE = 0.003
@@ -113,6 +115,11 @@ def compact_odds(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return odds, confidences
 
 
+def cost_places(codes: np.ndarray) -> np.ndarray:
+    """Where the costs of sequences are remembered."""
+    return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _COST_BITS)).view(np.int64)
+
+
 def summed_sequences(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct sequences in order, and their total counts; quick if ``codes`` consists of a few sorted parts."""
     order = np.argsort(codes, kind="stable")
@@ -121,10 +128,10 @@ def summed_sequences(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray,
     return codes[starts], np.add.reduceat(times[order], starts) if len(starts) else times
 
 
-def numbered(texts: list[list[bytes]]) -> tuple[np.ndarray, list[bytes]]:
+def numbered(texts: Iterable[list[bytes]]) -> tuple[np.ndarray, list[bytes]]:
     """The number of every word of the texts, in order of first use, and the words by number."""
-    ids: defaultdict[bytes, int] = defaultdict()
-    ids.default_factory = ids.__len__
+    # A factory that refers to the dictionary would keep all words in memory until cycles are collected.
+    ids: defaultdict[bytes, int] = defaultdict(count().__next__)
     return np.fromiter(map(ids.__getitem__, chain.from_iterable(texts)), np.int64), list(ids)
 
 
@@ -153,8 +160,8 @@ class ContextMixer:
     table: Broadcast | None
     weights: np.ndarray = field(default_factory=lambda: np.full((8 * _CONFIDENCES * (CONTEXTS + 1), CONTEXTS), 0.3))
     refined: np.ndarray | None = None
-    slot_odds: Broadcast | None = None
-    costs: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.int64), np.zeros(0))  # of sequences met before, in order
+    slot_odds: tuple[np.ndarray, np.ndarray] | None = None
+    costs: tuple[np.ndarray, np.ndarray] | None = None  # sequences met before and their costs, by hash
 
     def inputs(self, contexts: np.ndarray, codes: np.ndarray, bit: int, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of every predictor, and the gate; ``leave_out`` takes one occurrence of each sequence back."""
@@ -165,7 +172,7 @@ class ContextMixer:
             odds = log_odds(np.maximum(counts, 0, out=counts))
             seen = lambda length, place: confidence(counts[length, place].sum(axis=1))
         else:
-            known_odds, confidences = self.slot_odds.value
+            known_odds, confidences = self.slot_odds
             odds = known_odds[slots].astype(np.float32)
             seen = lambda length, place: confidences[slots[length, place]]
         longest = np.zeros(len(codes), np.int64)
@@ -213,17 +220,25 @@ class ContextMixer:
         return out
 
     def bits(self, codes: np.ndarray) -> np.ndarray:
-        """Cost in bits of the last byte of distinct sequences; costs worked out before are looked up."""
+        """Cost in bits of the last byte of every sequence.
+
+        Costs worked out before are looked up in a table of fixed size; a sequence
+        whose place is taken is worked out anew.
+        """
+        if self.costs is None:
+            self.costs = np.full(1 << _COST_BITS, -1, np.int64), np.zeros(1 << _COST_BITS)
         known, costs = self.costs
-        place = np.minimum(np.searchsorted(known, codes), max(len(known) - 1, 0))
-        new = known[place] != codes if len(known) else np.ones(len(codes), bool)
-        found, unseen = np.empty(len(codes)), codes[new]
-        found[~new] = costs[place[~new]]
-        found[new] = np.concatenate([self._bits(unseen[start : start + _SLICE]) for start in range(0, max(len(unseen), 1), _SLICE)])
-        if len(known) + len(unseen) <= _HELD_COSTS:
-            known, costs = np.concatenate([known, unseen]), np.concatenate([costs, found[new]])
-            order = np.argsort(known, kind="stable")
-            self.costs = known[order], costs[order]
+        place = cost_places(codes)
+        found, new = costs[place], np.flatnonzero(known[place] != codes)
+        if len(new):
+            inverse, unseen = pd.factorize(codes[new])
+            worked_out = np.concatenate([self._bits(unseen[start : start + _SLICE]) for start in range(0, len(unseen), _SLICE)])
+            found[new] = worked_out[inverse]
+            place = cost_places(unseen)
+            free = known[place] < 0
+            known[place[free]] = unseen[free]
+            kept = known[place] == unseen  # one of several that share a place
+            costs[place[kept]] = worked_out[kept]
         return found
 
     def _bits(self, codes: np.ndarray) -> np.ndarray:
@@ -248,26 +263,45 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[list[bytes]]
             yield [normalized(text) for text in rows["text"]], rows
 
 
-# Rows of a chunk: a word that no earlier chunk has, another word, or a text.
-_FIRST, _AGAIN, _TEXT = 0, 1, 2
-_POSTINGS = "chunk long, word binary, times long, data binary"
+# Words of a chunk that fall into one bucket, joined by spaces, with their counts in training texts.  ``holders`` says how
+# many texts hold each word, ``owners`` and ``times`` which ones and how often.  One row of a chunk names its texts.
+_POSTINGS = "chunk long, bucket int, words binary, learned binary, holders binary, owners binary, times binary, text_keys array<binary>"
 
 
-def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per chunk and word its count in training texts and the texts that hold it; rows without a word name the texts."""
+def _postings(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
+    """The words of every chunk, dealt into ``buckets`` by a hash, with the texts that hold them."""
     first = TaskContext.get().partitionId() << 32
     for number, (texts, rows) in enumerate(_chunks(batches), first):
         # The end of a text counts as the empty word.
-        used, words = numbered([[*text, b""] for text in texts])
+        used, words = numbered([*text, b""] for text in texts)
         owner = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
-        pairs, times = np.unique(used << 16 | owner, return_counts=True)
+        bucket = np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
+        order = np.argsort(bucket, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        pairs, times = np.unique(rank[used] << 16 | owner, return_counts=True)
         word, owner = pairs >> 16, pairs & 0xFFFF
-        starts = 8 * np.searchsorted(word, np.arange(len(words) + 1))
-        postings = np.stack([owner, times], axis=1).astype(np.uint32).tobytes()
         learned = np.bincount(word, times * ~rows["held_out"].to_numpy(bool)[owner], len(words)).astype(np.int64)
-        data = [postings[a:b] for a, b in zip(starts[:-1], starts[1:])]
-        yield pd.DataFrame({"chunk": number, "word": words, "times": learned, "data": data})
-        yield pd.DataFrame({"chunk": number, "word": None, "times": np.arange(len(rows)), "data": rows["text_key"]})
+        holders = np.bincount(word, minlength=len(words)).astype(np.uint16)
+        words, owner, times = [words[i] for i in order.tolist()], owner.astype(np.uint16), times.astype(np.uint32)
+        starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        ends = np.r_[starts[1:], len(words)]
+        parts = list(zip(starts.tolist(), ends.tolist()))
+        pair_parts = list(zip(np.searchsorted(word, starts).tolist(), np.searchsorted(word, ends).tolist()))
+        text_keys = [None] * len(parts)
+        text_keys[number % len(parts)] = rows["text_key"].tolist()
+        yield pd.DataFrame(
+            {
+                "chunk": number,
+                "bucket": bucket[order][starts],
+                "words": [b" ".join(words[a:b]) for a, b in parts],
+                "learned": [learned[a:b].tobytes() for a, b in parts],
+                "holders": [holders[a:b].tobytes() for a, b in parts],
+                "owners": [owner[a:b].tobytes() for a, b in pair_parts],
+                "times": [times[a:b].tobytes() for a, b in pair_parts],
+                "text_keys": text_keys,
+            }
+        )
 
 
 def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -284,28 +318,40 @@ def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"sequence": held, "times": times})
 
 
-def _base_scores(words: DataFrame, owners: DataFrame) -> tuple[DataFrame, int]:
+def _base_scores(postings: DataFrame) -> tuple[DataFrame, int]:
     """Per text the add-one unigram score (``text_key, n_tokens, n_known, base_score``), and the tokens learned from."""
-    everywhere = Window.partitionBy("word")
-    counted = words.select("chunk", "data", F.sum("times").over(everywhere).alias("count"), F.min("chunk").over(everywhere).alias("first"))
-    # The first chunk with a word adds it to the totals.
-    rated = counted.select("chunk", "data", "count", F.when(F.col("first") == F.col("chunk"), _FIRST).otherwise(_AGAIN).alias("kind"))
-    texts = owners.select("chunk", "data", F.col("times").alias("count"), F.lit(_TEXT).alias("kind"))
 
-    def score(chunk: pd.DataFrame) -> pd.DataFrame:
-        is_text = chunk["kind"] == _TEXT
-        keys = chunk[is_text].sort_values("count")["data"].tolist()
-        rest = chunk[~is_text]
-        pairs = np.frombuffer(b"".join(rest["data"]), np.uint32).reshape(-1, 2)
-        count = np.repeat(rest["count"].to_numpy(), rest["data"].map(len).to_numpy() // 8)
-        times = pairs[:, 1].astype(np.float64)
-        sums = lambda values: np.bincount(pairs[:, 0], values, len(keys))
-        added = rest["count"][rest["kind"] == _FIRST]
-        found = pd.DataFrame({"text_key": keys, "n_tokens": sums(times), "n_known": sums(times * (count > 0)), "logs": sums(times * np.log10(count + 1))})
-        return found.assign(learned=[added.sum()] + [0] * (len(keys) - 1), distinct=[(added > 0).sum()] + [0] * (len(keys) - 1))
+    def rate(bucket: pd.DataFrame) -> pd.DataFrame:
+        """What the words of a bucket add to the sums of every chunk's texts."""
+        joined = lambda column, kind: np.frombuffer(b"".join(bucket[column]), kind)
+        word, words = numbered(part.split(b" ") for part in bucket["words"])
+        learned = np.bincount(word, joined("learned", np.int64), len(words))
+        word = np.repeat(word, joined("holders", np.uint16))
+        times = joined("times", np.uint32).astype(np.float64)
+        known, logs = times * (learned > 0)[word], times * np.log10(learned + 1)[word]
+        owners = joined("owners", np.uint16)
+        ends = np.cumsum(bucket["owners"].map(len).to_numpy() // 2).tolist()
+        found = []
+        for a, b in zip([0, *ends], ends):
+            sums = [np.bincount(owners[a:b], values[a:b]) for values in (times, known, logs)]
+            held = np.flatnonzero(sums[0])
+            found.append([held.astype(np.uint16).tobytes(), *(values[held].astype(kind).tobytes() for values, kind in zip(sums, (np.uint32, np.uint32, np.float64)))])
+        rated = pd.DataFrame(found, columns=["owners", "tokens", "known", "logs"]).assign(chunk=bucket["chunk"].to_numpy(), text_keys=bucket["text_keys"].to_numpy())
+        rest = [0] * (len(rated) - 1)
+        return rated.assign(learned=[int(learned.sum()), *rest], distinct=[int((learned > 0).sum()), *rest])
 
+    def score(chunk: pd.DataFrame) -> pd.DataFrame:
+        keys = next(keys for keys in chunk["text_keys"] if keys is not None)
+        owners = np.frombuffer(b"".join(chunk["owners"]), np.uint16)
+        sums = lambda column, kind: np.bincount(owners, np.frombuffer(b"".join(chunk[column]), kind), len(keys))
+        found = pd.DataFrame({"text_key": list(keys), "n_tokens": sums("tokens", np.uint32), "n_known": sums("known", np.uint32), "logs": sums("logs", np.float64)})
+        rest = [0] * (len(keys) - 1)
+        return found.assign(learned=[chunk["learned"].sum(), *rest], distinct=[chunk["distinct"].sum(), *rest])
+
+    sums = "owners binary, tokens binary, known binary, logs binary, chunk long, text_keys array<binary>, learned long, distinct long"
     kind = "text_key binary, n_tokens double, n_known double, logs double, learned long, distinct long"
-    scored = materialize(rated.unionByName(texts).groupBy("chunk").applyInPandas(score, kind), "unigram-scores")
+    scored = postings.groupBy("bucket").applyInPandas(rate, sums).groupBy("chunk").applyInPandas(score, kind)
+    scored = materialize(scored, "unigram-scores")
     learned, distinct = scored.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     base_score = F.col("logs") - F.col("n_tokens") * float(np.log10(learned + distinct + 1))
     return scored.select("text_key", "n_tokens", "n_known", base_score.alias("base_score")).dropDuplicates(["text_key"]), learned
@@ -381,7 +427,7 @@ def fit_context_mixer(sequences: DataFrame) -> ContextMixer:
         refined[place.astype(np.int64)] = total
         model.refined = refined.reshape(-1, 2)
     # Scoring needs the odds, not the counts.
-    model.table, model.slot_odds = None, context.broadcast(compact_odds(table))
+    model.table, model.slot_odds = None, compact_odds(table)
     return model
 
 
@@ -395,11 +441,13 @@ def score_texts(documents: DataFrame, held_out, id_col: str = "doc_id", text_col
     rows = documents.select(
         F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), held_out.alias("held_out")
     ).withColumn("text_key", F.unhex(F.md5("text")))
-    postings = materialize(rows.select("text", "text_key", "held_out").mapInPandas(_postings, _POSTINGS), "postings")
-    base, learned = _base_scores(postings.where("word IS NOT NULL"), postings.where("word IS NULL"))
+    buckets = target_partitions(documents, _BUCKET_BYTES)
+    postings = rows.select("text", "text_key", "held_out").mapInPandas(lambda batches: _postings(batches, buckets), _POSTINGS)
+    base, learned = _base_scores(postings)
     sequences = rows.where("NOT held_out").select("text").mapInPandas(_sequences, "sequence long, times long")
     sequences = sequences.groupBy("sequence").agg(F.sum("times").alias("times"))
-    model = fit_context_mixer(materialize(sequences, "byte-sequences"))
+    # A worker keeps the shared model from task to task, and with it the costs it has worked out.
+    model = documents.sparkSession.sparkContext.broadcast(fit_context_mixer(materialize(sequences, "byte-sequences")))
 
     @F.pandas_udf("bits double, bytes long")
     def cost(texts: pd.Series) -> pd.DataFrame:
@@ -409,9 +457,8 @@ def score_texts(documents: DataFrame, held_out, id_col: str = "doc_id", text_col
             size += len(text)
             if size > _SCORED_BYTES or place == len(texts):
                 codes, lengths = byte_sequences(chunk)
-                inverse, distinct = pd.factorize(codes)
-                each = model.bits(distinct)[inverse]
-                ends = np.flatnonzero(np.isin(codes & 255, (32, _END[0])))
+                each, last = model.value.bits(codes), codes & 255
+                ends = np.flatnonzero((last == 32) | (last == _END[0]))
                 bits.append(blended_bits(chunk, np.add.reduceat(each, np.r_[0, ends[:-1] + 1])))
                 sizes.append(lengths)
                 chunk, size = [], 0

@@ -83,13 +83,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def target_partitions(df: DataFrame) -> int:
-    """Partitions for an explicit repartition of ``df``: enough to keep each near the advisory size.
+def target_partitions(df: DataFrame, part_bytes: int | None = None) -> int:
+    """Partitions for an explicit repartition of ``df``: enough to keep each near ``part_bytes``, or the advisory size.
 
     The size is Catalyst's estimate for the plan, capped by the summed sizes
     of the plan's leaf relations (file sizes for scans), because without
     cost-based statistics a join is estimated as the product of its inputs.
-    It is divided by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, and
+    It is divided by ``part_bytes`` or ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, and
     the result is never below ``spark.sql.shuffle.partitions``.  Plans with a
     leaf of unknown size (local data, RDDs) use the shuffle setting as is.
     """
@@ -98,7 +98,7 @@ def target_partitions(df: DataFrame) -> int:
         floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     except ValueError:
         floor = 200
-    target = parse_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    target = part_bytes or parse_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
     unknown = parse_bytes(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
     try:
         plan = df._jdf.queryExecution().optimizedPlan()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import random
 from collections import Counter
 
@@ -234,6 +235,25 @@ def test_costs_are_worked_out_once_per_sequence(monkeypatch):
     assert sorted(worked_out) == [1, 3, 4, 5, 9]
 
 
+def test_costs_are_right_when_sequences_share_a_place(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_COST_BITS", 2)
+    monkeypatch.setattr(context_mixing.ContextMixer, "_bits", lambda self, codes: codes * 0.5)
+    mixer = context_mixing.ContextMixer(None)
+    for codes in (range(20), range(10, 40), [7, 7, 3, 7]):
+        assert mixer.bits(np.array(codes, np.int64)).tolist() == [code / 2 for code in codes]
+
+
+def test_numbered_words_are_freed_at_once():
+    """Without waiting for the collector of reference cycles, which lets texts pile up in a worker."""
+    gc.collect()
+    gc.disable()
+    try:
+        assert context_mixing.numbered([[b"a", b"b"], [b"a"]])[1] == [b"a", b"b"]
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
 def test_shingles_of_short_texts():
     assert len(shingles(np.arange(3, dtype=np.uint64), 5)) == 1 and len(shingles(np.arange(7, dtype=np.uint64), 5)) == 3
 
