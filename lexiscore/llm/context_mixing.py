@@ -321,37 +321,33 @@ def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _base_scores(postings: DataFrame) -> tuple[DataFrame, int]:
     """Per text the add-one unigram score (``text_key, n_tokens, n_known, base_score``), and the tokens learned from."""
 
-    def rate(bucket: pd.DataFrame) -> pd.DataFrame:
-        """What the words of a bucket add to the sums of every chunk's texts."""
-        joined = lambda column, kind: np.frombuffer(b"".join(bucket[column]), kind)
+    def total(bucket: pd.DataFrame) -> pd.DataFrame:
+        """The counts in all training texts of every chunk's words, in their order."""
+        parts = bucket["learned"].map(lambda counts: np.frombuffer(counts, np.int64))
         word, words = numbered(part.split(b" ") for part in bucket["words"])
-        learned = np.bincount(word, joined("learned", np.int64), len(words))
-        word = np.repeat(word, joined("holders", np.uint16))
-        times = joined("times", np.uint32).astype(np.float64)
-        known, logs = times * (learned > 0)[word], times * np.log10(learned + 1)[word]
-        owners = joined("owners", np.uint16)
-        ends = np.cumsum(bucket["owners"].map(len).to_numpy() // 2).tolist()
-        found = []
-        for a, b in zip([0, *ends], ends):
-            sums = [np.bincount(owners[a:b], values[a:b]) for values in (times, known, logs)]
-            held = np.flatnonzero(sums[0])
-            found.append([held.astype(np.uint16).tobytes(), *(values[held].astype(kind).tobytes() for values, kind in zip(sums, (np.uint32, np.uint32, np.float64)))])
-        rated = pd.DataFrame(found, columns=["owners", "tokens", "known", "logs"]).assign(chunk=bucket["chunk"].to_numpy(), text_keys=bucket["text_keys"].to_numpy())
-        rest = [0] * (len(rated) - 1)
-        return rated.assign(learned=[int(learned.sum()), *rest], distinct=[int((learned > 0).sum()), *rest])
-
-    def score(chunk: pd.DataFrame) -> pd.DataFrame:
+        learned = np.bincount(word, np.concatenate(parts.tolist()), len(words)).astype(np.int64)
+        counts = np.split(learned[word], np.cumsum(parts.map(len))[:-1])
+        rest = [0] * (len(bucket) - 1)
+        found = bucket[["chunk", "bucket"]].assign(counts=[part.tobytes() for part in counts])
+        return found.assign(learned=[learned.sum(), *rest], distinct=[(learned > 0).sum(), *rest])
+
+    def score(chunk: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        chunk, counts = chunk.sort_values("bucket"), counts.sort_values("bucket")
+        joined = lambda column, kind: np.frombuffer(b"".join(column), kind)
         keys = next(keys for keys in chunk["text_keys"] if keys is not None)
-        owners = np.frombuffer(b"".join(chunk["owners"]), np.uint16)
-        sums = lambda column, kind: np.bincount(owners, np.frombuffer(b"".join(chunk[column]), kind), len(keys))
-        found = pd.DataFrame({"text_key": list(keys), "n_tokens": sums("tokens", np.uint32), "n_known": sums("known", np.uint32), "logs": sums("logs", np.float64)})
+        learned = np.repeat(joined(counts["counts"], np.int64), joined(chunk["holders"], np.uint16))
+        owners, times = joined(chunk["owners"], np.uint16), joined(chunk["times"], np.uint32).astype(np.float64)
+        sums = lambda values: np.bincount(owners, values, len(keys))
+        found = pd.DataFrame({"text_key": list(keys), "n_tokens": sums(times), "n_known": sums(times * (learned > 0)), "logs": sums(times * np.log10(learned + 1))})
         rest = [0] * (len(keys) - 1)
-        return found.assign(learned=[chunk["learned"].sum(), *rest], distinct=[chunk["distinct"].sum(), *rest])
+        return found.assign(learned=[counts["learned"].sum(), *rest], distinct=[counts["distinct"].sum(), *rest])
 
-    sums = "owners binary, tokens binary, known binary, logs binary, chunk long, text_keys array<binary>, learned long, distinct long"
+    # Only words and counts meet in a bucket, so a word that all texts hold adds no more than a number per chunk.
+    counted = postings.select("chunk", "bucket", "words", "learned").groupBy("bucket")
+    counted = counted.applyInPandas(total, "chunk long, bucket int, counts binary, learned long, distinct long")
+    chunks = postings.select("chunk", "bucket", "holders", "owners", "times", "text_keys").groupBy("chunk")
     kind = "text_key binary, n_tokens double, n_known double, logs double, learned long, distinct long"
-    scored = postings.groupBy("bucket").applyInPandas(rate, sums).groupBy("chunk").applyInPandas(score, kind)
-    scored = materialize(scored, "unigram-scores")
+    scored = materialize(chunks.cogroup(counted.groupBy("chunk")).applyInPandas(score, kind), "unigram-scores")
     learned, distinct = scored.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     base_score = F.col("logs") - F.col("n_tokens") * float(np.log10(learned + distinct + 1))
     return scored.select("text_key", "n_tokens", "n_known", base_score.alias("base_score")).dropDuplicates(["text_key"]), learned
@@ -443,7 +439,7 @@ def score_texts(documents: DataFrame, held_out, id_col: str = "doc_id", text_col
     ).withColumn("text_key", F.unhex(F.md5("text")))
     buckets = target_partitions(documents, _BUCKET_BYTES)
     postings = rows.select("text", "text_key", "held_out").mapInPandas(lambda batches: _postings(batches, buckets), _POSTINGS)
-    base, learned = _base_scores(postings)
+    base, learned = _base_scores(materialize(postings, "postings"))
     sequences = rows.where("NOT held_out").select("text").mapInPandas(_sequences, "sequence long, times long")
     sequences = sequences.groupBy("sequence").agg(F.sum("times").alias("times"))
     # A worker keeps the shared model from task to task, and with it the costs it has worked out.
